@@ -35,7 +35,7 @@ def route(deliveries: DataFrame) -> DataFrame:
 
 def routed_deliveries(deliveries: DataFrame) -> DataFrame:
     """Distinct routed deliveries (exact repeated rows count once)."""
-    return route(deliveries.dropDuplicates()).select(*DELIVERY_KEY, "type", "kind", "external_id")
+    return route(deliveries).select(*DELIVERY_KEY, "type", "kind", "external_id").dropDuplicates()
 
 
 def webhook_payload(kind: Column) -> Column:

@@ -280,3 +280,255 @@ def revenue_weekly_after_drain(spark: SparkSession, data_dir: str) -> DataFrame:
     weekly = revenue.revenue_breakdown(merged, "week")
     revenue.check_no_drift(weekly, merged)
     return weekly
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, UTC session)
+# NORMALIZED_OUTBOX_SQL restates the normalisation of every outbox row (kind, error,
+# unified values) in plain SQL; the statements after it build on it.
+
+
+def _js_trim(x: str) -> str:
+    return f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+
+
+def _status_case(raw: str, mapping: dict[str, str]) -> str:
+    arms = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in mapping.items())
+    return f"(CASE {_js_trim(raw)} {arms} ELSE 'UNKNOWN' END)"
+
+
+def _normalized_sql() -> str:
+    from ledgerline.functions.status import CHARGE_STATUS_MAP, DEAL_STATUS_MAP, REFUND_STATUS_MAP
+
+    j = "json_extract_string(pj, '{}')".format
+    amount_t = _js_trim(j("$.amount"))
+    created_t = _js_trim(j("$.created"))
+    deal_num = ("regexp_extract(regexp_replace(" + j("$.properties.amount") + ", '^\\s+', ''), "
+                "'^([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)', 1)")
+    return f"""
+WITH o AS (
+  SELECT *, CASE WHEN json_valid(raw_payload) THEN raw_payload END AS pj,
+    CASE
+      WHEN entity = 'payments' AND source = 'stripe' THEN 'stripe'
+      WHEN entity = 'payments' AND source = 'hubspot' THEN 'deal'
+      WHEN entity = 'contacts' AND source = 'hubspot' THEN 'contact'
+      WHEN entity = 'events' AND source = 'gcal' THEN 'event'
+      WHEN entity IN ('payments', 'contacts', 'events') THEN 'unsupported'
+      ELSE 'other' END AS sk
+  FROM outbox),
+f AS (
+  SELECT *,
+    CASE WHEN sk = 'stripe' THEN CASE WHEN {j('$.__object')} = 'refund' THEN 'refund' ELSE 'charge' END ELSE sk END
+      AS kind,
+    {j('$.id')} AS pid,
+    upper(COALESCE({j('$.currency')}, '')) AS cur,
+    CASE WHEN regexp_full_match({amount_t}, '-?[0-9]+') THEN TRY_CAST({amount_t} AS BIGINT) END AS s_amount,
+    CASE WHEN regexp_full_match({created_t}, '-?[0-9]+') THEN to_timestamp(TRY_CAST({created_t} AS BIGINT)) END
+      AS s_occurred,
+    {j('$.status')} AS s_status_raw,
+    {j('$.amount')} AS s_amount_text,
+    {j('$.created')} AS s_created_text,
+    COALESCE(NULLIF({j('$.properties.closedate')}, ''), {j('$.properties.createdate')}, {j('$.updatedAt')}) AS d_when,
+    COALESCE({j('$.properties.createdate')}, {j('$.updatedAt')}) AS c_when,
+    {j('$.properties.amount')} AS d_amount_text,
+    {deal_num} AS d_num,
+    TRY_CAST(COALESCE(NULLIF({j('$.properties.closedate')}, ''), {j('$.properties.createdate')}, {j('$.updatedAt')})
+             AS TIMESTAMPTZ) AS d_occurred,
+    lower(COALESCE({j('$.properties.dealstage')}, 'unknown')) AS d_raw_status,
+    TRY_CAST(COALESCE({j('$.properties.createdate')}, {j('$.updatedAt')}) AS TIMESTAMPTZ) AS c_occurred,
+    COALESCE(NULLIF({j('$.start.dateTime')}, ''), NULLIF({j('$.start.date')}, ''), {j('$.created')}) AS e_start_text,
+    COALESCE(NULLIF({j('$.end.dateTime')}, ''), NULLIF({j('$.end.date')}, '')) AS e_end_text,
+    {j('$.created')} AS e_created_text
+  FROM o),
+g AS (
+  SELECT *,
+    CASE WHEN d_amount_text IS NULL THEN 0
+         WHEN d_num <> '' THEN CAST(floor(TRY_CAST(d_num AS DOUBLE) * 100 + 0.5) AS BIGINT) END AS d_amount,
+    CASE WHEN e_start_text IS NULL THEN TIMESTAMPTZ '2026-07-01 00:00:00+00'
+         ELSE TRY_CAST(e_start_text AS TIMESTAMPTZ) END AS e_start,
+    TRY_CAST(e_end_text AS TIMESTAMPTZ) AS e_end,
+    TRY_CAST(e_created_text AS TIMESTAMPTZ) AS e_created,
+    CASE WHEN kind = 'refund' THEN COALESCE(s_status_raw, 'unknown') ELSE s_status_raw END AS s_raw_status
+  FROM f),
+h AS (
+  SELECT *,
+    CASE
+      WHEN kind IN ('charge', 'refund') THEN CASE
+        WHEN pj IS NULL THEN 'invalid_json'
+        WHEN cur <> 'USD' THEN 'unsupported_currency: ' || CASE WHEN cur = '' THEN 'EMPTY' ELSE cur END
+        WHEN kind = 'charge' AND s_status_raw IS NULL THEN 'missing_status'
+        WHEN s_amount IS NULL THEN 'invalid_amount: ' || COALESCE(s_amount_text, 'null')
+        WHEN s_occurred IS NULL THEN 'invalid_created: ' || COALESCE(s_created_text, 'null') END
+      WHEN kind = 'deal' THEN CASE
+        WHEN pj IS NULL THEN 'invalid_json' WHEN d_amount IS NULL THEN 'invalid_amount: ' || COALESCE(d_amount_text, 'null')
+        WHEN d_occurred IS NULL THEN 'invalid_date: ' || COALESCE(d_when, 'null') END
+      WHEN kind = 'contact' THEN CASE
+        WHEN pj IS NULL THEN 'invalid_json' WHEN c_occurred IS NULL THEN 'invalid_date: ' || COALESCE(c_when, 'null') END
+      WHEN kind = 'event' THEN CASE
+        WHEN pj IS NULL THEN 'invalid_json' WHEN e_start IS NULL THEN 'invalid_start: ' || COALESCE(e_start_text, 'null')
+        WHEN e_end_text IS NOT NULL AND e_end IS NULL THEN 'invalid_end: ' || e_end_text
+        WHEN e_created_text IS NOT NULL AND e_created IS NULL THEN 'invalid_created: ' || e_created_text END
+      WHEN kind = 'unsupported' THEN 'unsupported_source_for_'
+        || CASE entity WHEN 'payments' THEN 'payment' WHEN 'contacts' THEN 'contact' ELSE 'event' END
+        || '_normalization: ' || source
+    END AS error
+  FROM g)
+SELECT seq, source, entity, external_id AS outbox_external_id, raw_payload, status AS outbox_status, attempts,
+  last_error, run_id, created_at, kind, error,
+  CASE WHEN ok THEN pid END AS external_id,
+  CASE WHEN ok THEN sha256(CASE WHEN kind IN ('charge', 'refund') THEN 'stripe' WHEN kind = 'event' THEN 'gcal'
+                                ELSE 'hubspot' END || '|' || pid) END AS idempotency_key,
+  CASE WHEN ok AND kind IN ('charge', 'refund') THEN s_amount WHEN ok AND kind = 'deal' THEN d_amount END
+    AS amount_cents,
+  CASE WHEN ok AND kind IN ('charge', 'refund', 'deal') THEN 'USD' END AS currency,
+  CASE WHEN ok AND kind = 'charge' THEN {_status_case('s_raw_status', CHARGE_STATUS_MAP)}
+       WHEN ok AND kind = 'refund' THEN {_status_case('s_raw_status', REFUND_STATUS_MAP)}
+       WHEN ok AND kind = 'deal' THEN {_status_case('d_raw_status', DEAL_STATUS_MAP)} END AS status,
+  CASE WHEN ok AND kind IN ('charge', 'refund') THEN s_raw_status WHEN ok AND kind = 'deal' THEN d_raw_status END
+    AS raw_status,
+  CASE WHEN NOT ok THEN NULL WHEN kind IN ('charge', 'refund') THEN s_occurred WHEN kind = 'deal' THEN d_occurred
+       WHEN kind = 'contact' THEN c_occurred WHEN kind = 'event' THEN COALESCE(e_created, e_start) END AS occurred_at,
+  CASE WHEN ok AND kind = 'contact' THEN COALESCE({j('$.properties.firstname')}, '') END AS first_name,
+  CASE WHEN ok AND kind = 'contact' THEN COALESCE({j('$.properties.lastname')}, '') END AS last_name,
+  CASE WHEN ok AND kind = 'contact' THEN {j('$.properties.email')} END AS email,
+  CASE WHEN ok AND kind = 'contact' THEN {j('$.properties.phone')} END AS phone,
+  CASE WHEN ok AND kind = 'event' THEN COALESCE({j('$.summary')}, '(no title)') END AS title,
+  CASE WHEN ok AND kind = 'event' THEN {j('$.description')} END AS description,
+  CASE WHEN ok AND kind = 'event' THEN e_start END AS start_at,
+  CASE WHEN ok AND kind = 'event' THEN e_end END AS end_at,
+  CASE WHEN ok AND kind = 'event' THEN COALESCE({j('$.status')}, 'confirmed') END AS event_status
+FROM (SELECT *, (error IS NULL AND kind <> 'other') AS ok FROM h)
+"""
+
+
+NORMALIZED_OUTBOX_SQL = _normalized_sql()
+_N = f"({NORMALIZED_OUTBOX_SQL})"
+_PAYMENT_COLS = "seq, external_id, idempotency_key, amount_cents, currency, status, raw_status, occurred_at, error"
+
+NORMALIZE_CHARGES_SQL = f"SELECT {_PAYMENT_COLS} FROM {_N} WHERE kind = 'charge'"
+NORMALIZE_REFUNDS_SQL = f"SELECT {_PAYMENT_COLS} FROM {_N} WHERE kind = 'refund'"
+NORMALIZE_DEALS_SQL = f"SELECT {_PAYMENT_COLS} FROM {_N} WHERE kind = 'deal'"
+NORMALIZE_CONTACTS_SQL = f"""
+SELECT seq, external_id, idempotency_key, first_name, last_name, email, phone, occurred_at, error
+FROM {_N} WHERE kind = 'contact'
+"""
+NORMALIZE_CALENDAR_EVENTS_SQL = f"""
+SELECT seq, external_id, idempotency_key, title, description, start_at, end_at, event_status AS status, occurred_at,
+       error
+FROM {_N} WHERE kind = 'event'
+"""
+REJECTED_OUTBOX_ROWS_SQL = f"""
+SELECT seq, source, entity, outbox_external_id AS external_id, error FROM {_N} WHERE error IS NOT NULL
+"""
+STATUS_MAPPING_COUNTS_SQL = f"""
+SELECT source, kind, raw_status, status, COUNT(*) AS rows
+FROM {_N} WHERE kind IN ('charge', 'refund', 'deal') AND error IS NULL GROUP BY ALL
+"""
+
+_PASS = f"""(SELECT *, CASE WHEN error IS NULL THEN 'consumed' WHEN attempts + 1 >= 5 THEN 'dlq' ELSE 'retry' END
+   AS outcome FROM {_N} WHERE outbox_status = 'pending')"""
+DRAIN_OUTBOX_SQL = f"SELECT seq, outcome, error FROM {_PASS}"
+DRAIN_COUNTERS_SQL = f"""
+SELECT COUNT(*) FILTER (WHERE outcome = 'consumed') AS consumed, COUNT(*) FILTER (WHERE outcome = 'retry') AS failed,
+       COUNT(*) FILTER (WHERE outcome = 'dlq') AS dlq
+FROM {_PASS}
+"""
+DLQ_RECORDS_SQL = f"""
+SELECT seq AS outbox_seq, source, entity, outbox_external_id AS external_id, run_id, raw_payload AS payload,
+       attempts + 1 AS retry_count, substr(error, 1, 2000) AS error
+FROM {_PASS} WHERE outcome = 'dlq'
+"""
+OUTBOX_NEXT_STATE_SQL = f"""
+SELECT o.seq,
+  CASE p.outcome WHEN 'consumed' THEN 'consumed' WHEN 'dlq' THEN 'failed' ELSE o.status END AS status,
+  CASE WHEN p.outcome = 'retry' THEN o.attempts + 1 ELSE o.attempts END AS attempts,
+  CASE WHEN p.outcome IN ('retry', 'dlq') THEN substr(p.error, 1, 1000) ELSE o.last_error END AS last_error
+FROM outbox o LEFT JOIN {_PASS} p ON o.seq = p.seq
+"""
+DRAIN_UNTIL_SETTLED_SQL = f"""
+SELECT seq, CASE WHEN error IS NULL THEN 'consumed' ELSE 'failed' END AS final_status,
+       CAST(CASE WHEN error IS NULL THEN attempts ELSE greatest(attempts, 4) END AS INTEGER) AS final_attempts,
+       CAST(CASE WHEN error IS NULL THEN 1 ELSE greatest(5 - attempts, 1) END AS INTEGER) AS passes
+FROM {_N} WHERE outbox_status = 'pending'
+"""
+
+_BATCH = f"""(SELECT * FROM (
+   SELECT *, ROW_NUMBER() OVER (PARTITION BY source, external_id ORDER BY seq DESC) AS rn
+   FROM {_N} WHERE outbox_status = 'pending' AND kind IN ('charge', 'refund', 'deal') AND error IS NULL) WHERE rn = 1)"""
+
+
+def _merge_sql(update: tuple[str, ...]) -> str:
+    def pick(c: str) -> str:
+        if c in update:
+            return f"CASE WHEN b.source IS NOT NULL THEN b.{c} ELSE p.{c} END AS {c}"
+        return f"CASE WHEN p.source IS NOT NULL THEN p.{c} ELSE b.{c} END AS {c}"
+
+    return f"""
+SELECT CASE WHEN p.source IS NOT NULL THEN p.idempotency_key ELSE b.idempotency_key END AS idempotency_key,
+  COALESCE(p.source, b.source) AS source, COALESCE(p.external_id, b.external_id) AS external_id,
+  {pick('amount_cents')}, {pick('currency')}, {pick('status')}, {pick('raw_status')}, {pick('occurred_at')},
+  p.ingested_at AS ingested_at,
+  CASE WHEN p.source IS NOT NULL AND b.source IS NOT NULL THEN 'updated'
+       WHEN b.source IS NOT NULL THEN 'inserted' ELSE 'unchanged' END AS action
+FROM payments p FULL OUTER JOIN {_BATCH} b ON p.source = b.source AND p.external_id = b.external_id
+"""
+
+
+UPSERT_PAYMENTS_SQL = _merge_sql(("amount_cents", "currency", "status", "raw_status", "occurred_at"))
+PARTIAL_UPDATE_PAYMENTS_SQL = _merge_sql(("amount_cents", "status", "raw_status"))
+REVENUE_WEEKLY_AFTER_DRAIN_SQL = f"""
+SELECT CAST(date_trunc('week', occurred_at) AS DATE) AS week_start, CAST(SUM(amount_cents) AS BIGINT) AS total_cents,
+       COUNT(*) AS txn_count
+FROM ({UPSERT_PAYMENTS_SQL}) WHERE status = 'COLLECTED' GROUP BY 1
+"""
+IDEMPOTENT_REPLAY_CHECK_SQL = f"""
+SELECT COUNT(*) AS rows_once, COUNT(*) AS rows_twice, CAST(0 AS BIGINT) AS changed FROM ({UPSERT_PAYMENTS_SQL})
+"""
+
+
+def _latest_accepted_sql(kinds: str, cols: str, extra: str) -> str:
+    return f"""
+SELECT source, external_id, {cols}, {extra} FROM (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY source, external_id ORDER BY seq DESC) AS rn,
+         MIN(seq) OVER (PARTITION BY source, external_id) AS first_seq,
+         COUNT(*) OVER (PARTITION BY source, external_id) AS versions
+  FROM {_N} WHERE kind IN ({kinds}) AND error IS NULL) WHERE rn = 1
+"""
+
+
+REBUILD_PAYMENTS_FROM_OUTBOX_SQL = _latest_accepted_sql(
+    "'charge', 'refund', 'deal'", "idempotency_key, amount_cents, currency, status, raw_status, occurred_at", "versions"
+)
+UPSERT_CONTACTS_SQL = _latest_accepted_sql(
+    "'contact'", "idempotency_key, first_name, last_name, email, phone, occurred_at", "first_seq"
+)
+UPSERT_CALENDAR_EVENTS_SQL = _latest_accepted_sql(
+    "'event'", "idempotency_key, title, description, start_at, end_at, event_status AS status, occurred_at",
+    "first_seq",
+)
+
+FAILED_OUTBOX_BY_ERROR_SQL = """
+SELECT source, entity,
+  CASE WHEN last_error IS NULL THEN 'unknown'
+       WHEN starts_with(last_error, 'unsupported_currency') OR contains(last_error, 'CurrencyRejected')
+         THEN 'currency_rejected'
+       ELSE split_part(last_error, ':', 1) END AS error_class,
+  COUNT(*) AS rows, MAX(created_at) AS newest
+FROM outbox WHERE status = 'failed' GROUP BY ALL
+"""
+
+OUTBOX_PENDING_COUNT_SQL = """
+SELECT source, entity, COUNT(*) AS pending, MIN(created_at) AS oldest_created_at,
+       COUNT(*) FILTER (WHERE attempts > 0) AS retried
+FROM outbox WHERE status = 'pending' GROUP BY ALL
+"""
+
+OUTBOX_CLAIM_BATCH_SQL = """
+SELECT seq, source, entity, external_id, raw_payload, attempts, run_id
+FROM outbox WHERE status = 'pending' ORDER BY seq LIMIT 50
+"""
+
+LATEST_OUTBOX_PER_KEY_SQL = """
+SELECT source, entity, external_id, MAX(seq) AS seq, arg_max(run_id, seq) AS run_id, arg_max(status, seq) AS status,
+       COUNT(*) AS versions
+FROM outbox GROUP BY source, entity, external_id
+"""

@@ -132,3 +132,131 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_of("payments").unionByName(count_of("run_reports")).unionByName(count_of("sync_cursors")).unionByName(
         per_status
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, UTC session)
+# Each statement restates what one job returns, over views named after the stored
+# tables; the tests compare the jobs with them.
+
+_COLLECTED = "status = 'COLLECTED'"
+
+REVENUE_SUMMARY_SQL = f"""
+SELECT CAST(COALESCE(SUM(amount_cents), 0) AS BIGINT) AS total_cents, COUNT(*) AS txn_count
+FROM payments WHERE {_COLLECTED}
+"""
+
+REVENUE_SUMMARY_SOURCE_RANGE_SQL = f"""
+SELECT CAST(COALESCE(SUM(amount_cents), 0) AS BIGINT) AS total_cents, COUNT(*) AS txn_count
+FROM payments
+WHERE {_COLLECTED} AND source = 'stripe'
+  AND occurred_at >= TIMESTAMPTZ '2025-03-01 00:00:00+00' AND occurred_at <= TIMESTAMPTZ '2025-09-30 00:00:00+00'
+"""
+
+REVENUE_DAILY_SQL = f"""
+SELECT CAST(occurred_at AS DATE) AS day, CAST(SUM(amount_cents) AS BIGINT) AS total_cents, COUNT(*) AS txn_count
+FROM payments WHERE {_COLLECTED} GROUP BY 1 ORDER BY 1
+"""
+
+REVENUE_WEEKLY_SQL = f"""
+SELECT CAST(date_trunc('week', occurred_at) AS DATE) AS week_start, CAST(SUM(amount_cents) AS BIGINT) AS total_cents,
+       COUNT(*) AS txn_count
+FROM payments WHERE {_COLLECTED} GROUP BY 1 ORDER BY 1
+"""
+
+REVENUE_DAILY_RANGE_SQL = f"""
+SELECT CAST(occurred_at AS DATE) AS day, CAST(SUM(amount_cents) AS BIGINT) AS total_cents, COUNT(*) AS txn_count
+FROM payments
+WHERE {_COLLECTED} AND occurred_at >= TIMESTAMPTZ '2026-01-05 00:00:00+00'
+  AND occurred_at <= TIMESTAMPTZ '2026-02-01 00:00:00+00'
+GROUP BY 1 ORDER BY 1
+"""
+
+REVENUE_BETWEEN_SQL = f"""
+SELECT CAST(COALESCE(SUM(amount_cents), 0) AS BIGINT) AS total_cents, COUNT(*) AS txn_count
+FROM payments
+WHERE {_COLLECTED} AND occurred_at >= TIMESTAMPTZ '2025-04-01 00:00:00+00'
+  AND occurred_at < TIMESTAMPTZ '2026-04-01 00:00:00+00'
+"""
+
+
+def _dense_sql(first: str, last: str, step: str, bucket: str, source: str | None = None) -> str:
+    src = f"AND p.source = '{source}'" if source else ""
+    return f"""
+WITH b AS (
+  SELECT CAST(generate_series AS DATE) AS bucket_start
+  FROM generate_series(TIMESTAMP '{first}', TIMESTAMP '{last}', INTERVAL {step})
+)
+SELECT b.bucket_start, CAST(COALESCE(SUM(p.amount_cents), 0) AS BIGINT) AS total_cents,
+       COUNT(p.amount_cents) AS txn_count
+FROM b LEFT JOIN payments p
+  ON {bucket} = b.bucket_start AND p.{_COLLECTED}
+ AND p.occurred_at >= TIMESTAMPTZ '2025-07-01 00:00:00+00' AND p.occurred_at < TIMESTAMPTZ '2026-06-30 00:00:00+00'
+ {src}
+GROUP BY 1 ORDER BY 1
+"""
+
+
+REVENUE_DENSE_DAY_SQL = _dense_sql("2025-07-01", "2026-06-29", "1 DAY", "CAST(p.occurred_at AS DATE)")
+REVENUE_DENSE_WEEK_SQL = _dense_sql("2025-06-30", "2026-06-29", "7 DAY",
+                                    "CAST(date_trunc('week', p.occurred_at) AS DATE)")
+REVENUE_DENSE_MONTH_SQL = _dense_sql("2025-07-01", "2026-06-01", "1 MONTH",
+                                     "CAST(date_trunc('month', p.occurred_at) AS DATE)")
+REVENUE_DENSE_MONTH_BY_SOURCE_SQL = _dense_sql("2025-07-01", "2026-06-01", "1 MONTH",
+                                               "CAST(date_trunc('month', p.occurred_at) AS DATE)", "hubspot")
+REVENUE_DENSE_TOTALS_SQL = f"""
+SELECT CAST(SUM(total_cents) AS BIGINT) AS total_collected_cents, CAST(SUM(txn_count) AS BIGINT) AS total_txn_count,
+       COUNT(*) AS buckets
+FROM ({REVENUE_DENSE_DAY_SQL})
+"""
+
+REVENUE_DRIFT_CHECK_SQL = f"""
+WITH s AS (SELECT CAST(COALESCE(SUM(amount_cents), 0) AS BIGINT) AS c, COUNT(*) AS n FROM payments WHERE {_COLLECTED}),
+d AS (SELECT CAST(COALESCE(SUM(total_cents), 0) AS BIGINT) AS c, CAST(COALESCE(SUM(txn_count), 0) AS BIGINT) AS n
+      FROM ({REVENUE_DAILY_SQL})),
+w AS (SELECT CAST(COALESCE(SUM(total_cents), 0) AS BIGINT) AS c, CAST(COALESCE(SUM(txn_count), 0) AS BIGINT) AS n
+      FROM ({REVENUE_WEEKLY_SQL}))
+SELECT s.c AS summary_cents, s.n AS summary_count, d.c AS daily_cents, d.n AS daily_count,
+       w.c AS weekly_cents, w.n AS weekly_count, (s.c <> d.c OR s.c <> w.c OR s.n <> d.n OR s.n <> w.n) AS drift
+FROM s, d, w
+"""
+
+REVENUE_RECONCILE_BY_SOURCE_SQL = f"""
+WITH src AS (SELECT DISTINCT source FROM payments),
+s AS (SELECT source, CAST(SUM(amount_cents) AS BIGINT) AS c, COUNT(*) AS n FROM payments WHERE {_COLLECTED} GROUP BY 1),
+d AS (SELECT source, CAST(SUM(t) AS BIGINT) AS c FROM (
+        SELECT source, CAST(occurred_at AS DATE) AS k, SUM(amount_cents) AS t FROM payments WHERE {_COLLECTED} GROUP BY 1, 2)
+      GROUP BY 1),
+w AS (SELECT source, CAST(SUM(t) AS BIGINT) AS c FROM (
+        SELECT source, date_trunc('week', occurred_at) AS k, SUM(amount_cents) AS t FROM payments WHERE {_COLLECTED}
+        GROUP BY 1, 2)
+      GROUP BY 1)
+SELECT src.source, COALESCE(s.c, 0) AS summary_cents, COALESCE(d.c, 0) AS daily_cents, COALESCE(w.c, 0) AS weekly_cents,
+       COALESCE(s.n, 0) AS txn_count,
+       (COALESCE(s.c, 0) <> COALESCE(d.c, 0) OR COALESCE(s.c, 0) <> COALESCE(w.c, 0)) AS drift
+FROM src LEFT JOIN s USING (source) LEFT JOIN d USING (source) LEFT JOIN w USING (source)
+"""
+
+PAYMENT_STATUS_TOTALS_SQL = """
+SELECT source, status, COUNT(*) AS rows, CAST(SUM(amount_cents) AS BIGINT) AS amount_cents
+FROM payments GROUP BY 1, 2
+"""
+
+UNMAPPED_STATUSES_SQL = """
+SELECT source, raw_status, COUNT(*) AS occurrences, MIN(external_id) AS sample_external_id
+FROM payments WHERE status = 'UNKNOWN'
+GROUP BY 1, 2 ORDER BY occurrences DESC, source, raw_status LIMIT 50
+"""
+
+LATEST_PAYMENTS_SQL = """
+SELECT source, external_id, amount_cents, status, ingested_at
+FROM payments ORDER BY ingested_at DESC, source, external_id LIMIT 5
+"""
+
+TABLE_COUNTS_SQL = """
+SELECT 'payments' AS name, COUNT(*) AS rows FROM payments
+UNION ALL SELECT 'run_reports', COUNT(*) FROM run_reports
+UNION ALL SELECT 'sync_cursors', COUNT(*) FROM sync_cursors
+UNION ALL SELECT 'outbox:pending', COUNT(*) FILTER (WHERE status = 'pending') FROM outbox
+UNION ALL SELECT 'outbox:consumed', COUNT(*) FILTER (WHERE status = 'consumed') FROM outbox
+UNION ALL SELECT 'outbox:failed', COUNT(*) FILTER (WHERE status = 'failed') FROM outbox
+"""

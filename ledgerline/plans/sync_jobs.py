@@ -151,3 +151,89 @@ def decide_sync_mode(spark: SparkSession, data_dir: str, as_of: dt.datetime = DE
         "updated_at",
     ), "sync_cursors")
     return decided.select("source", "entity", "stale", "mode", "reason")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, UTC session)
+
+_CREATED_T = "regexp_replace(created, '^\\s+|\\s+$', '', 'g')"
+_CREATED_S = f"CASE WHEN regexp_full_match({_CREATED_T}, '-?[0-9]+') THEN TRY_CAST({_CREATED_T} AS BIGINT) END"
+
+CHARGES_SINCE_CURSOR_SQL = f"""
+SELECT run_id, page, id, created_s FROM (SELECT *, {_CREATED_S} AS created_s FROM charge_feed)
+WHERE created_s >= 1767225600
+"""
+
+NEXT_CHARGE_CURSOR_SQL = f"""
+SELECT MAX(created_s) AS max_created,
+       COALESCE(strftime(to_timestamp(MAX(created_s) + 1), '%Y-%m-%dT%H:%M:%S.%gZ'), '2026-01-01T00:00:00.000Z')
+         AS next_cursor
+FROM (SELECT {_CREATED_S} AS created_s FROM charge_feed) WHERE created_s >= 1767225600
+"""
+
+DECIDE_SYNC_MODE_SQL = """
+SELECT source, entity, stale,
+  CASE WHEN NOT stale THEN 'incremental' WHEN allowed THEN 'full' ELSE 'refused' END AS mode,
+  CASE WHEN stale AND allowed THEN 'invalid_cursor_format: ' || cursor
+       WHEN stale THEN 'stale_cursor_but_rate_limited: invalid_cursor_format: ' || cursor END AS reason
+FROM (
+  SELECT *, (source = 'stripe' AND cursor IS NOT NULL AND TRY_CAST(cursor AS TIMESTAMPTZ) IS NULL) AS stale,
+         (last_full_attempt_at IS NULL
+          OR last_full_attempt_at <= TIMESTAMPTZ '2026-07-01 00:00:00+00' - INTERVAL 60 MINUTE) AS allowed
+  FROM sync_cursors)
+"""
+
+_LANDED = """(
+  SELECT 'charge_feed' AS feed, 'stripe' AS source, 'payments' AS entity, run_id, page, id FROM charge_feed
+  UNION ALL SELECT 'deal_feed', 'hubspot', 'payments', run_id, page, id FROM deal_feed
+  UNION ALL SELECT 'contact_feed', 'hubspot', 'contacts', run_id, page, id FROM contact_feed
+  UNION ALL SELECT 'calendar_feed', 'gcal', 'events', run_id, page, id FROM calendar_feed)"""
+
+_INSERTED = f"""(
+  SELECT source, entity, run_id, COUNT(*) AS inserted FROM (
+    SELECT DISTINCT source, entity, run_id, id FROM {_LANDED} l WHERE id IS NOT NULL
+      AND NOT EXISTS (SELECT 1 FROM outbox o WHERE o.source = l.source AND o.entity = l.entity
+                      AND o.external_id = l.id AND o.run_id = l.run_id))
+  GROUP BY ALL)"""
+
+MISSING_ID_RECORDS_SQL = f"""
+SELECT feed, run_id, page, COUNT(*) FILTER (WHERE id IS NULL) AS missing, COUNT(*) AS records
+FROM {_LANDED} GROUP BY ALL HAVING COUNT(*) FILTER (WHERE id IS NULL) > 0
+"""
+
+OUTBOX_ENQUEUE_DEDUP_SQL = f"""
+SELECT c.source, c.entity, c.run_id, c.offered, COALESCE(i.inserted, 0) AS inserted,
+       c.offered - COALESCE(i.inserted, 0) AS deduped
+FROM (SELECT source, entity, run_id, COUNT(*) AS offered FROM {_LANDED} WHERE id IS NOT NULL GROUP BY ALL) c
+LEFT JOIN {_INSERTED} i USING (source, entity, run_id)
+"""
+
+SYNC_ALL_FEEDS_SQL = f"""
+SELECT source, entity, run_id, pages_fetched, records_fetched, records_upserted,
+       records_fetched - records_failed - records_upserted AS records_deduped, records_failed,
+       CASE WHEN records_failed = 0 THEN 'success' WHEN records_upserted > 0 THEN 'partial' ELSE 'failed' END AS status
+FROM (
+  SELECT s.source, s.entity, s.run_id, CAST(s.pages AS INTEGER) AS pages_fetched,
+         CAST(s.fetched AS INTEGER) AS records_fetched, CAST(s.failed AS INTEGER) AS records_failed,
+         CAST(COALESCE(i.inserted, 0) AS INTEGER) AS records_upserted
+  FROM (SELECT source, entity, run_id, COUNT(DISTINCT page) AS pages, COUNT(*) AS fetched,
+               COUNT(*) FILTER (WHERE id IS NULL) AS failed
+        FROM {_LANDED} GROUP BY ALL) s
+  LEFT JOIN {_INSERTED} i USING (source, entity, run_id))
+"""
+
+
+def _sync_sql(table: str, source: str, entity: str, where: str = "") -> str:
+    return f"""
+SELECT DISTINCT '{source}' AS source, '{entity}' AS entity, id AS external_id, run_id, 'pending' AS status,
+       0 AS attempts
+FROM {table} l WHERE id IS NOT NULL {where}
+  AND NOT EXISTS (SELECT 1 FROM outbox o WHERE o.source = '{source}' AND o.entity = '{entity}'
+                  AND o.external_id = l.id AND o.run_id = l.run_id)
+"""
+
+
+SYNC_DEALS_SQL = _sync_sql("deal_feed", "hubspot", "payments")
+SYNC_CONTACTS_SQL = _sync_sql("contact_feed", "hubspot", "contacts")
+SYNC_CALENDAR_SQL = _sync_sql("calendar_feed", "gcal", "events")
+SYNC_CHARGES_FULL_SQL = _sync_sql("charge_feed", "stripe", "payments")
+SYNC_CHARGES_INCREMENTAL_SQL = _sync_sql("charge_feed", "stripe", "payments", f"AND {_CREATED_S} >= 1767225600")

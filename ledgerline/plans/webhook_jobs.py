@@ -11,3 +11,21 @@ from ledgerline.plans.common import tables
 def route_webhook_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct webhook deliveries routed to charge or refund records; other types dropped."""
     return webhooks.routed_deliveries(tables(spark, data_dir)("webhook_feed"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB, UTC session)
+
+ROUTE_WEBHOOK_EVENTS_SQL = """
+SELECT DISTINCT event_id, received_at, delivery_attempt, type,
+  CASE WHEN type IN ('charge.succeeded', 'charge.updated', 'charge.failed', 'charge.captured', 'charge.pending',
+                     'charge.refunded') THEN 'charge' ELSE 'refund' END AS kind,
+  data.object.id AS external_id
+FROM webhook_feed
+WHERE type IN ('charge.succeeded', 'charge.updated', 'charge.failed', 'charge.captured', 'charge.pending',
+               'charge.refunded', 'refund.created', 'refund.updated')
+"""
+
+WEBHOOK_INGEST_STREAM_SQL = """
+SELECT event_id, received_at, delivery_attempt, 'stripe' AS source, 'payments' AS entity, external_id,
+       'pending' AS status, 0 AS attempts, kind = 'refund' AS is_refund
+FROM (""" + ROUTE_WEBHOOK_EVENTS_SQL + ")"

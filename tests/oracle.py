@@ -1,0 +1,59 @@
+"""Comparing a job's result with reference SQL run by DuckDB over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import decimal
+import glob
+import os
+
+import duckdb
+from pyspark.sql import DataFrame, Row
+
+
+def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for path in glob.glob(os.path.join(data_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    names = [d[0] for d in cur.description]
+    return names, cur.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, Row):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v
+    if isinstance(v, decimal.Decimal):
+        return int(v) if v == v.to_integral_value() else float(v)
+    if isinstance(v, float) and v.is_integer():
+        return int(v)
+    return v
+
+
+def _key(t):
+    return repr(t)
+
+
+def compare(df: DataFrame, sql: str, data_dir: str, ignore: tuple[str, ...] = (), ordered: bool = False) -> None:
+    """Assert that a job's rows equal the reference SQL's rows (as multisets unless ``ordered``)."""
+    names, expected = duckdb_rows(sql, data_dir)
+    assert df.columns == names, f"columns differ: {df.columns} vs {names}"
+    keep = [i for i, n in enumerate(names) if n not in ignore]
+    got = [tuple(_norm(r[i]) for i in keep) for r in df.collect()]
+    exp = [tuple(_norm(r[i]) for i in keep) for r in expected]
+    if not ordered:
+        got, exp = sorted(got, key=_key), sorted(exp, key=_key)
+    if got != exp:
+        missing = [r for r in exp if r not in got][:5]
+        extra = [r for r in got if r not in exp][:5]
+        raise AssertionError(f"{len(got)} rows vs {len(exp)} expected; missing {missing}; unexpected {extra}")
