@@ -11,9 +11,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters that ECMAScript's String.prototype.trim removes (WhiteSpace and
-# LineTerminator), as a Java regex character class. Spark's own trim() only
+# LineTerminator): tab, line feed, vertical tab, form feed, carriage return,
+# space, no-break space, ogham space mark, en quad .. hair space, line separator,
+# paragraph separator, narrow no-break space, medium mathematical space,
+# ideographic space and the byte order mark. Spark's one-argument trim() only
 # strips the space character.
-JS_WHITESPACE = r"[\s\u00a0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000\ufeff]"
+JS_WHITESPACE_CHARS = (
+    "\t\n\u000b\f\r \u00a0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000\ufeff"
+)
 
 # Optional sign, digits, optional fraction and exponent: the longest such prefix
 # is what a decimal-text parser such as parseFloat reads.
@@ -29,13 +36,13 @@ ISO_MILLIS = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
 
 def js_trim(c: Column) -> Column:
-    """Strip leading and trailing whitespace the way JavaScript's trim() does."""
-    return F.regexp_replace(c, rf"^{JS_WHITESPACE}+|{JS_WHITESPACE}+$", "")
+    """Strip leading and trailing whitespace the way JavaScript's trim() does (no regex involved)."""
+    return F.btrim(c, F.lit(JS_WHITESPACE_CHARS))
 
 
 def js_trim_start(c: Column) -> Column:
     """Strip leading whitespace only (what parseFloat skips)."""
-    return F.regexp_replace(c, rf"^{JS_WHITESPACE}+", "")
+    return F.ltrim(c, F.lit(JS_WHITESPACE_CHARS))
 
 
 def integer_text(c: Column) -> Column:

@@ -93,11 +93,41 @@ def normalize_outbox(outbox: DataFrame, as_of: dt.datetime) -> DataFrame:
     parsed = parsed.withColumn("kind", kind)
     k = F.col("kind")
 
-    # Payment processor: charges and refunds.
-    cur = F.upper(F.coalesce(js["currency"], F.lit("")))
-    s_amount = integer_text(js["amount"])
-    s_occurred = epoch_seconds_to_ts(integer_text(js["created"]))
-    s_raw_status = F.when(k == "refund", F.coalesce(js["status"], F.lit("unknown"))).otherwise(js["status"])
+    # Stage 1: the values every kind derives from its payload, each computed once.
+    p = jc["properties"]
+
+    def prop(name: str) -> Column:
+        return F.try_element_at(p, F.lit(name))
+
+    start_text = F.coalesce(F.nullif(je["start"]["dateTime"], F.lit("")), F.nullif(je["start"]["date"], F.lit("")),
+                            je["created"])
+    d_amount_text = prop("amount")
+    values = parsed.withColumns({
+        "cur": F.upper(F.coalesce(js["currency"], F.lit(""))),
+        "s_amount": integer_text(js["amount"]),
+        "s_occurred": epoch_seconds_to_ts(integer_text(js["created"])),
+        "s_raw_status": F.when(k == "refund", F.coalesce(js["status"], F.lit("unknown"))).otherwise(js["status"]),
+        "d_amount_text": d_amount_text,
+        "d_amount": F.when(d_amount_text.isNull(), F.lit(0).cast("bigint")).otherwise(
+            decimal_text_to_cents(d_amount_text)),
+        "d_when": F.coalesce(F.nullif(prop("closedate"), F.lit("")), prop("createdate"), jc["updatedAt"]),
+        "d_raw_status": F.lower(F.coalesce(prop("dealstage"), F.lit("unknown"))),
+        "c_when": F.coalesce(prop("createdate"), jc["updatedAt"]),
+        "start_text": start_text,
+        "e_start": F.when(start_text.isNull(), F.lit(as_of).cast("timestamp")).otherwise(iso_instant(start_text)),
+        "end_text": F.coalesce(F.nullif(je["end"]["dateTime"], F.lit("")), F.nullif(je["end"]["date"], F.lit(""))),
+        "e_created": iso_instant(je["created"]),
+    }).withColumns({
+        "d_occurred": iso_instant(F.col("d_when")),
+        "c_occurred": iso_instant(F.col("c_when")),
+        "e_end": iso_instant(F.col("end_text")),
+    })
+    cur, s_amount, s_occurred = F.col("cur"), F.col("s_amount"), F.col("s_occurred")
+    s_raw_status, d_amount, d_occurred = F.col("s_raw_status"), F.col("d_amount"), F.col("d_occurred")
+    d_raw_status, c_occurred = F.col("d_raw_status"), F.col("c_occurred")
+    e_start, e_end, e_created = F.col("e_start"), F.col("e_end"), F.col("e_created")
+
+    # Stage 2: the first failing check of the row's kind.
     s_error = (
         F.when(_is_bad(js), F.lit("invalid_json"))
         .when(cur != "USD", F.concat(F.lit("unsupported_currency: "), F.when(cur == "", "EMPTY").otherwise(cur)))
@@ -105,41 +135,20 @@ def normalize_outbox(outbox: DataFrame, as_of: dt.datetime) -> DataFrame:
         .when(s_amount.isNull(), F.concat(F.lit("invalid_amount: "), _show(js["amount"])))
         .when(s_occurred.isNull(), F.concat(F.lit("invalid_created: "), _show(js["created"])))
     )
-    s_status = F.when(k == "refund", map_status(s_raw_status, "refund")).otherwise(map_status(s_raw_status, "charge"))
-
-    # CRM: deals and contacts share the payload shape.
-    p = jc["properties"]
-    d_amount_text = F.try_element_at(p, F.lit("amount"))
-    d_amount = F.when(d_amount_text.isNull(), F.lit(0).cast("bigint")).otherwise(decimal_text_to_cents(d_amount_text))
-    d_when = F.coalesce(F.nullif(F.try_element_at(p, F.lit("closedate")), F.lit("")),
-                        F.try_element_at(p, F.lit("createdate")), jc["updatedAt"])
-    d_occurred = iso_instant(d_when)
-    d_raw_status = F.lower(F.coalesce(F.try_element_at(p, F.lit("dealstage")), F.lit("unknown")))
     d_error = (
         F.when(_is_bad(jc), F.lit("invalid_json"))
-        .when(d_amount.isNull(), F.concat(F.lit("invalid_amount: "), _show(d_amount_text)))
-        .when(d_occurred.isNull(), F.concat(F.lit("invalid_date: "), _show(d_when)))
+        .when(d_amount.isNull(), F.concat(F.lit("invalid_amount: "), _show(F.col("d_amount_text"))))
+        .when(d_occurred.isNull(), F.concat(F.lit("invalid_date: "), _show(F.col("d_when"))))
     )
-    c_when = F.coalesce(F.try_element_at(p, F.lit("createdate")), jc["updatedAt"])
-    c_occurred = iso_instant(c_when)
     c_error = F.when(_is_bad(jc), F.lit("invalid_json")).when(
-        c_occurred.isNull(), F.concat(F.lit("invalid_date: "), _show(c_when))
+        c_occurred.isNull(), F.concat(F.lit("invalid_date: "), _show(F.col("c_when")))
     )
-
-    # Calendar events: truthiness fallbacks for start/end, null fallbacks elsewhere.
-    start_text = F.coalesce(F.nullif(je["start"]["dateTime"], F.lit("")), F.nullif(je["start"]["date"], F.lit("")),
-                            je["created"])
-    e_start = F.when(start_text.isNull(), F.lit(as_of).cast("timestamp")).otherwise(iso_instant(start_text))
-    end_text = F.coalesce(F.nullif(je["end"]["dateTime"], F.lit("")), F.nullif(je["end"]["date"], F.lit("")))
-    e_end = iso_instant(end_text)
-    e_created = iso_instant(je["created"])
     e_error = (
         F.when(_is_bad(je), F.lit("invalid_json"))
-        .when(e_start.isNull(), F.concat(F.lit("invalid_start: "), _show(start_text)))
-        .when(end_text.isNotNull() & e_end.isNull(), F.concat(F.lit("invalid_end: "), end_text))
+        .when(e_start.isNull(), F.concat(F.lit("invalid_start: "), _show(F.col("start_text"))))
+        .when(F.col("end_text").isNotNull() & e_end.isNull(), F.concat(F.lit("invalid_end: "), F.col("end_text")))
         .when(je["created"].isNotNull() & e_created.isNull(), F.concat(F.lit("invalid_created: "), je["created"]))
     )
-
     error = (
         F.when(k.isin("charge", "refund"), s_error)
         .when(k == "deal", d_error)
@@ -152,12 +161,13 @@ def normalize_outbox(outbox: DataFrame, as_of: dt.datetime) -> DataFrame:
     payload_id = F.when(stripe_k, js["id"]).when(crm_k, jc["id"]).when(k == "event", je["id"])
     key_source = F.when(stripe_k, "stripe").when(crm_k, "hubspot").when(k == "event", "gcal")
 
-    out = parsed.withColumn("error", error)
+    out = values.withColumn("error", error)
     ok = F.col("error").isNull() & ~k.isin("other")
 
     def accepted(c: Column) -> Column:
         return F.when(ok, c)
 
+    # Stage 3: the unified columns of accepted rows.
     return out.select(
         "seq", "source", "entity", "outbox_external_id", "raw_payload", "outbox_status", "attempts",
         "last_error", "run_id", "created_at", "consumed_at", "kind", "error",
@@ -165,16 +175,20 @@ def normalize_outbox(outbox: DataFrame, as_of: dt.datetime) -> DataFrame:
         accepted(record_key(key_source, payload_id)).alias("idempotency_key"),
         accepted(F.when(stripe_k, s_amount).when(k == "deal", d_amount)).alias("amount_cents"),
         accepted(F.when(stripe_k | (k == "deal"), F.lit("USD"))).alias("currency"),
-        accepted(F.when(stripe_k, s_status).when(k == "deal", map_status(d_raw_status, "deal"))).alias("status"),
+        accepted(
+            F.when(k == "refund", map_status(s_raw_status, "refund"))
+            .when(k == "charge", map_status(s_raw_status, "charge"))
+            .when(k == "deal", map_status(d_raw_status, "deal"))
+        ).alias("status"),
         accepted(F.when(stripe_k, s_raw_status).when(k == "deal", d_raw_status)).alias("raw_status"),
         accepted(
             F.when(stripe_k, s_occurred).when(k == "deal", d_occurred).when(k == "contact", c_occurred)
             .when(k == "event", F.coalesce(e_created, e_start))
         ).alias("occurred_at"),
-        accepted(F.when(k == "contact", F.coalesce(F.try_element_at(p, F.lit("firstname")), F.lit("")))).alias("first_name"),
-        accepted(F.when(k == "contact", F.coalesce(F.try_element_at(p, F.lit("lastname")), F.lit("")))).alias("last_name"),
-        accepted(F.when(k == "contact", F.try_element_at(p, F.lit("email")))).alias("email"),
-        accepted(F.when(k == "contact", F.try_element_at(p, F.lit("phone")))).alias("phone"),
+        accepted(F.when(k == "contact", F.coalesce(prop("firstname"), F.lit("")))).alias("first_name"),
+        accepted(F.when(k == "contact", F.coalesce(prop("lastname"), F.lit("")))).alias("last_name"),
+        accepted(F.when(k == "contact", prop("email"))).alias("email"),
+        accepted(F.when(k == "contact", prop("phone"))).alias("phone"),
         accepted(F.when(k == "event", F.coalesce(je["summary"], F.lit("(no title)")))).alias("title"),
         accepted(F.when(k == "event", je["description"])).alias("description"),
         accepted(F.when(k == "event", e_start)).alias("start_at"),
