@@ -84,9 +84,17 @@ SYNC_CASES = [
 ]
 
 
+@pytest.fixture(params=["sf0.01", "odd"])
+def data_dir(request):
+    """The sf0.01 tables and the small copy with nulls, repeated rows and repeated keys."""
+    from tests.conftest import data_root
+
+    return f"{data_root()}/{request.param}"
+
+
 @pytest.mark.parametrize("job,sql,ignore", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, sf_dir, job, sql, ignore):
-    compare(job(spark, sf_dir), sql, sf_dir, ignore)
+def test_job_matches_reference_sql(spark, data_dir, job, sql, ignore):
+    compare(job(spark, data_dir), sql, data_dir, ignore)
 
 
 @pytest.mark.parametrize("job,sql", SYNC_CASES, ids=[c[0].__name__ for c in SYNC_CASES])
