@@ -21,6 +21,8 @@ from ledgerline.functions.text import integer_text, iso_instant, iso_millis, tru
 from ledgerline.operators.reports import FAILED_RECORDS_KEPT, derived_run_status
 
 JSON_KEEP_NULLS = {"ignoreNullFields": "false"}
+# Slices a run's id-less records are ranked in before the final top-50 per run.
+FAILED_RECORD_SLICES = 32
 PREVIEW_CHARS = 200
 
 
@@ -121,11 +123,19 @@ def run_report_rows(feed: Feed, landed: DataFrame, new_records: DataFrame, mode:
         F.max("fetched_at").alias("finished_at"),
     )
     upserted = new_records.groupBy("run_id").agg(F.count(F.lit(1)).cast("int").alias("records_upserted"))
-    # Failed records: id-less rows, the first 50 of each run by page (only id-less rows are ranked).
-    bad = feed_records(feed, landed).where(F.col("external_id").isNull())
-    ranked = bad.withColumn(
-        "rn", F.row_number().over(Window.partitionBy("run_id").orderBy("page", "fetched_at", "raw_payload"))
-    ).where(F.col("rn") <= FAILED_RECORDS_KEPT)
+    # Failed records: the first 50 id-less rows of each run by page. Ranked in two
+    # steps so a run holding most id-less rows is not sorted in one task: first
+    # within (run, salt) slices, then over at most 50 survivors per slice.
+    bad = feed_records(feed, landed).where(F.col("external_id").isNull()).withColumn(
+        "salt", F.pmod(F.xxhash64("raw_payload", "page", "fetched_at"), F.lit(FAILED_RECORD_SLICES))
+    )
+    order = ["page", "fetched_at", "raw_payload"]
+    pre = bad.withColumn("rn", F.row_number().over(Window.partitionBy("run_id", "salt").orderBy(*order))).where(
+        F.col("rn") <= FAILED_RECORDS_KEPT
+    )
+    ranked = pre.withColumn("rn", F.row_number().over(Window.partitionBy("run_id").orderBy(*order))).where(
+        F.col("rn") <= FAILED_RECORDS_KEPT
+    )
     failed = ranked.groupBy("run_id").agg(
         F.transform(
             F.array_sort(F.collect_list(F.struct("rn", "raw_payload"))),

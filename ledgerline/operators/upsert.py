@@ -49,34 +49,33 @@ def merge_payments(payments: DataFrame, batch: DataFrame, now: Column | None = N
     ingested_at = updated_at = ``now``. Keys in both: ``update_columns`` take the
     batch values whatever their freshness, idempotency_key and ingested_at stay,
     updated_at = ``now``. ``action`` tells which case applied.
+
+    The large table is never shuffled for a small batch: payments is joined
+    LEFT to the batch (AQE broadcasts the batch once its runtime size is known to
+    be under the broadcast threshold, and falls back to a sort-merge join above
+    it), and the inserted keys are the batch minus the keys payments holds, found
+    with a semi-join whose build side is again the batch.
     """
     now = now if now is not None else F.current_timestamp()
-    cur = payments.select(
-        "source", "external_id",
-        F.struct(*[c for c in payments.columns if c not in ("source", "external_id")]).alias("cur"),
-    )
-    new = batch.select(
-        "source", "external_id",
-        F.struct("idempotency_key", *PAYMENT_VALUE_COLUMNS).alias("new"),
-    )
-    j = cur.join(new, ["source", "external_id"], "full_outer")
-    in_cur, in_new = F.col("cur").isNotNull(), F.col("new").isNotNull()
-    action = F.when(in_cur & in_new, "updated").when(in_new, "inserted").otherwise("unchanged")
+    keys = ["source", "external_id"]
+    new = batch.select(*keys, F.struct("idempotency_key", *PAYMENT_VALUE_COLUMNS).alias("new"))
+    existing = payments.join(new, keys, "left")
+    hit = F.col("new").isNotNull()
 
     def pick(c: str) -> Column:
-        if c == "idempotency_key":
-            return F.when(in_cur, F.col("cur.idempotency_key")).otherwise(F.col("new.idempotency_key"))
-        if c in update_columns:
-            return F.when(in_new, F.col(f"new.{c}")).otherwise(F.col(f"cur.{c}"))
-        return F.when(in_cur, F.col(f"cur.{c}")).otherwise(F.col(f"new.{c}"))
-
-    return j.select(
-        pick("idempotency_key").alias("idempotency_key"), "source", "external_id",
-        *[pick(c).alias(c) for c in PAYMENT_VALUE_COLUMNS],
-        F.when(in_cur, F.col("cur.ingested_at")).otherwise(now).alias("ingested_at"),
-        F.when(in_new, now).otherwise(F.col("cur.updated_at")).alias("updated_at"),
-        action.alias("action"),
+        return F.when(hit, F.col(f"new.{c}")).otherwise(F.col(c)) if c in update_columns else F.col(c)
+
+    merged_existing = existing.select(
+        "idempotency_key", *keys, *[pick(c).alias(c) for c in PAYMENT_VALUE_COLUMNS], "ingested_at",
+        F.when(hit, now).otherwise(F.col("updated_at")).alias("updated_at"),
+        F.when(hit, "updated").otherwise("unchanged").alias("action"),
+    )
+    held = payments.select(*keys).join(batch.select(*keys), keys, "left_semi")
+    inserted = new.join(held, keys, "left_anti").select(
+        "new.idempotency_key", *keys, *[F.col(f"new.{c}").alias(c) for c in PAYMENT_VALUE_COLUMNS],
+        now.alias("ingested_at"), now.alias("updated_at"), F.lit("inserted").alias("action"),
     )
+    return merged_existing.unionByName(inserted)
 
 
 def upsert_counts(merged: DataFrame) -> DataFrame:

@@ -37,11 +37,13 @@ def max_seq(outbox: DataFrame) -> int:
 
 
 def with_increasing_seq(df: DataFrame, after: int, order: list[str]) -> DataFrame:
-    """Assign unique seq values above ``after`` that increase in ``order``.
-
-    A global sort range-partitions the rows; monotonically_increasing_id then numbers
-    them per partition (partition index in the high bits), so values increase with
-    the sort order without funnelling rows through one task. Values are unique but
-    not dense. A task retry reuses the stage's range bounds and reproduces its ids.
+    """Assign unique seq values above ``after`` (every stored seq), so appended rows sort after older ones.
+
+    monotonically_increasing_id puts the partition index in the high bits and the
+    row position in the low bits: values are unique across the cluster without a
+    global sort or a single-task numbering, but not dense. Rows are ordered by
+    ``order`` within each partition (no shuffle), so a partition numbers its rows
+    in landing order. A retried task rewrites its whole output file with ids of
+    its own partition, so ids stay unique.
     """
-    return df.orderBy(*order).withColumn("seq", F.lit(after + 1) + F.monotonically_increasing_id())
+    return df.sortWithinPartitions(*order).withColumn("seq", F.lit(after + 1) + F.monotonically_increasing_id())

@@ -134,11 +134,15 @@ def drain_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def outbox_next_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outbox after one drain pass: status, attempts and last error of every row."""
+    """The outbox after one drain pass: status, attempts and last error of every row.
+
+    Rows that were not pending are unchanged; the pending rows' new state is read
+    from the pass's state-change log. A union, so the outbox is not shuffled.
+    """
     store = run_drain_pass(spark, data_dir)
-    return current_outbox(tables(spark, data_dir)("outbox"), store.read("outbox_changes")).select(
-        "seq", "status", "attempts", "last_error"
-    )
+    cols = ["seq", "status", "attempts", "last_error"]
+    untouched = tables(spark, data_dir)("outbox").where(~F.col("status").eqNullSafe("pending")).select(*cols)
+    return untouched.unionByName(store.read("outbox_changes").select(*cols))
 
 
 def dlq_records(spark: SparkSession, data_dir: str) -> DataFrame:
