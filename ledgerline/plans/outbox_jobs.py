@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import drain, quality, revenue, upsert
 from ledgerline.operators.normalize import normalize_outbox, normalized_kind, payment_rows
-from ledgerline.operators.unified import current_outbox, merge_unified, state_changes
+from ledgerline.operators.unified import merge_unified, state_changes
 from ledgerline.plans.common import DEFAULT_AS_OF, run_store, tables
 from ledgerline.schemas import DLQ
 from ledgerline.store import TableStore

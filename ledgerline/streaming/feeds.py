@@ -6,12 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import sync
-from ledgerline.plans.common import max_seq, run_store, tables
+from ledgerline.plans.common import max_seq, run_store, tables, with_increasing_seq
 from ledgerline.plans.sync_jobs import OUTBOX_OUT
 from ledgerline.sources.tables import stream_table
 from ledgerline.store import TableStore
 from ledgerline.streaming.runner import batch_name, run_batches
-from ledgerline.plans.common import with_increasing_seq
 
 
 def stream_feed_sync(spark: SparkSession, data_dir: str, table: str, store: TableStore | None = None) -> TableStore:

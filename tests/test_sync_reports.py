@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 import json
 
-from pyspark.sql import functions as F
 
 from ledgerline.operators import reports, sync
 from ledgerline.operators.quality import redact_json_text, redact_payloads
