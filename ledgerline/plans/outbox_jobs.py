@@ -113,7 +113,7 @@ def run_drain_pass(spark: SparkSession, data_dir: str, store: TableStore | None
     processed = store.write(drain.with_outcome(normalize_outbox(pending, as_of)), "pass")
     now = F.current_timestamp()
 
-    batch = upsert.payment_batch(processed.where(F.col("outcome") == drain.CONSUMED))
+    batch = store.write(upsert.payment_batch(processed.where(F.col("outcome") == drain.CONSUMED)), "batch")
     store.write(upsert.merge_payments(t("payments"), batch, now), "payments")
     ok = processed.where(F.col("outcome") == drain.CONSUMED).withColumn("raw", F.col("raw_payload"))
     contacts = upsert.latest_by(ok.where(F.col("kind") == "contact"), ["source", "external_id"], "seq",
@@ -210,9 +210,10 @@ def _pending_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _merged(spark: SparkSession, data_dir: str, job: str, update_columns) -> DataFrame:
+    """Write the pending batch (one row per key), then the payments table merged with it."""
     store = run_store(spark, job)
-    merged = upsert.merge_payments(tables(spark, data_dir)("payments"), _pending_batch(spark, data_dir),
-                                   update_columns=update_columns)
+    batch = store.write(_pending_batch(spark, data_dir), "batch")
+    merged = upsert.merge_payments(tables(spark, data_dir)("payments"), batch, update_columns=update_columns)
     return store.write(merged, "payments")
 
 

@@ -67,6 +67,7 @@ def stream_upsert(spark: SparkSession, data_dir: str, store: TableStore | None =
         changes, ["source", "external_id"], "seq",
         ["seq", "idempotency_key", "amount_cents", "currency", "status", "raw_status", "raw", "occurred_at"],
     )
+    batch = store.write(batch, "batch")
     store.write(upsert.merge_payments(tables(spark, data_dir)("payments"), batch), "payments")
     return store
 
