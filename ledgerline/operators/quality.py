@@ -88,3 +88,19 @@ def redact_json(texts: pd.Series) -> pd.Series:
 def redact_payloads(outbox: DataFrame) -> DataFrame:
     """seq and the redacted raw payload of every outbox row (NULL for invalid JSON)."""
     return outbox.select("seq", redact_json(F.col("raw_payload")).alias("redacted"))
+
+
+def contacts_sharing_email(contacts: DataFrame) -> DataFrame:
+    """E-mail addresses (compared trimmed and lower-cased) held by more than one unified contact.
+
+    Contacts are never merged by e-mail; this report lists the candidates for a
+    human review: the normalised address, how many contacts hold it and the
+    smallest external id among them.
+    """
+    key = F.lower(F.trim(F.col("email")))
+    return (
+        contacts.where(F.col("email").isNotNull() & (F.trim(F.col("email")) != ""))
+        .groupBy(key.alias("email_key"))
+        .agg(F.count(F.lit(1)).alias("contacts"), F.min("external_id").alias("sample_external_id"))
+        .where(F.col("contacts") > 1)
+    )

@@ -101,3 +101,23 @@ def accept_within_ttl(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.D
         state.setTimeoutTimestamp(int((last + pd.Timedelta(TTL)).timestamp() * 1000))
     if out:
         yield pd.DataFrame(out, columns=["event_id", "received_at", "delivery_attempt", "type"])
+
+
+def redelivery_conflicts(deliveries: DataFrame) -> DataFrame:
+    """Event ids whose deliveries disagree on the event type or the delivered object's id.
+
+    A redelivery must repeat the same event; a key reused for another payload would
+    be silently collapsed by the id-based dedup, so such keys are listed for review.
+    """
+    d = deliveries.select("event_id", "type", F.col("data.object.id").alias("object_id"), "received_at").distinct()
+    return (
+        d.groupBy("event_id")
+        .agg(
+            F.count(F.lit(1)).alias("deliveries"),
+            F.count_distinct("type").alias("types"),
+            F.count_distinct("object_id").alias("object_ids"),
+            F.min("received_at").alias("first_received_at"),
+            F.max("received_at").alias("last_received_at"),
+        )
+        .where((F.col("types") > 1) | (F.col("object_ids") > 1))
+    )

@@ -279,6 +279,11 @@ def upsert_calendar_events(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def contacts_sharing_email(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review list: e-mail addresses held by several unified contacts (contacts are not merged by e-mail)."""
+    return quality.contacts_sharing_email(upsert_contacts(spark, data_dir))
+
+
 def revenue_weekly_after_drain(spark: SparkSession, data_dir: str) -> DataFrame:
     """End to end: merge pending outbox payments into payments, then weekly collected revenue, drift-checked."""
     merged = _merged(spark, data_dir, "weekly_after_drain", upsert.PAYMENT_VALUE_COLUMNS)
@@ -511,6 +516,12 @@ UPSERT_CALENDAR_EVENTS_SQL = _latest_accepted_sql(
     "first_seq",
 )
 
+CONTACTS_SHARING_EMAIL_SQL = f"""
+SELECT lower(trim(email)) AS email_key, COUNT(*) AS contacts, MIN(external_id) AS sample_external_id
+FROM ({UPSERT_CONTACTS_SQL}) WHERE email IS NOT NULL AND trim(email) <> ''
+GROUP BY 1 HAVING COUNT(*) > 1
+"""
+
 FAILED_OUTBOX_BY_ERROR_SQL = """
 SELECT source, entity,
   CASE WHEN last_error IS NULL THEN 'unknown'

@@ -73,6 +73,8 @@ CASES = [
     (S.outbox_enqueue_dedup, S.OUTBOX_ENQUEUE_DEDUP_SQL, ()),
     (S.sync_all_feeds, S.SYNC_ALL_FEEDS_SQL, ()),
     (W.route_webhook_events, W.ROUTE_WEBHOOK_EVENTS_SQL, ()),
+    (W.webhook_redelivery_conflicts, W.WEBHOOK_REDELIVERY_CONFLICTS_SQL, ()),
+    (O.contacts_sharing_email, O.CONTACTS_SHARING_EMAIL_SQL, ()),
 ]
 
 SYNC_CASES = [
