@@ -69,36 +69,50 @@ def outbox_rows(routed: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------- 24-hour dedup
 
 TTL_OUTPUT = "event_id string, received_at timestamp, delivery_attempt int, type string"
-TTL_STATE = "last_accepted timestamp"
+# State of one bucket of event ids: the ids seen in the last 24 hours and their last accepted instant.
+TTL_STATE = "event_ids array<string>, last_accepted array<timestamp>"
+TTL_MS = int(TTL.total_seconds() * 1000)
 
 
-def accept_within_ttl(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Stateful per-event_id dedup: accept a delivery unless it is within 24 h of the last accepted one.
+def _utc(t) -> pd.Timestamp:
+    t = pd.Timestamp(t)
+    return t.tz_localize("UTC") if t.tzinfo is None else t.tz_convert("UTC")
+
 
-    Deliveries of the key are judged in received_at order (equal received_at counts
-    once). The state holds the last accepted instant and is forgotten 24 hours after
-    it, through an event-time timeout.
+def accept_within_ttl(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Stateful 24-hour dedup for one bucket of event ids.
+
+    Event ids are hashed into buckets and each bucket keeps a small map
+    event_id -> last accepted instant, so Python is entered once per bucket and
+    micro-batch instead of once per event id. Deliveries of an id are judged in
+    received_at order (equal received_at counts once): accepted unless less than
+    24 hours after the id's last accepted delivery. Entries whose 24 hours ended
+    before the watermark are forgotten: any delivery still to come is later than
+    the watermark and would be accepted anyway.
     """
-    if state.hasTimedOut:
-        state.remove()
-        return
+    last = {}
+    if state.exists:
+        ids, times = state.get
+        last = {i: _utc(t) for i, t in zip(ids, times)}
     frames = [p for p in pdfs if len(p)]
-    last = pd.Timestamp(state.get[0]) if state.exists else None
-    if last is not None and last.tzinfo is None:
-        last = last.tz_localize("UTC")
     out = []
     if frames:
-        rows = pd.concat(frames).sort_values(["received_at", "delivery_attempt", "type"], kind="mergesort")
-        rows = rows.drop_duplicates("received_at", keep="first")
+        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
+        rows = rows.sort_values(["event_id", "received_at", "delivery_attempt", "type"], kind="mergesort")
+        rows = rows.drop_duplicates(["event_id", "received_at"], keep="first")
+        ttl = pd.Timedelta(TTL)
         for r in rows.itertuples(index=False):
-            t = pd.Timestamp(r.received_at)
-            t = t.tz_localize("UTC") if t.tzinfo is None else t
-            if last is None or t - last >= pd.Timedelta(TTL):
+            t = _utc(r.received_at)
+            prev = last.get(r.event_id)
+            if prev is None or t - prev >= ttl:
                 out.append((r.event_id, r.received_at, r.delivery_attempt, r.type))
-                last = t
-    if last is not None:
-        state.update((last.to_pydatetime(),))
-        state.setTimeoutTimestamp(int((last + pd.Timedelta(TTL)).timestamp() * 1000))
+                last[r.event_id] = t
+    watermark_ms = state.getCurrentWatermarkMs()
+    keep = {i: t for i, t in last.items() if t.value // 1_000_000 + TTL_MS > watermark_ms}
+    if keep:
+        state.update((list(keep), [t.to_pydatetime() for t in keep.values()]))
+    elif state.exists:
+        state.remove()
     if out:
         yield pd.DataFrame(out, columns=["event_id", "received_at", "delivery_attempt", "type"])
 

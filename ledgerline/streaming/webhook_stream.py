@@ -14,6 +14,8 @@ from ledgerline.streaming.runner import batch_name, run_batches
 
 # How late (in received_at) a delivery may arrive and still be judged by the 24-hour dedup.
 DEDUP_LATENESS = "3 days"
+# Buckets of event ids that share one state entry (and one Python call per micro-batch).
+DEDUP_BUCKETS = 64
 
 
 def stream_webhook_ingest(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> TableStore:
@@ -47,7 +49,8 @@ def webhook_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_ttl_dedup(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> TableStore:
+def stream_ttl_dedup(spark: SparkSession, data_dir: str, store: TableStore | None = None,
+                     buckets: int = DEDUP_BUCKETS) -> TableStore:
     """Accepted webhook deliveries under 24-hour event-id dedup (stateful, keys forgotten after 24 h)."""
     tables(spark, data_dir)
     store = store or run_store(spark, "webhook_ttl_dedup")
@@ -55,10 +58,11 @@ def stream_ttl_dedup(spark: SparkSession, data_dir: str, store: TableStore | Non
         stream_table(spark, data_dir, "webhook_feed", max_files_per_trigger=1)
         .select(*webhooks.DELIVERY_KEY, "type")
         .withWatermark("received_at", DEDUP_LATENESS)
+        .withColumn("bucket", F.pmod(F.xxhash64("event_id"), F.lit(buckets)))
     )
-    accepted = deliveries.groupBy("event_id").applyInPandasWithState(
+    accepted = deliveries.groupBy("bucket").applyInPandasWithState(
         webhooks.accept_within_ttl, webhooks.TTL_OUTPUT, webhooks.TTL_STATE, "append",
-        GroupStateTimeout.EventTimeTimeout,
+        GroupStateTimeout.NoTimeout,
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
