@@ -292,7 +292,7 @@ def revenue_weekly_after_drain(spark: SparkSession, data_dir: str) -> DataFrame:
     return weekly
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, UTC session)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB, UTC session)
 # NORMALIZED_OUTBOX_SQL restates the normalisation of every outbox row (kind, error,
 # unified values) in plain SQL; the statements after it build on it.
 

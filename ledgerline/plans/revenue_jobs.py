@@ -134,7 +134,7 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, UTC session)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB, UTC session)
 # Each statement restates what one job returns, over views named after the stored
 # tables; the tests compare the jobs with them.
 

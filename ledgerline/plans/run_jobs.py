@@ -61,7 +61,7 @@ def run_failed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.run_failed_records(tables(spark, data_dir)("run_reports"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, UTC session)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB, UTC session)
 
 LIST_RUNS_SQL = """
 SELECT run_id, entity, mode, status, started_at, finished_at,

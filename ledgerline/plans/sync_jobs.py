@@ -153,7 +153,7 @@ def decide_sync_mode(spark: SparkSession, data_dir: str, as_of: dt.datetime = DE
     return decided.select("source", "entity", "stale", "mode", "reason")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, UTC session)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB, UTC session)
 
 _CREATED_T = "regexp_replace(created, '^\\s+|\\s+$', '', 'g')"
 _CREATED_S = f"CASE WHEN regexp_full_match({_CREATED_T}, '-?[0-9]+') THEN TRY_CAST({_CREATED_T} AS BIGINT) END"

@@ -18,7 +18,7 @@ def webhook_redelivery_conflicts(spark: SparkSession, data_dir: str) -> DataFram
     return webhooks.redelivery_conflicts(tables(spark, data_dir)("webhook_feed"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB, UTC session)
+# ---------------------------------------------------------------- expected results as SQL (DuckDB, UTC session)
 
 ROUTE_WEBHOOK_EVENTS_SQL = """
 SELECT DISTINCT event_id, received_at, delivery_attempt, type,

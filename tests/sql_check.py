@@ -1,4 +1,4 @@
-"""Comparing a job's result with reference SQL run by DuckDB over the same Parquet tables."""
+"""Comparing a job's result with expected-result SQL run by DuckDB over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -45,7 +45,7 @@ def _key(t):
 
 
 def compare(df: DataFrame, sql: str, data_dir: str, ignore: tuple[str, ...] = (), ordered: bool = False) -> None:
-    """Assert that a job's rows equal the reference SQL's rows (as multisets unless ``ordered``)."""
+    """Assert that a job's rows equal the expected SQL rows (as multisets unless ``ordered``)."""
     names, expected = duckdb_rows(sql, data_dir)
     assert df.columns == names, f"columns differ: {df.columns} vs {names}"
     keep = [i for i, n in enumerate(names) if n not in ignore]

@@ -1,4 +1,4 @@
-"""Every job that SQL can state is compared with its reference SQL on the sf0.01 tables."""
+"""Every job that SQL can state is compared with the SQL of its expected result on the sf0.01 and odd tables."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from ledgerline.plans import run_jobs as J
 from ledgerline.plans import sync_jobs as S
 from ledgerline.plans import webhook_jobs as W
 from ledgerline.streaming import feeds, outbox_stream, revenue_stream, webhook_stream
-from tests.oracle import compare
+from tests.sql_check import compare
 
 OPEN_INGESTED = ("ingested_at",)
 
@@ -95,17 +95,17 @@ def data_dir(request):
 
 
 @pytest.mark.parametrize("job,sql,ignore", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, data_dir, job, sql, ignore):
+def test_job_matches_expected_sql(spark, data_dir, job, sql, ignore):
     compare(job(spark, data_dir), sql, data_dir, ignore)
 
 
 @pytest.mark.parametrize("job,sql", SYNC_CASES, ids=[c[0].__name__ for c in SYNC_CASES])
-def test_sync_appends_match_reference_sql(spark, sf_dir, job, sql):
+def test_sync_appends_match_expected_sql(spark, sf_dir, job, sql):
     """The appended outbox keys match; the payload copy kept among differing repeats is free."""
     df = job(spark, sf_dir).select("source", "entity", "external_id", "run_id", "status", "attempts")
     compare(df, sql, sf_dir)
 
 
-def test_webhook_ingest_matches_reference_sql(spark, sf_dir):
+def test_webhook_ingest_matches_expected_sql(spark, sf_dir):
     df = webhook_stream.webhook_ingest_stream(spark, sf_dir).drop("run_id")
     compare(df, W.WEBHOOK_INGEST_STREAM_SQL, sf_dir)

@@ -12,7 +12,7 @@ from ledgerline.operators import revenue
 from ledgerline.plans.common import run_store
 from ledgerline.sources.tables import read_table
 from ledgerline.streaming import feeds, outbox_stream, revenue_stream, webhook_stream
-from tests.oracle import compare
+from tests.sql_check import compare
 
 
 def split_table(src_dir: str, name: str, parts: int, dst: str):
