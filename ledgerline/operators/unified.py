@@ -35,23 +35,30 @@ def merge_unified(current: DataFrame | None, batch: DataFrame, value_columns: li
     """Merge a batch (one row per (source, external_id)) into a unified table; last processed wins.
 
     Existing keys keep idempotency_key and ingested_at and take the batch values;
-    new keys are inserted with ingested_at = ``now``.
+    new keys are inserted with ingested_at = ``now``. As for payments, the current
+    table is joined LEFT to the batch and new keys are found with a semi-join whose
+    build side is the batch, so a small batch never shuffles the table.
     """
     now = now if now is not None else F.current_timestamp()
-    new = batch.select("source", "external_id", F.struct("idempotency_key", *value_columns).alias("new"))
-    if current is None:
-        return new.select(
-            "new.idempotency_key", "source", "external_id", *[F.col(f"new.{c}").alias(c) for c in value_columns],
-            now.alias("ingested_at"), now.alias("updated_at"),
+    keys = ["source", "external_id"]
+    new = batch.select(*keys, F.struct("idempotency_key", *value_columns).alias("new"))
+    fresh = new
+    parts = []
+    if current is not None:
+        hit = F.col("new").isNotNull()
+        existing = current.join(new, keys, "left").select(
+            "idempotency_key", *keys,
+            *[F.when(hit, F.col(f"new.{c}")).otherwise(F.col(c)).alias(c) for c in value_columns],
+            "ingested_at", F.when(hit, now).otherwise(F.col("updated_at")).alias("updated_at"),
         )
-    cur = current.select("source", "external_id",
-                         F.struct("idempotency_key", *value_columns, "ingested_at", "updated_at").alias("cur"))
-    j = cur.join(new, ["source", "external_id"], "full_outer")
-    in_cur, in_new = F.col("cur").isNotNull(), F.col("new").isNotNull()
-    return j.select(
-        F.when(in_cur, F.col("cur.idempotency_key")).otherwise(F.col("new.idempotency_key")).alias("idempotency_key"),
-        "source", "external_id",
-        *[F.when(in_new, F.col(f"new.{c}")).otherwise(F.col(f"cur.{c}")).alias(c) for c in value_columns],
-        F.when(in_cur, F.col("cur.ingested_at")).otherwise(now).alias("ingested_at"),
-        F.when(in_new, now).otherwise(F.col("cur.updated_at")).alias("updated_at"),
-    )
+        parts.append(existing)
+        held = current.select(*keys).join(batch.select(*keys), keys, "left_semi")
+        fresh = new.join(held, keys, "left_anti")
+    parts.append(fresh.select(
+        "new.idempotency_key", *keys, *[F.col(f"new.{c}").alias(c) for c in value_columns],
+        now.alias("ingested_at"), now.alias("updated_at"),
+    ))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

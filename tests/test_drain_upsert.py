@@ -100,3 +100,28 @@ def test_latest_accepted_skips_rejected_versions(spark):
     assert (r["amount_cents"], r["first_seq"], r["versions"]) == (2, 1, 2)
     lat = upsert.latest_outbox_per_key(ob.withColumn("external_id", F.lit("ch_1"))).first()
     assert (lat["seq"], lat["versions"]) == (3, 3)
+
+
+def test_current_outbox_keeps_rows_appended_during_a_drain(spark):
+    from ledgerline.operators.unified import current_outbox, state_changes
+
+    ob = outbox_df(spark, [{"seq": 1, "payload": charge(1)}, {"seq": 2, "payload": charge(2, currency="eur")}])
+    processed = drain.with_outcome(normalize_outbox(ob, T0))
+    changes = state_changes(drain.next_outbox_state(processed), 1).where("seq IN (1, 2)")
+    later = outbox_df(spark, [{"seq": 3, "payload": charge(3)}])
+    now = {r["seq"]: (r["status"], r["attempts"]) for r in current_outbox(ob.unionByName(later), changes).collect()}
+    assert now == {1: ("consumed", 0), 2: ("pending", 1), 3: ("pending", 0)}
+
+
+def test_merge_unified_keeps_ingested_at(spark):
+    from ledgerline.operators.unified import merge_unified
+
+    cols = ["title"]
+    cur = spark.createDataFrame([("k1", "gcal", "e1", "old", T0, T0)],
+                                "idempotency_key string, source string, external_id string, title string, "
+                                "ingested_at timestamp, updated_at timestamp")
+    batch = spark.createDataFrame([("gcal", "e1", "k1", "new"), ("gcal", "e2", "k2", "other")],
+                                  "source string, external_id string, idempotency_key string, title string")
+    got = {r["external_id"]: r for r in merge_unified(cur, batch, cols).collect()}
+    assert got["e1"]["title"] == "new" and got["e1"]["ingested_at"] == T0.replace(tzinfo=None)
+    assert got["e2"]["title"] == "other" and got["e2"]["ingested_at"] != T0.replace(tzinfo=None)
