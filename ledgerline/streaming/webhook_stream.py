@@ -29,7 +29,7 @@ def stream_webhook_ingest(spark: SparkSession, data_dir: str, store: TableStore
     store = store or run_store(spark, "webhook_ingest")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = webhooks.outbox_rows(webhooks.route(batch.dropDuplicates()))
+        rows = webhooks.outbox_rows(webhooks.route(batch).dropDuplicates(list(webhooks.DELIVERY_KEY)))
         if store.exists("outbox"):
             earlier = store.read("outbox").where(F.col("batch_id") != batch_id).select(*webhooks.DELIVERY_KEY)
             rows = rows.join(earlier, list(webhooks.DELIVERY_KEY), "left_anti")
