@@ -10,3 +10,10 @@ reports, and answers revenue questions whose totals are cross-checked.
 
 __all__ = ["__version__"]
 __version__ = "0.1.0"
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions of this package travel to the executors whole, so only the driver needs it installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
