@@ -49,11 +49,13 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_i
     ids_crc32 and doc_tokens. Only the span and checksum of a piece are kept, not its ids.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
-        shared = docs.sparkSession.sparkContext.broadcast(f.read())
+        shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": f.read()})
     step, end = 4 * length, array("I", [end_id]).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(shared.value)
+        # A worker process keeps its copy of the broadcast, and with it the words that earlier tasks have met.
+        held = shared.value
+        words = held.get("words") or held.setdefault("words", WordIds(held["tokenizer"]))
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
