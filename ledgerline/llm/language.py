@@ -140,7 +140,7 @@ def learn_languages(docs: DataFrame, chars: int = TRAINING_CHARS) -> ContextTree
 
     The sample is drawn by id, so it is the same in every run. None if no text has a label.
     """
-    labelled = docs.where("lang IS NOT NULL AND text IS NOT NULL")
+    labelled = docs.select("id", "text", "lang").where("lang IS NOT NULL AND text IS NOT NULL")
     sizes = labelled.groupBy("lang").agg(F.sum(F.length("text")).alias("size"))
     # One row per language.
     share = F.least(F.lit(1.0), chars / F.greatest(F.col("size"), F.lit(1)))

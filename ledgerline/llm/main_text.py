@@ -140,6 +140,7 @@ class MainTextModel:
         (stay_out, enter), (leave, stay_in) = self.step
         parents = page.parents
         belief = [self.odds(k) for k in page.kinds]
+        belief[0] = 1e-6  # the page as a whole is never main text
         message = [1.0] * len(belief)
         for i in range(len(belief) - 1, 0, -1):
             b = belief[i]
@@ -167,7 +168,7 @@ def train_main_text(pages: Iterable[str]) -> MainTextModel:
             totals[labels[i]] += 1
             kind = page.kinds[i]
             kinds[labels[i]].update([kind] if kind[0] == "text" else [("tag", kind[0]), *kind[1:]])
-    smooth = sum(totals) / 2000
+    smooth = 0.5
     evidence = {
         k: (kinds[1][k] + smooth) / (totals[1] + smooth) * (totals[0] + smooth) / (kinds[0][k] + smooth)
         for k in kinds[0].keys() | kinds[1].keys()

@@ -223,13 +223,15 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """The documents without near-duplicates: of each group the one with the smallest doc_id stays, with all its columns.
 
-    Rows that repeat a doc_id are one document. Rows without a doc_id stay unless their group has a document with one.
+    Rows that repeat a doc_id are one document. Rows without a doc_id are told apart by
+    their text, and stay only if their group has no document with one.
     """
-    keyed = docs.select(F.struct("*").alias("_row"), F.col("doc_id").alias("id"), "text")
+    unnamed = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    keyed = docs.select(F.struct("*").alias("_row"), F.coalesce("doc_id", unnamed).alias("id"), "text")
     judged = stored(near_duplicate_groups(keyed.select("id", "text"), name="distinct_documents"), "distinct_documents")
-    # Only what goes is joined with the texts: few rows, which the planner can send to them.
-    gone = judged.where("NOT kept").select("id").distinct()
-    repeated = judged.where("id IS NOT NULL").groupBy("id").count().where("count > 1").select("id")
+    # What goes is a share of all documents, too many to send to every task: the texts are dealt by id at any size.
+    gone = judged.where("NOT kept").select("id").distinct().hint("merge")
+    repeated = judged.groupBy("id").count().where("count > 1").select("id")
     left = keyed.join(gone, "id", "left_anti")
     if repeated.isEmpty():
         return left.select("_row.*")

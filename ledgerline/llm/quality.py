@@ -14,7 +14,7 @@ from ledgerline.llm.shingles import BASE, BLANK, Powers, mixed, word_hashes
 
 BUCKETS = 1 << 17
 LABELLED_ROWS = 20_000
-PRIOR_GRAMS = 100_000.0
+PRIOR_SHARE = 0.05
 LEAST, MOST = -2.0, 1.0  # what one n-gram can add to a document's log weight
 WORDLESS = -1000.0
 
@@ -67,8 +67,8 @@ def importance_model(docs: DataFrame, target_ids: DataFrame) -> np.ndarray:
 
     ``docs`` (id, text) is counted whole. The target's documents are those named in
     ``target_ids`` (id), of which at most about ``LABELLED_ROWS`` are used. Target
-    probabilities are smoothed towards those of all text with the weight of
-    ``PRIOR_GRAMS`` n-grams, so rare ones stay neutral.
+    probabilities are smoothed towards those of all text with a weight of
+    ``PRIOR_SHARE``, so rare ones stay neutral.
     """
     target = target_ids.where("id IS NOT NULL").distinct()
     share = LABELLED_ROWS / max(1, target.count())
@@ -93,7 +93,8 @@ def importance_model(docs: DataFrame, target_ids: DataFrame) -> np.ndarray:
     everywhere[rows[:, 0]] += rows[:, 1]
     wanted[rows[:, 0]] = rows[:, 2]
     share_all = everywhere / everywhere.sum()
-    smoothed = (wanted + PRIOR_GRAMS * share_all) / (wanted.sum() + PRIOR_GRAMS)
+    prior = 1 + PRIOR_SHARE * wanted.sum()
+    smoothed = (wanted + prior * share_all) / (wanted.sum() + prior)
     return np.clip(np.log(smoothed / share_all), LEAST, MOST)
 
 
