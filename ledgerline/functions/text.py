@@ -31,6 +31,9 @@ DECIMAL_PREFIX = r"^([+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?)"
 MIN_EPOCH_SECONDS = -62135596800
 MAX_EPOCH_SECONDS = 253402300799
 
+# A date, or a date and a time with an optional offset.
+ISO_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ][0-9]{2}:[0-9]{2}(:[0-9]{2}([.][0-9]+)?)?(Z|[+-][0-9]{2}:?[0-9]{2})?)?$"
+
 # Text pattern of an instant with milliseconds and a 'Z' suffix.
 ISO_MILLIS = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 
@@ -61,13 +64,14 @@ def epoch_seconds_to_ts(seconds: Column) -> Column:
 def iso_instant(c: Column) -> Column:
     """TIMESTAMP of ISO-8601 text (offsets converted to UTC, bare dates at UTC midnight); NULL when unparsable.
 
-    Spark's cast covers the common forms; a second pattern accepts instants written
+    Only full dates, with or without a time, are read: Spark's cast alone would take
+    '12:30' for today and '123456' for a year. A second pattern accepts instants written
     without seconds ('2026-06-17T09:00Z'), which date parsers of the feeds accept too.
     """
-    return F.coalesce(
+    return F.when(c.rlike(ISO_TEXT), F.coalesce(
         c.try_cast("timestamp"),
         F.try_to_timestamp(c, F.lit("yyyy-MM-dd'T'HH:mmXXX")),
-    )
+    ))
 
 
 def decimal_text_to_cents(c: Column) -> Column:

@@ -18,6 +18,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.functions.status import map_status
 from ledgerline.functions.text import (
@@ -29,7 +30,11 @@ from ledgerline.functions.text import (
 )
 from ledgerline.schemas import CALENDAR_PAYLOAD, CORRUPT, CRM_PAYLOAD, STRIPE_PAYLOAD
 
-JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT}
+JSON_OPTIONS = {
+    "mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+}
+REFUND_TAG = r'"__object"\s*:\s*"refund"'
 
 PAYMENT_KINDS = ("charge", "refund", "deal")
 
@@ -58,6 +63,15 @@ def _unsupported_error(entity: Column, source: Column) -> Column:
     return F.concat(F.lit("unsupported_source_for_"), noun, F.lit("_normalization: "), source)
 
 
+def _parse(raw: Column, schema: T.StructType) -> Column:
+    """The payload as a struct; NULL or flagged as corrupt unless it is exactly one JSON object.
+
+    Read as the only element of an array, text before or after the object is an error too.
+    """
+    one = F.from_json(F.concat(F.lit("["), raw, F.lit("]")), T.ArrayType(schema), JSON_OPTIONS)
+    return F.when(F.size(one) == 1, one[0])
+
+
 def _is_bad(parsed: Column) -> Column:
     return parsed.isNull() | parsed[CORRUPT].isNotNull()
 
@@ -81,15 +95,15 @@ def normalize_outbox(outbox: DataFrame, as_of: dt.datetime) -> DataFrame:
     sk = F.col("source_kind")
     parsed = base.withColumns(
         {
-            "js": F.when(sk == "stripe", F.from_json(raw, STRIPE_PAYLOAD, JSON_OPTIONS)),
-            "jc": F.when(sk.isin("deal", "contact"), F.from_json(raw, CRM_PAYLOAD, JSON_OPTIONS)),
-            "je": F.when(sk == "event", F.from_json(raw, CALENDAR_PAYLOAD, JSON_OPTIONS)),
+            "js": F.when(sk == "stripe", _parse(raw, STRIPE_PAYLOAD)),
+            "jc": F.when(sk.isin("deal", "contact"), _parse(raw, CRM_PAYLOAD)),
+            "je": F.when(sk == "event", _parse(raw, CALENDAR_PAYLOAD)),
         }
     )
     js, jc, je = F.col("js"), F.col("jc"), F.col("je")
-    kind = F.when(sk != "stripe", sk).when(F.coalesce(js["__object"] == "refund", F.lit(False)), "refund").otherwise(
-        "charge"
-    )
+    # A payload that cannot be read is told by its text.
+    tagged = F.when(_is_bad(js), raw.rlike(REFUND_TAG)).otherwise(F.coalesce(js["__object"] == "refund", F.lit(False)))
+    kind = F.when(sk != "stripe", sk).when(tagged, "refund").otherwise("charge")
     parsed = parsed.withColumn("kind", kind)
     k = F.col("kind")
 
@@ -167,8 +181,9 @@ def normalize_outbox(outbox: DataFrame, as_of: dt.datetime) -> DataFrame:
     def accepted(c: Column) -> Column:
         return F.when(ok, c)
 
-    # Stage 3: the unified columns of accepted rows.
-    return out.select(
+    # Stage 3: the unified columns of accepted rows. They leave through a generator, which
+    # filters do not pass: a filter on them would otherwise repeat the whole parse.
+    return out.select(F.inline(F.array(F.struct(
         "seq", "source", "entity", "outbox_external_id", "raw_payload", "outbox_status", "attempts",
         "last_error", "run_id", "created_at", "consumed_at", "kind", "error",
         accepted(payload_id).alias("external_id"),
@@ -194,7 +209,7 @@ def normalize_outbox(outbox: DataFrame, as_of: dt.datetime) -> DataFrame:
         accepted(F.when(k == "event", e_start)).alias("start_at"),
         accepted(F.when(k == "event", e_end)).alias("end_at"),
         accepted(F.when(k == "event", F.coalesce(je["status"], F.lit("confirmed")))).alias("event_status"),
-    )
+    ))))
 
 
 def payment_rows(normalized: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -54,29 +55,56 @@ REDACTED = "[REDACTED]"
 MAX_REDACT_DEPTH = 6
 
 
-def _reject_constant(name: str):
-    raise ValueError(f"not JSON: {name}")
+JSON_TOKEN = re.compile(
+    r'[ \t\n\r]*(?:("(?:[^"\\\x00-\x1f]|\\(?:["\\/bfnrt]|u[0-9a-fA-F]{4}))*+")'
+    r"|(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?|true|false|null)|([\[\]{},:]))"
+)
 
 
 def redact_json_text(text: str | None) -> str | None:
-    """Redact one JSON document by member name; None when the text is not valid JSON."""
+    """Redact one JSON document by member name; None when the text is not valid JSON.
+
+    Reads the text token by token and replaces only the redacted values; all else stays
+    as written, whatever its depth, number format or escapes.
+    """
     if text is None:
         return None
-    try:
-        doc = json.loads(text, parse_constant=_reject_constant)
-    except ValueError:
-        return None
-
-    def walk(node, level):
-        if level > MAX_REDACT_DEPTH:
-            return node
-        if isinstance(node, dict):
-            return {k: REDACTED if k in PII_KEYS else walk(v, level + 1) for k, v in node.items()}
-        if isinstance(node, list):
-            return [walk(v, level + 1) for v in node]
-        return node
-
-    return json.dumps(walk(doc, 0), ensure_ascii=False, separators=(",", ":"))
+    out, copied, at, end = [], 0, 0, len(text.rstrip(" \t\n\r"))
+    open_: list[str] = []
+    expect, hide = "value", None  # hide: (depth, start) of the value being replaced
+    while at < end:
+        token = JSON_TOKEN.match(text, at)
+        if not token or expect == "nothing":
+            return None
+        string, scalar, sign = token.groups()
+        at, start = token.end(), token.start(token.lastindex)
+        done = False
+        if expect in ("key", "key or end") and string:
+            named = json.loads(string) in PII_KEYS and len(open_) <= MAX_REDACT_DEPTH + 1 and hide is None
+            expect = "private colon" if named else "colon"
+        elif expect in ("colon", "private colon") and sign == ":":
+            expect = "private value" if expect == "private colon" else "value"
+        elif expect in ("value", "private value", "value or end") and (string or scalar or sign in ("{", "[")):
+            if expect == "private value":
+                hide = (len(open_), start)
+            if sign:
+                open_.append(sign)
+                expect = "key or end" if sign == "{" else "value or end"
+            else:
+                done = True
+        elif sign == "," and expect == "next":
+            expect = "key" if open_[-1] == "{" else "value"
+        elif open_ and sign == {"{": "}", "[": "]"}[open_[-1]] and expect in ("next", "key or end", "value or end"):
+            open_.pop()
+            done = True
+        else:
+            return None
+        if done:
+            expect = "next" if open_ else "nothing"
+            if hide and hide[0] == len(open_):
+                out += [text[copied: hide[1]], f'"{REDACTED}"']
+                copied, hide = at, None
+    return "".join([*out, text[copied:]]) if expect == "nothing" else None
 
 
 @F.pandas_udf(T.StringType())

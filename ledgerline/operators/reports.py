@@ -40,9 +40,23 @@ def list_runs(reports: DataFrame, source: str | None = None, limit: int = 20) ->
     )
 
 
+def run_by_id(reports: DataFrame, run_id: str | None = None) -> DataFrame:
+    """One run with its nested lists as stored and its counters in ``counts``; the newest run when no id is given."""
+    if run_id is None:
+        found = reports.orderBy(F.col("started_at").desc(), F.col("run_id").desc()).limit(1)
+    else:
+        found = reports.where(F.col("run_id") == run_id)
+    counts = F.struct("pages_fetched", "records_fetched", "records_upserted", "records_deduped", "records_failed")
+    return found.select(
+        "run_id", "source", "entity", "mode", "started_at", "finished_at", "cursor_before", "cursor_after",
+        "stale_cursor_detected", "full_backfill_triggered", counts.alias("counts"), "failed_records", "batches",
+        "unmapped_statuses_seen", "status",
+    )
+
+
 def sync_health(spark: SparkSession, reports: DataFrame, sources: tuple[str, ...] = ENABLED_SOURCES) -> DataFrame:
     """Per enabled source: the latest run's id and status, ok (not failed), and all_ok over sources."""
-    latest = reports.groupBy("source").agg(
+    latest = reports.where(F.col("source").isin(*sources)).groupBy("source").agg(
         F.max_by(F.struct("run_id", "status"), F.struct("started_at", "run_id")).alias("l")
     )
     enabled = spark.createDataFrame([(s,) for s in sources], "source string")

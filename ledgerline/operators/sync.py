@@ -11,13 +11,14 @@ Id-less records are rejected row by row while the rest of their page continues.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 from typing import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.text import integer_text, iso_instant, iso_millis, truncate
+from ledgerline.functions.text import MAX_EPOCH_SECONDS, integer_text, iso_instant, iso_millis, truncate
 from ledgerline.operators.reports import FAILED_RECORDS_KEPT, derived_run_status
 
 JSON_KEEP_NULLS = {"ignoreNullFields": "false"}
@@ -157,6 +158,17 @@ def run_report_rows(feed: Feed, landed: DataFrame, new_records: DataFrame, mode:
     )
 
 
+def failed_run_report(spark: SparkSession, feed: Feed, error: str) -> DataFrame:
+    """The run-report row of a feed whose sync broke off: nothing enqueued, one failure with its reason."""
+    failed = [(None, "sync", error[:PREVIEW_CHARS], None)]
+    return spark.createDataFrame(
+        [(feed.source, feed.entity, str(uuid.uuid4()), 0, 0, 0, 0, 1, "failed", failed)],
+        "source string, entity string, run_id string, pages_fetched int, records_fetched int, records_upserted int, "
+        "records_deduped int, records_failed int, status string, "
+        "failed_records array<struct<external_id:string,stage:string,error:string,raw_preview:string>>",
+    )
+
+
 def missing_id_pages(feed: Feed, landed: DataFrame) -> DataFrame:
     """Pages holding records without an id: missing count and all records on the page."""
     return (
@@ -207,7 +219,9 @@ def charges_since(charges: DataFrame, cursor: str | None) -> DataFrame:
 
 def next_cursor(seen: DataFrame, cursor: str | None) -> DataFrame:
     """max_created of the seen rows and the next cursor: max_created + 1 s as ISO text, else unchanged."""
-    return seen.agg(F.max("created_s").alias("max_created")).select(
+    # Seconds beyond what a timestamp can hold are a broken record, not a cursor.
+    held = F.when(F.col("created_s") < MAX_EPOCH_SECONDS, F.col("created_s"))
+    return seen.agg(F.max(held).alias("max_created")).select(
         "max_created",
         F.when(F.col("max_created").isNull(), F.lit(cursor))
         .otherwise(iso_millis(F.timestamp_seconds(F.col("max_created") + 1))).alias("next_cursor"),

@@ -19,14 +19,21 @@ def state_changes(next_rows: DataFrame, version: int) -> DataFrame:
     return next_rows.select("seq", F.lit(version).alias("version"), *STATE_COLUMNS)
 
 
-def current_outbox(outbox: DataFrame, changes: DataFrame) -> DataFrame:
-    """The outbox with each row's latest state change applied (rows without a change unchanged)."""
-    latest = changes.groupBy("seq").agg(F.max_by(F.struct(*STATE_COLUMNS), "version").alias("chg"))
+def current_outbox(outbox: DataFrame, changes: DataFrame, order: str = "version") -> DataFrame:
+    """The outbox with each row's latest state change applied, and ``changes``, how many it had.
+
+    The change with the largest ``order`` value sets all state columns, nulls included.
+    Rows without a change stay as stored; changes of unknown rows are ignored.
+    """
+    latest = changes.groupBy("seq").agg(
+        F.max_by(F.struct(*STATE_COLUMNS), order).alias("chg"), F.count(F.lit(1)).alias("changes")
+    )
     j = outbox.join(latest, "seq", "left")
-    has = F.col("chg").isNotNull()
+    has = F.col("changes").isNotNull()
     return j.select(
         *[F.when(has, F.col(f"chg.{c}")).otherwise(F.col(c)).alias(c) if c in STATE_COLUMNS else F.col(c)
-          for c in outbox.columns]
+          for c in outbox.columns],
+        F.coalesce("changes", F.lit(0).cast("long")).alias("changes"),
     )
 
 

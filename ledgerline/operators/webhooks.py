@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from typing import Iterator
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -68,53 +66,22 @@ def outbox_rows(routed: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- 24-hour dedup
 
-TTL_OUTPUT = "event_id string, received_at timestamp, delivery_attempt int, type string"
-# State of one bucket of event ids: the ids seen in the last 24 hours and their last accepted instant.
-TTL_STATE = "event_ids array<string>, last_accepted array<timestamp>"
-TTL_MS = int(TTL.total_seconds() * 1000)
-
-
-def _utc(t) -> pd.Timestamp:
-    t = pd.Timestamp(t)
-    return t.tz_localize("UTC") if t.tzinfo is None else t.tz_convert("UTC")
-
+def accepted_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Deliveries that pass the 24-hour rule: the first of an event id, and each that comes
+    24 hours or more after the last accepted one. Equal received_at counts once.
+    """
+    once = deliveries.groupBy("event_id", "received_at").agg(F.min(F.struct("delivery_attempt", "type")).alias("d"))
+    in_order = once.groupBy("event_id").agg(
+        F.array_sort(F.collect_list(F.struct("received_at", "d.delivery_attempt", "d.type"))).alias("all")
+    )
+    ttl = int(TTL.total_seconds() * 1_000_000)
 
-def accept_within_ttl(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Stateful 24-hour dedup for one bucket of event ids.
+    def accept(kept: Column, x: Column) -> Column:
+        last = F.unix_micros(F.element_at(kept, -1)["received_at"])
+        return F.when((F.size(kept) > 0) & (F.unix_micros(x["received_at"]) - last < ttl), kept).otherwise(F.concat(kept, F.array(x)))
 
-    Event ids are hashed into buckets and each bucket keeps a small map
-    event_id -> last accepted instant, so Python is entered once per bucket and
-    micro-batch instead of once per event id. Deliveries of an id are judged in
-    received_at order (equal received_at counts once): accepted unless less than
-    24 hours after the id's last accepted delivery. Entries whose 24 hours ended
-    before the watermark are forgotten: any delivery still to come is later than
-    the watermark and would be accepted anyway.
-    """
-    last = {}
-    if state.exists:
-        ids, times = state.get
-        last = {i: _utc(t) for i, t in zip(ids, times)}
-    frames = [p for p in pdfs if len(p)]
-    out = []
-    if frames:
-        rows = frames[0] if len(frames) == 1 else pd.concat(frames, ignore_index=True)
-        rows = rows.sort_values(["event_id", "received_at", "delivery_attempt", "type"], kind="mergesort")
-        rows = rows.drop_duplicates(["event_id", "received_at"], keep="first")
-        ttl = pd.Timedelta(TTL)
-        for r in rows.itertuples(index=False):
-            t = _utc(r.received_at)
-            prev = last.get(r.event_id)
-            if prev is None or t - prev >= ttl:
-                out.append((r.event_id, r.received_at, r.delivery_attempt, r.type))
-                last[r.event_id] = t
-    watermark_ms = state.getCurrentWatermarkMs()
-    keep = {i: t for i, t in last.items() if t.value // 1_000_000 + TTL_MS > watermark_ms}
-    if keep:
-        state.update((list(keep), [t.to_pydatetime() for t in keep.values()]))
-    elif state.exists:
-        state.remove()
-    if out:
-        yield pd.DataFrame(out, columns=["event_id", "received_at", "delivery_attempt", "type"])
+    rest = F.slice("all", 2, F.size("all"))
+    return in_order.select("event_id", F.inline(F.aggregate(rest, F.slice("all", 1, 1), accept)))
 
 
 def redelivery_conflicts(deliveries: DataFrame) -> DataFrame:

@@ -36,7 +36,13 @@ def max_seq(outbox: DataFrame) -> int:
     return outbox.agg(F.coalesce(F.max("seq"), F.lit(0).cast("bigint"))).first()[0]
 
 
-def with_increasing_seq(df: DataFrame, after: int, order: list[str]) -> DataFrame:
+# Every writer of outbox rows numbers them in steps of SEQ_WRITERS from an offset of its own,
+# so writers that start from the same stored maximum never give out the same seq.
+SEQ_WRITERS = 8
+SEQ_OFFSETS = {"charge_feed": 0, "deal_feed": 1, "contact_feed": 2, "calendar_feed": 3, "webhook_feed": 4}
+
+
+def with_increasing_seq(df: DataFrame, after: int, order: list[str], writer: str) -> DataFrame:
     """Assign unique seq values above ``after`` (every stored seq), so appended rows sort after older ones.
 
     monotonically_increasing_id puts the partition index in the high bits and the
@@ -46,4 +52,7 @@ def with_increasing_seq(df: DataFrame, after: int, order: list[str]) -> DataFram
     in landing order. A retried task rewrites its whole output file with ids of
     its own partition, so ids stay unique.
     """
-    return df.sortWithinPartitions(*order).withColumn("seq", F.lit(after + 1) + F.monotonically_increasing_id())
+    return df.sortWithinPartitions(*order).withColumn("seq", (
+        F.lit(after - after % SEQ_WRITERS + SEQ_WRITERS + SEQ_OFFSETS[writer])
+        + F.monotonically_increasing_id() * SEQ_WRITERS
+    ))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import drain, quality, revenue, upsert
 from ledgerline.operators.normalize import normalize_outbox, normalized_kind, payment_rows
-from ledgerline.operators.unified import merge_unified, state_changes
+from ledgerline.operators.unified import current_outbox, merge_unified, state_changes
 from ledgerline.plans.common import DEFAULT_AS_OF, run_store, tables
 from ledgerline.schemas import DLQ
 from ledgerline.store import TableStore
@@ -22,8 +22,13 @@ CONTACT_VALUES = ["first_name", "last_name", "email", "phone", "raw", "occurred_
 EVENT_VALUES = ["title", "description", "start_at", "end_at", "status", "raw", "occurred_at"]
 
 
-def _normalized(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    return normalize_outbox(tables(spark, data_dir)("outbox"), as_of)
+def _normalized(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+                source: str | None = None, entity: str | None = None) -> DataFrame:
+    """Normalised outbox rows; a source and entity are filtered before the parse, in the scan."""
+    outbox = tables(spark, data_dir)("outbox")
+    if source:
+        outbox = outbox.where((F.col("source") == source) & (F.col("entity") == entity))
+    return normalize_outbox(outbox, as_of)
 
 
 # ---------------------------------------------------------------- normalisation views
@@ -31,27 +36,27 @@ def _normalized(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT
 
 def normalize_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charge payloads of the outbox as unified payment rows, or rejected with a reason."""
-    return normalized_kind(_normalized(spark, data_dir), ("charge",), PAYMENT_COLUMNS)
+    return normalized_kind(_normalized(spark, data_dir, source="stripe", entity="payments"), ("charge",), PAYMENT_COLUMNS)
 
 
 def normalize_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refund payloads as separate unified payment rows with positive amounts, or rejected."""
-    return normalized_kind(_normalized(spark, data_dir), ("refund",), PAYMENT_COLUMNS)
+    return normalized_kind(_normalized(spark, data_dir, source="stripe", entity="payments"), ("refund",), PAYMENT_COLUMNS)
 
 
 def normalize_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """CRM deal payloads as unified payment rows, or rejected."""
-    return normalized_kind(_normalized(spark, data_dir), ("deal",), PAYMENT_COLUMNS)
+    return normalized_kind(_normalized(spark, data_dir, source="hubspot", entity="payments"), ("deal",), PAYMENT_COLUMNS)
 
 
 def normalize_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """CRM contact payloads as unified contact rows, or rejected."""
-    return normalized_kind(_normalized(spark, data_dir), ("contact",), CONTACT_COLUMNS)
+    return normalized_kind(_normalized(spark, data_dir, source="hubspot", entity="contacts"), ("contact",), CONTACT_COLUMNS)
 
 
 def normalize_calendar_events(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Calendar event payloads as unified event rows, or rejected."""
-    df = normalized_kind(_normalized(spark, data_dir, as_of), ("event",), EVENT_COLUMNS)
+    df = normalized_kind(_normalized(spark, data_dir, as_of, "gcal", "events"), ("event",), EVENT_COLUMNS)
     return df.withColumnRenamed("event_status", "status").select(
         "seq", "external_id", "idempotency_key", "title", "description", "start_at", "end_at", "status",
         "occurred_at", "error",
@@ -115,19 +120,18 @@ def run_drain_pass(spark: SparkSession, data_dir: str, store: TableStore | None
 
     batch = store.write(upsert.payment_batch(processed.where(F.col("outcome") == drain.CONSUMED)), "batch")
     store.write(upsert.merge_payments(t("payments"), batch, now), "payments")
-    ok = processed.where(F.col("outcome") == drain.CONSUMED).withColumn("raw", F.col("raw_payload"))
-    contacts = upsert.latest_by(ok.where(F.col("kind") == "contact"), ["source", "external_id"], "seq",
-                                ["idempotency_key", *CONTACT_VALUES])
-    events = upsert.latest_by(ok.where(F.col("kind") == "event").withColumn("status", F.col("event_status")),
-                              ["source", "external_id"], "seq", ["idempotency_key", *EVENT_VALUES])
-    store.write(merge_unified(None, contacts, CONTACT_VALUES, now), "contacts")
-    store.write(merge_unified(None, events, EVENT_VALUES, now), "events")
+    merge_people_and_events(spark, data_dir, processed, store)
     store.write(drain.dead_letters(processed, now), "dlq", mode="append")
     store.write(state_changes(drain.next_outbox_state(processed, now), 1), "outbox_changes")
     store.write(drain.drain_counters(processed), "counters")
     return store
 
 
+def _pending_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    pending = tables(spark, data_dir)("outbox").where(F.col("status") == "pending")
+    return drain.with_outcome(normalize_outbox(pending, DEFAULT_AS_OF))
+
+
 def drain_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drain pending outbox rows once; per pending row its outcome (consumed, retry, dlq) and error."""
     return drain.drain_outcomes(run_drain_pass(spark, data_dir).read("pass"))
@@ -136,69 +140,123 @@ def drain_outbox(spark: SparkSession, data_dir: str) -> DataFrame:
 def outbox_next_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outbox after one drain pass: status, attempts and last error of every row.
 
-    Rows that were not pending are unchanged; the pending rows' new state is read
-    from the pass's state-change log. A union, so the outbox is not shuffled.
+    Only the changes are written. The state is the stored outbox with them applied, so
+    rows that were appended meanwhile are in it as they are.
     """
-    store = run_drain_pass(spark, data_dir)
-    cols = ["seq", "status", "attempts", "last_error"]
-    untouched = tables(spark, data_dir)("outbox").where(~F.col("status").eqNullSafe("pending")).select(*cols)
-    return untouched.unionByName(store.read("outbox_changes").select(*cols))
+    store = run_store(spark, "outbox_next_state")
+    changes = store.write(state_changes(drain.next_outbox_state(_pending_outcomes(spark, data_dir)), 1), "outbox_changes")
+    return current_outbox(tables(spark, data_dir)("outbox"), changes).select("seq", "status", "attempts", "last_error")
 
 
 def dlq_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dead-letter rows written by one drain pass."""
-    return run_drain_pass(spark, data_dir).read("dlq", DLQ).drop("created_at")
+    store = run_store(spark, "dlq_records")
+    store.write(drain.dead_letters(_pending_outcomes(spark, data_dir)), "dlq", mode="append")
+    return store.read("dlq", DLQ).drop("created_at")
 
 
 def drain_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consumed, retried and dead-lettered counts of one drain pass."""
-    return run_drain_pass(spark, data_dir).read("counters")
+    return drain.drain_counters(_pending_outcomes(spark, data_dir))
 
 
 # ---------------------------------------------------------------- drain until settled
 
 
-def settle(spark: SparkSession, pending: DataFrame, store: TableStore, as_of: dt.datetime = DEFAULT_AS_OF,
-           max_passes: int = 1000) -> DataFrame:
+def settle(spark: SparkSession, pending: DataFrame, store: TableStore, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Drain passes over ``pending`` rows until none is left; returns where each row ended.
 
-    Each pass parses only the rows still pending, appends its (seq, pass_no,
-    outcome, attempts_after) log, accepted unified rows and dead letters, and
-    writes the rows left for retry, which become the next pass's input (lineage is
-    cut at every pass). Attempts grow by one per retry, so the loop ends.
+    What a payload normalises to never changes, so every row is parsed once; later passes
+    only count the attempts of rows that failed. Writes, below the store's folder, the
+    parsed rows (``parsed``), accepted payments (``payment_changes``), dead letters
+    (``dlq``) and the log of passes. Attempts grow by one per retry, so the loop ends.
     """
-    current = store.write(pending, "pending_0")
-    initial = current.select("seq")
-    for pass_no in range(1, max_passes + 1):
-        processed = store.write(drain.with_outcome(normalize_outbox(current, as_of)), f"pass_{pass_no}")
-        o = F.col("outcome")
+    current = store.write(drain.with_outcome(normalize_outbox(pending, as_of)), "parsed")
+    accepted, initial = current.where(F.col("outcome") == drain.CONSUMED), current.select("seq")
+    store.write(payment_rows(accepted), "payment_changes")
+    pass_no, o = 1, F.col("outcome")
+    while True:
         store.write(
-            processed.select("seq", F.lit(pass_no).alias("pass_no"), "outcome",
-                             F.when(o == drain.RETRY, F.col("attempts") + 1).otherwise(F.col("attempts"))
-                             .alias("attempts_after")),
+            current.select("seq", F.lit(pass_no).alias("pass_no"), "outcome",
+                           F.when(o == drain.RETRY, F.col("attempts") + 1).otherwise(F.col("attempts"))
+                           .alias("attempts_after")),
             "pass_log", mode="append",
         )
-        store.write(payment_rows(processed.where(o == drain.CONSUMED)), "payment_changes", mode="append")
-        store.write(drain.dead_letters(processed), "dlq", mode="append")
-        retry = processed.where(o == drain.RETRY).select(
-            "seq", "source", "entity", F.col("outbox_external_id").alias("external_id"), "raw_payload",
-            F.col("outbox_status").alias("status"), (F.col("attempts") + 1).alias("attempts"),
-            F.substring("error", 1, drain.LAST_ERROR_CHARS).alias("last_error"), "run_id", "created_at",
-            "consumed_at",
-        )
-        current = store.write(retry, f"pending_{pass_no}")
+        store.write(drain.dead_letters(current), "dlq", mode="append")
+        retry = current.where(o == drain.RETRY).withColumn("attempts", F.col("attempts") + 1)
+        current = store.write(drain.with_outcome(retry.drop("outcome")), f"retry_{pass_no}")
         if current.isEmpty():
-            break
-    else:
-        raise RuntimeError(f"outbox did not settle within {max_passes} passes")
-    return drain.settled_from_pass_log(store.read("pass_log"), initial)
+            return drain.settled_from_pass_log(store.read("pass_log"), initial)
+        pass_no += 1
+
+
+def stored_unified(outbox: DataFrame, kind: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """The contacts or events that consumed outbox rows have left behind: per key the accepted row of largest seq."""
+    source, entity = ("hubspot", "contacts") if kind == "contact" else ("gcal", "events")
+    consumed = outbox.where((F.col("source") == source) & (F.col("entity") == entity) & (F.col("status") == "consumed"))
+    rows = unified_rows(normalize_outbox(consumed, as_of), kind)
+    columns = [c for c in rows.columns if c not in ("source", "external_id", "consumed_at")]
+    return rows.groupBy("source", "external_id").agg(
+        F.max_by(F.struct(*columns), "seq").alias("l"), F.min("consumed_at").alias("ingested_at"),
+        F.max("consumed_at").alias("updated_at"),
+    ).select("source", "external_id", "l.*", "ingested_at", "updated_at")
+
+
+def unified_rows(normalized: DataFrame, kind: str) -> DataFrame:
+    """Accepted rows of a kind ('contact' or 'event') in the layout of its unified table, with their seq."""
+    rows = normalized.where((F.col("kind") == kind) & F.col("error").isNull()).withColumns(
+        {"raw": F.col("raw_payload"), "status": F.col("event_status")}
+    )
+    values = CONTACT_VALUES if kind == "contact" else EVENT_VALUES
+    return rows.select("seq", "source", "external_id", "idempotency_key", *values, "consumed_at")
+
+
+def merge_people_and_events(spark: SparkSession, data_dir: str, processed: DataFrame, store: TableStore) -> TableStore:
+    """Write ``contacts`` and ``events``: the stored tables with the accepted rows of ``processed`` merged in."""
+    outbox = tables(spark, data_dir)("outbox")
+    for name, kind, values in (("contacts", "contact", CONTACT_VALUES), ("events", "event", EVENT_VALUES)):
+        batch = upsert.latest_by(unified_rows(processed, kind), ["source", "external_id"], "seq", ["idempotency_key", *values, "seq"])
+        batch = store.write(batch, f"{name}_batch")
+        store.write(merge_unified(stored_unified(outbox, kind), batch, [*values, "seq"]), name)
+    return store
+
+
+def merge_contacts_and_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge pending contact and calendar records into the stored tables; both tables, with what happened to each row.
+
+    Per key the pending row of largest seq overwrites the stored values. Existing rows
+    keep their idempotency_key and ingested_at.
+    """
+    pending = tables(spark, data_dir)("outbox").where((F.col("status") == "pending") & F.col("entity").isin("contacts", "events"))
+    store = run_store(spark, "merge_contacts_and_events")
+    merge_people_and_events(spark, data_dir, store.write(normalize_outbox(pending, DEFAULT_AS_OF), "parsed"), store)
+    out = None
+    for name in ("contacts", "events"):
+        hit = store.read(f"{name}_batch").select("source", "external_id", F.lit(True).alias("hit"))
+        rows = store.read(name).join(hit, ["source", "external_id"], "left").select(
+            F.lit(name).alias("entity"), "*",
+            F.when(F.col("hit").isNull(), "unchanged").when(F.col("ingested_at") == F.col("updated_at"), "inserted")
+            .otherwise("updated").alias("action"),
+        ).drop("raw", "idempotency_key", "ingested_at", "updated_at", "hit")
+        out = rows if out is None else out.unionByName(rows, allowMissingColumns=True)
+    return out.select("entity", "source", "external_id", "first_name", "last_name", "email", "phone", "title", "description",
+                      "start_at", "end_at", "status", "occurred_at", "seq", "action")
 
 
 def drain_until_settled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat drain passes until nothing is pending; where each initially pending row ended."""
     outbox = tables(spark, data_dir)("outbox")
     store = run_store(spark, "settle")
-    return settle(spark, outbox.where(F.col("status") == "pending"), store)
+    settled = settle(spark, outbox.where(F.col("status") == "pending"), store)
+    merge_settled(spark, data_dir, store)
+    return settled
+
+
+def merge_settled(spark: SparkSession, data_dir: str, store: TableStore) -> None:
+    """Merge what a settled drain accepted into payments, contacts and events."""
+    batch = upsert.payment_batch(store.read("parsed"))
+    store.write(upsert.merge_payments(tables(spark, data_dir)("payments"), store.write(batch, "batch")), "payments")
+    merge_people_and_events(spark, data_dir, store.read("parsed"), store)
 
 
 # ---------------------------------------------------------------- upserts
@@ -327,7 +385,9 @@ WITH o AS (
   FROM outbox),
 f AS (
   SELECT *,
-    CASE WHEN sk = 'stripe' THEN CASE WHEN {j('$.__object')} = 'refund' THEN 'refund' ELSE 'charge' END ELSE sk END
+    CASE WHEN sk = 'stripe' THEN CASE
+      WHEN pj IS NULL AND regexp_matches(raw_payload, '"__object"\\s*:\\s*"refund"') THEN 'refund'
+      WHEN {j('$.__object')} = 'refund' THEN 'refund' ELSE 'charge' END ELSE sk END
       AS kind,
     {j('$.id')} AS pid,
     upper(COALESCE({j('$.currency')}, '')) AS cur,

@@ -15,6 +15,11 @@ def list_runs(spark: SparkSession, data_dir: str, source: str = "stripe", limit:
     return reports.list_runs(tables(spark, data_dir)("run_reports"), source, limit)
 
 
+def run_by_id(spark: SparkSession, data_dir: str, run_id: str | None = None) -> DataFrame:
+    """One sync run by its id (the newest when none is given) with counters, failed records and batches."""
+    return reports.run_by_id(tables(spark, data_dir)("run_reports"), run_id)
+
+
 def sync_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status of each enabled source's latest run and whether all sources are healthy."""
     return reports.sync_health(spark, tables(spark, data_dir)("run_reports"))

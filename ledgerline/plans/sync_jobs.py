@@ -21,7 +21,7 @@ OUTBOX_OUT = ["source", "entity", "external_id", "run_id", "raw_payload", "statu
 
 def append_to_outbox(store: TableStore, new_records: DataFrame, seq_floor: int, segment: str) -> DataFrame:
     """Write records as a new outbox segment with seq values above ``seq_floor`` (the largest stored seq)."""
-    rows = with_increasing_seq(new_records, seq_floor, ["fetched_at", "run_id", "page", "external_id"])
+    rows = with_increasing_seq(new_records, seq_floor, ["fetched_at", "run_id", "page", "external_id"], segment)
     return store.write(
         rows.select("seq", *OUTBOX_OUT, F.lit(None).cast("string").alias("last_error"),
                     F.current_timestamp().alias("created_at"), F.lit(None).cast("timestamp").alias("consumed_at")),
@@ -91,11 +91,12 @@ def sync_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
                 nxt = sync.next_cursor(seen, None).first()["next_cursor"]
                 cursors = advance_cursor(store, cursors, feed.source, feed.entity, nxt)
             reports.append(report)
-        except Exception:
+        except Exception as error:
             log.exception("sync of %s failed; continuing with the other feeds", feed.table)
+            reports.append(store.write(sync.failed_run_report(spark, feed, str(error)), f"run_reports/{feed.table}_failed"))
     out = reports[0]
     for r in reports[1:]:
-        out = out.unionByName(r)
+        out = out.unionByName(r, allowMissingColumns=True)
     return out.select("source", "entity", "run_id", "pages_fetched", "records_fetched", "records_upserted",
                       "records_deduped", "records_failed", "status")
 

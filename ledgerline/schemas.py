@@ -79,6 +79,14 @@ SYNC_CURSORS = _struct(
     ("source", S), ("entity", S), ("cursor", S), ("last_full_sync_at", TS), ("last_full_attempt_at", TS),
     ("updated_at", TS),
 )
+OUTBOX_CHANGES = _struct(
+    ("change_id", L), ("seq", L), ("status", S), ("attempts", I), ("last_error", S), ("consumed_at", TS),
+    ("changed_at", TS),
+)
+PAYMENT_CHANGES = _struct(
+    ("change_id", L), ("idempotency_key", S), ("source", S), ("external_id", S), ("amount_cents", L),
+    ("currency", S), ("status", S), ("raw_status", S), ("raw", S), ("occurred_at", TS), ("merged_at", TS),
+)
 DLQ = _struct(
     ("outbox_seq", L), ("source", S), ("entity", S), ("external_id", S), ("run_id", S), ("payload", S),
     ("retry_count", I), ("error", S), ("created_at", TS),
@@ -91,6 +99,8 @@ TABLES = {
     "calendar_feed": CALENDAR_FEED,
     "webhook_feed": WEBHOOK_FEED,
     "outbox": OUTBOX,
+    "outbox_changes": OUTBOX_CHANGES,
+    "payment_changes": PAYMENT_CHANGES,
     "payments": PAYMENTS,
     "run_reports": RUN_REPORTS,
     "sync_cursors": SYNC_CURSORS,

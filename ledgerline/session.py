@@ -40,9 +40,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names (spark.checkpoint.dir / setCheckpointDir).
 
     Job state (written tables, streaming checkpoints) lives below it so that it
-    survives the loss of any executor. Only when the session names no folder does
-    it set one: ``_checkpoints`` below the SQL warehouse folder, which a cluster
-    keeps on shared storage.
+    survives the loss of any executor. A cluster must name it. Only a local session
+    that names none gets one: ``_checkpoints`` below the SQL warehouse folder.
     """
     sc = spark.sparkContext
     opt = sc._jsc.sc().getCheckpointDir()
@@ -50,6 +49,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return str(opt.get())
     conf = sc.getConf().get("spark.checkpoint.dir", None)
     if not conf:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         conf = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(conf)
     return str(sc._jsc.sc().getCheckpointDir().get())

@@ -4,8 +4,8 @@ Outputs are written once per run into their own folder and read back, which
 cuts lineage (a lost executor recomputes from the written files, not from the
 raw feeds) and makes a retried write land on the same path with the same rows.
 A rebuilt table is published by writing a new version folder first and then
-the one-line pointer that readers follow, so readers never see a half-written
-table.
+adding a one-line pointer that readers follow, so readers never see a
+half-written table.
 """
 
 from __future__ import annotations
@@ -50,15 +50,26 @@ class TableStore:
         return bool(fs.exists(hpath))
 
     def publish(self, df: DataFrame, name: str) -> DataFrame:
-        """Write a new version of a table, then switch the pointer of readers to it (pointer last)."""
+        """Write a new version of a table, then switch readers to it by adding a pointer.
+
+        Pointers are numbered and never replaced: a stop at any moment leaves the last
+        complete version in use.
+        """
         version = uuid.uuid4().hex
         df.write.mode("errorifexists").parquet(self.path(f"{name}/v={version}"))
-        self.spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(
-            self.path(f"{name}/_current")
+        number = max([n for n, _ in self._pointers(name)], default=0) + 1
+        self.spark.createDataFrame([(f"{number} {version}",)], "value string").coalesce(1).write.mode("append").text(
+            self.path(f"{name}/_versions")
         )
         return self.read_current(name, df.schema)
 
+    def _pointers(self, name: str) -> list[tuple[int, str]]:
+        """(number, version) of every published version: one short line each."""
+        if not self.exists(f"{name}/_versions"):
+            return []
+        lines = self.spark.read.schema("value string").text(self.path(f"{name}/_versions")).collect()
+        return [(int(n), v) for n, v in (r[0].split(" ") for r in lines)]
+
     def read_current(self, name: str, schema=None) -> DataFrame:
-        """Read the version of a published table that its pointer names."""
-        version = self.spark.read.text(self.path(f"{name}/_current")).first()[0]
-        return self.read(f"{name}/v={version}", schema)
+        """Read the version of a published table that its newest pointer names."""
+        return self.read(f"{name}/v={max(self._pointers(name))[1]}", schema)

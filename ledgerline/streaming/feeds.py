@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ledgerline.operators import sync
 from ledgerline.plans.common import max_seq, run_store, tables, with_increasing_seq
 from ledgerline.plans.sync_jobs import OUTBOX_OUT
 from ledgerline.sources.tables import stream_table
 from ledgerline.store import TableStore
-from ledgerline.streaming.runner import batch_name, run_batches
+from ledgerline.streaming.runner import batch_name, earlier_batches, run_batches
 
 
-def stream_feed_sync(spark: SparkSession, data_dir: str, table: str, store: TableStore | None = None) -> TableStore:
+def stream_feed_sync(spark: SparkSession, data_dir: str, table: str, store: TableStore | None = None,
+                     files_per_batch: int | None = None) -> TableStore:
     """Sync one landed feed as a stream into an outbox segment, then write its run reports.
 
     Each micro-batch keeps one record per (id, run), skips keys the outbox or
@@ -27,19 +27,15 @@ def stream_feed_sync(spark: SparkSession, data_dir: str, table: str, store: Tabl
     floor0 = max_seq(outbox)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        known = outbox
-        floor = floor0
-        if store.exists("outbox"):
-            earlier = store.read("outbox").where(F.col("batch_id") != batch_id).select(*outbox.columns)
-            known = known.unionByName(earlier)
-            floor = max(floor, max_seq(earlier))
-        new = sync.new_outbox_records(feed, batch, known)
-        rows = with_increasing_seq(new, floor, ["fetched_at", "run_id", "page", "external_id"])
+        earlier = earlier_batches(store, "outbox", outbox.schema, batch_id)
+        new = sync.new_outbox_records(feed, batch, outbox.unionByName(earlier))
+        floor = max(floor0, max_seq(earlier))
+        rows = with_increasing_seq(new, floor, ["fetched_at", "run_id", "page", "external_id"], table)
         rows.select("seq", *OUTBOX_OUT, "page").write.mode("overwrite").parquet(
             store.path(batch_name("outbox", batch_id))
         )
 
-    run_batches(stream_table(spark, data_dir, table, max_files_per_trigger=1), store, table, handle)
+    run_batches(stream_table(spark, data_dir, table, files_per_batch), store, table, handle)
     appended = store.read("outbox") if store.exists("outbox") else None
     if appended is not None:
         store.write(sync.run_report_rows(feed, t(table), appended), "run_reports")

@@ -22,7 +22,7 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str, store: TableStore |
     tables(spark, data_dir)
     store = store or run_store(spark, "revenue_daily_stream")
     daily = (
-        collected(stream_table(spark, data_dir, "payments", max_files_per_trigger=1))
+        collected(stream_table(spark, data_dir, "payments"))
         .groupBy(utc_day(F.col("occurred_at")).alias("day"))
         .agg(F.sum("amount_cents").alias("total_cents"), F.count(F.lit(1)).alias("txn_count"))
     )

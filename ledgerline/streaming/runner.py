@@ -5,6 +5,8 @@ from __future__ import annotations
 from typing import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.store import TableStore
 
@@ -29,5 +31,16 @@ def run_batches(stream: DataFrame, store: TableStore, name: str,
         raise query.exception()
 
 
+def earlier_batches(store: TableStore, name: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """What the micro-batches before ``batch_id`` wrote to ``name``; no rows when none has finished.
+
+    The schema is declared, so a folder that a stopped first micro-batch left empty can be read.
+    """
+    if not store.exists(name):
+        return store.spark.createDataFrame([], schema)
+    partitioned = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
+    return store.spark.read.schema(partitioned).parquet(store.path(name)).where(F.col("batch_id") < batch_id).drop("batch_id")
+
+
 def batch_name(name: str, batch_id: int) -> str:
     return f"{name}/batch_id={batch_id}"

@@ -4,41 +4,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ledgerline.operators import webhooks
-from ledgerline.plans.common import run_store, tables
+from ledgerline.plans.common import max_seq, run_store, tables, with_increasing_seq
 from ledgerline.sources.tables import stream_table
 from ledgerline.store import TableStore
-from ledgerline.streaming.runner import batch_name, run_batches
+from ledgerline.streaming.runner import batch_name, earlier_batches, run_batches
 
-# How late (in received_at) a delivery may arrive and still be judged by the 24-hour dedup.
-DEDUP_LATENESS = "3 days"
-# Buckets of event ids that share one state entry (and one Python call per micro-batch).
-DEDUP_BUCKETS = 64
-
-
-def stream_webhook_ingest(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> TableStore:
+def stream_webhook_ingest(spark: SparkSession, data_dir: str, store: TableStore | None = None,
+                          files_per_batch: int | None = None) -> TableStore:
     """Route webhook deliveries into outbox rows, each delivery its own single-record run.
 
     Exact repeats are skipped within a micro-batch and against rows earlier
-    micro-batches appended (anti-join on the delivery identity); seq numbers
-    carry the micro-batch id in their high bits so they grow from batch to batch.
+    micro-batches appended (anti-join on the delivery identity). The seq of new rows
+    lies above every seq of the stored outbox and of earlier micro-batches.
     """
-    tables(spark, data_dir)
+    stored_max = max_seq(tables(spark, data_dir)("outbox"))
     store = store or run_store(spark, "webhook_ingest")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = webhooks.outbox_rows(webhooks.route(batch).dropDuplicates(list(webhooks.DELIVERY_KEY)))
-        if store.exists("outbox"):
-            earlier = store.read("outbox").where(F.col("batch_id") != batch_id).select(*webhooks.DELIVERY_KEY)
-            rows = rows.join(earlier, list(webhooks.DELIVERY_KEY), "left_anti")
-        rows = rows.orderBy(*webhooks.DELIVERY_KEY).withColumn(
-            "seq", F.lit((batch_id + 1) << 44) + F.monotonically_increasing_id()
-        )
+        earlier = earlier_batches(store, "outbox", rows.select(*webhooks.DELIVERY_KEY, F.lit(0).cast("long").alias("seq")).schema, batch_id)
+        rows = rows.join(earlier.drop("seq"), list(webhooks.DELIVERY_KEY), "left_anti")
+        rows = with_increasing_seq(rows, max(stored_max, max_seq(earlier)), ["received_at", "event_id", "delivery_attempt"], "webhook_feed")
         rows.write.mode("overwrite").parquet(store.path(batch_name("outbox", batch_id)))
 
-    run_batches(stream_table(spark, data_dir, "webhook_feed", max_files_per_trigger=1), store, "ingest", handle)
+    run_batches(stream_table(spark, data_dir, "webhook_feed", files_per_batch), store, "ingest", handle)
     return store
 
 
@@ -50,30 +41,35 @@ def webhook_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ttl_dedup(spark: SparkSession, data_dir: str, store: TableStore | None = None,
-                     buckets: int = DEDUP_BUCKETS) -> TableStore:
-    """Accepted webhook deliveries under 24-hour event-id dedup (stateful, keys forgotten after 24 h)."""
+                     files_per_batch: int | None = None) -> TableStore:
+    """Judge webhook deliveries by the 24-hour rule as they arrive, in whatever order that is.
+
+    Each micro-batch stores its deliveries and judges every event id it touches again,
+    over all deliveries of that id so far. A late delivery thus changes the decisions
+    after it, and the outcome does not depend on the order or split of the files.
+    """
     tables(spark, data_dir)
     store = store or run_store(spark, "webhook_ttl_dedup")
-    deliveries = (
-        stream_table(spark, data_dir, "webhook_feed", max_files_per_trigger=1)
-        .select(*webhooks.DELIVERY_KEY, "type")
-        .withWatermark("received_at", DEDUP_LATENESS)
-        .withColumn("bucket", F.pmod(F.xxhash64("event_id"), F.lit(buckets)))
-    )
-    accepted = deliveries.groupBy("bucket").applyInPandasWithState(
-        webhooks.accept_within_ttl, webhooks.TTL_OUTPUT, webhooks.TTL_STATE, "append",
-        GroupStateTimeout.NoTimeout,
-    )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(store.path(batch_name("accepted", batch_id)))
+        arrived = batch.select(*webhooks.DELIVERY_KEY, "type").distinct()
+        arrived.write.mode("overwrite").parquet(store.path(batch_name("deliveries", batch_id)))
+        known = earlier_batches(store, "deliveries", arrived.schema, batch_id + 1)
+        touched = known.join(arrived.select("event_id").distinct(), "event_id", "left_semi")
+        webhooks.accepted_deliveries(touched).write.mode("overwrite").parquet(store.path(batch_name("accepted", batch_id)))
 
-    run_batches(accepted, store, "ttl_dedup", handle)
+    run_batches(stream_table(spark, data_dir, "webhook_feed", files_per_batch), store, "ttl_dedup", handle)
     return store
 
 
+def current_decisions(accepted: DataFrame) -> DataFrame:
+    """Of each event id, the deliveries accepted when it was last judged."""
+    last = accepted.groupBy("event_id").agg(F.max("batch_id").alias("batch_id"))
+    return accepted.join(last, ["event_id", "batch_id"], "left_semi")
+
+
 def webhook_ttl_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries accepted by the 24-hour event-id dedup."""
-    return stream_ttl_dedup(spark, data_dir).read("accepted").select(
+    return current_decisions(stream_ttl_dedup(spark, data_dir).read("accepted")).select(
         "event_id", "received_at", "delivery_attempt", "type"
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from ledgerline.plans import outbox_jobs as O
+from ledgerline.plans import recovery_jobs as Y
 from ledgerline.plans import revenue_jobs as R
 from ledgerline.plans import run_jobs as J
 from ledgerline.plans import sync_jobs as S
@@ -33,6 +34,9 @@ CASES = [
     (R.latest_payments, R.LATEST_PAYMENTS_SQL, ()),
     (R.table_counts, R.TABLE_COUNTS_SQL, ()),
     (revenue_stream.revenue_daily_stream, R.REVENUE_DAILY_SQL, ()),
+    (Y.outbox_current_view, Y.OUTBOX_CURRENT_VIEW_SQL, ()),
+    (Y.payments_compaction, Y.PAYMENTS_COMPACTION_SQL, ()),
+    (Y.stuck_payment_records, Y.STUCK_PAYMENT_RECORDS_SQL, ()),
     (J.list_runs, J.LIST_RUNS_SQL, ()),
     (J.sync_health, J.SYNC_HEALTH_SQL, ()),
     (J.daily_summary, J.DAILY_SUMMARY_SQL, ()),
