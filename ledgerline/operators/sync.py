@@ -20,11 +20,14 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.text import MAX_EPOCH_SECONDS, integer_text, iso_instant, iso_millis, truncate
 from ledgerline.operators.reports import FAILED_RECORDS_KEPT, derived_run_status
+from ledgerline.schemas import RUN_REPORTS
 
 JSON_KEEP_NULLS = {"ignoreNullFields": "false"}
 # Slices a run's id-less records are ranked in before the final top-50 per run.
 FAILED_RECORD_SLICES = 32
 PREVIEW_CHARS = 200
+# Pages that a run report lists one by one.
+BATCHES_KEPT = 40
 
 
 def _charge_payload() -> Column:
@@ -158,6 +161,33 @@ def run_report_rows(feed: Feed, landed: DataFrame, new_records: DataFrame, mode:
     )
 
 
+def complete_reports(landed: DataFrame, rows: DataFrame, cursor_before: str | None = None, cursor_after: str | None = None,
+                     reason: str | None = None) -> DataFrame:
+    """Run-report rows (see :func:`run_report_rows`) in the full layout of run_reports.
+
+    Adds the first ``BATCHES_KEPT`` pages of each run as batches, the cursors, and the
+    flags of a full backfill that a stale cursor (``reason``) set off.
+    """
+    pages = landed.where(F.col("page") <= BATCHES_KEPT).groupBy("run_id", "page").agg(
+        F.count(F.lit(1)).cast("int").alias("size"), F.count_if(F.col("id").isNull()).alias("bad")
+    )
+    batches = pages.groupBy("run_id").agg(F.transform(
+        F.array_sort(F.collect_list(F.struct("page", "size", "bad"))),
+        lambda p: F.struct(
+            F.concat(F.lit("page-"), p["page"]).alias("batch_id"), p["size"].alias("size"),
+            F.when(p["bad"] == 0, "success").otherwise("partial").alias("status"),
+            F.when(p["bad"] > 0, "record_missing_id").alias("error"),
+        ),
+    ).alias("batches"))
+    full = rows.join(batches, "run_id", "left").withColumns({
+        "cursor_before": F.lit(cursor_before), "cursor_after": F.lit(cursor_after),
+        "stale_cursor_detected": F.lit(reason is not None), "full_backfill_triggered": F.lit(reason is not None),
+        "full_backfill_reason": F.lit(reason), "unmapped_statuses_seen": F.array(), "notified_at": F.lit(None),
+        "batches": F.coalesce("batches", F.array()),
+    })
+    return full.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RUN_REPORTS])
+
+
 def failed_run_report(spark: SparkSession, feed: Feed, error: str) -> DataFrame:
     """The run-report row of a feed whose sync broke off: nothing enqueued, one failure with its reason."""
     failed = [(None, "sync", error[:PREVIEW_CHARS], None)]

@@ -30,7 +30,7 @@ def append_to_outbox(store: TableStore, new_records: DataFrame, seq_floor: int,
 
 
 def advance_cursor(store: TableStore, cursors: DataFrame, source: str, entity: str, cursor: str | None,
-                   full: bool = False) -> DataFrame:
+                   full: bool = False, step: str = "last") -> DataFrame:
     """Write the cursor table with one feed's cursor advanced (a NULL cursor keeps the stored one)."""
     hit = (F.col("source") == source) & (F.col("entity") == entity)
     now = F.current_timestamp()
@@ -38,10 +38,10 @@ def advance_cursor(store: TableStore, cursors: DataFrame, source: str, entity: s
         "source", "entity",
         F.when(hit, F.coalesce(F.lit(cursor), F.col("cursor"))).otherwise(F.col("cursor")).alias("cursor"),
         F.when(hit & F.lit(full), now).otherwise(F.col("last_full_sync_at")).alias("last_full_sync_at"),
-        "last_full_attempt_at",
+        F.when(hit & F.lit(full), now).otherwise(F.col("last_full_attempt_at")).alias("last_full_attempt_at"),
         F.when(hit, now).otherwise(F.col("updated_at")).alias("updated_at"),
     )
-    return store.write(updated, "sync_cursors")
+    return store.write(updated, f"sync_cursors/{step}")
 
 
 def _charge_sync(spark: SparkSession, data_dir: str, cursor: str | None, mode: str) -> DataFrame:
@@ -84,12 +84,13 @@ def sync_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
             new = sync.new_outbox_records(feed, landed, outbox)
             appended = append_to_outbox(store, new, seq_floor, feed.table)
             seq_floor = max(seq_floor, max_seq(appended))
-            report = store.write(sync.run_report_rows(feed, landed, appended), f"run_reports/{feed.table}")
+            rows = sync.run_report_rows(feed, landed, appended)
+            report = store.write(sync.complete_reports(landed, rows), f"run_reports/{feed.table}")
             store.write(sync.quarantine(feed, landed), "rejects", mode="append")
             if feed.table == "charge_feed":
                 seen = sync.charges_since(landed.where(F.col("id").isNotNull()), None)
                 nxt = sync.next_cursor(seen, None).first()["next_cursor"]
-                cursors = advance_cursor(store, cursors, feed.source, feed.entity, nxt)
+                cursors = advance_cursor(store, cursors, feed.source, feed.entity, nxt, step=feed.table)
             reports.append(report)
         except Exception as error:
             log.exception("sync of %s failed; continuing with the other feeds", feed.table)
@@ -101,6 +102,57 @@ def sync_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
                       "records_deduped", "records_failed", "status")
 
 
+SCHEDULED_AS_OF = dt.datetime(2026, 7, 1, 1, tzinfo=dt.timezone.utc)
+FEED_RESULT = (
+    "source string, entity string, mode string, reason string, cursor_before string, cursor_after string, pages_fetched int, "
+    "records_fetched long, records_upserted long, records_deduped long, records_failed long, status string"
+)
+
+
+def sync_from_stored_cursors(spark: SparkSession, data_dir: str, as_of: dt.datetime = SCHEDULED_AS_OF) -> DataFrame:
+    """The scheduled sync: every feed from its stored cursor; one row per feed.
+
+    A stale cursor leads to a full backfill, or to a refusal when one was tried too
+    recently. New records are appended first, and only then is the cursor stored. A feed
+    that fails or is refused is reported too and does not stop the others.
+    """
+    t = tables(spark, data_dir)
+    store = run_store(spark, "sync_from_cursors")
+    cursors, outbox = t("sync_cursors"), t("outbox")
+    # One row per feed.
+    modes = {(r.source, r.entity): r for r in sync.decide_sync_mode(cursors.distinct(), as_of).collect()}
+    floor, out = max_seq(outbox), []
+    for feed in sync.FEEDS:
+        plan = modes.get((feed.source, feed.entity))
+        mode, reason, cursor = (plan.mode, plan.reason, plan.cursor) if plan else ("incremental", None, None)
+        counts, after, status = (0, 0, 0, 0, 1), cursor, "failed"
+        try:
+            if mode != "refused":
+                landed = t(feed.table)
+                if feed.table == "charge_feed" and mode == "incremental" and cursor is not None:
+                    landed = sync.charges_since(landed, cursor)
+                appended = append_to_outbox(store, sync.new_outbox_records(feed, landed, outbox), floor, feed.table)
+                if feed.table == "charge_feed":
+                    seen = sync.charges_since(landed.where(F.col("id").isNotNull()), None)
+                    after = sync.next_cursor(seen, None if mode == "full" else cursor).first()["next_cursor"]
+                rows = sync.run_report_rows(feed, landed, appended, mode)
+                store.write(sync.complete_reports(landed, rows, cursor, after, reason), f"run_reports/{feed.table}")
+                pages, fetched, failed = landed.agg(
+                    F.count_distinct("run_id", "page"), F.count(F.lit(1)), F.count_if(F.col("id").isNull())
+                ).first()
+                upserted = appended.count()
+                counts = (pages, fetched, upserted, fetched - failed - upserted, failed)
+                status = "success" if not failed else "partial" if upserted else "failed"
+                cursors = advance_cursor(store, cursors, feed.source, feed.entity, after, mode == "full", feed.table)
+        except Exception as error:
+            log.exception("sync of %s failed; continuing with the other feeds", feed.table)
+            reason, counts, after, status = str(error)[:200], (0, 0, 0, 0, 1), cursor, "failed"
+        if status == "failed" and not counts[1]:
+            store.write(sync.failed_run_report(spark, feed, reason or ""), f"run_reports_failed/{feed.table}")
+        out.append((feed.source, feed.entity, mode, reason, cursor, after, *counts, status))
+    return spark.createDataFrame(out, FEED_RESULT)
+
+
 def missing_id_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed pages holding id-less records; the records are quarantined with a short preview."""
     t = tables(spark, data_dir)

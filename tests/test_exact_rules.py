@@ -18,7 +18,7 @@ from ledgerline.operators.quality import redact_json_text
 from ledgerline.operators.unified import current_outbox, state_changes
 from ledgerline.plans import outbox_jobs, recovery_jobs, sync_jobs, webhook_jobs
 from ledgerline.plans.common import run_store
-from ledgerline.schemas import OUTBOX, OUTBOX_CHANGES, PAYMENT_CHANGES, WEBHOOK_FEED
+from ledgerline.schemas import OUTBOX, OUTBOX_CHANGES, PAYMENT_CHANGES, TABLES, WEBHOOK_FEED
 from ledgerline.streaming import feeds, webhook_stream
 from tests.helpers import T0, outbox_df, payments_df
 
@@ -188,3 +188,24 @@ def test_webhook_reports(spark):
     assert sorted((r.event_id, r.kind) for r in routed) == [("a", "charge"), ("a", "refund")]
     assert [(r.event_id, r.types) for r in webhooks.redelivery_conflicts(spark.createDataFrame(rows, WEBHOOK_FEED)).collect()] == [("a", 2)]
     assert webhook_stream.webhook_ingest_stream(spark, folder).count() == 2
+
+
+def test_each_feed_starts_from_its_stored_cursor(spark):
+    """A stale charge cursor leads to a backfill; tried an hour ago at most, it is refused."""
+    charge = lambda run, page, key, created: (run, page, T0, key, "charge", "5", "usd", "paid", created, None, None, None)
+    charges = [charge("r1", 1, "a", "100"), charge("r1", 1, "a", "100"), charge("r1", 2, None, "900"), charge("r2", 1, "b", "300")]
+    empty = {n: spark.createDataFrame([], TABLES[n]) for n in ("deal_feed", "contact_feed", "calendar_feed")}
+    stored = outbox_df(spark, [{"seq": 9, "external_id": "b", "run_id": "r2", "payload": CHARGE}])
+    as_of = T0 + dt.timedelta(hours=3)
+    results = {
+        ("1970-01-01T00:03:20.000Z", None): ("incremental", "1970-01-01T00:05:01.000Z", 2, 2, 0, 1, 1, "failed"),
+        ("ch_9", T0): ("full", "1970-01-01T00:05:01.000Z", 3, 4, 1, 2, 1, "partial"),
+        ("ch_9", as_of): ("refused", "ch_9", 0, 0, 0, 0, 1, "failed"),
+    }
+    for (cursor, tried), expected in results.items():
+        cursors = spark.createDataFrame([("stripe", "payments", cursor, None, tried, T0)], TABLES["sync_cursors"])
+        folder = data_dir(charge_feed=spark.createDataFrame(charges, TABLES["charge_feed"]), outbox=stored, sync_cursors=cursors, **empty)
+        rows = {(r.source, r.entity): r for r in sync_jobs.sync_from_stored_cursors(spark, folder, as_of).collect()}
+        r = rows["stripe", "payments"]
+        assert len(rows) == 4 and r.cursor_before == cursor
+        assert (r.mode, r.cursor_after, r.pages_fetched, r.records_fetched, r.records_upserted, r.records_deduped, r.records_failed, r.status) == expected
