@@ -55,16 +55,20 @@ def _calendar_payload() -> Column:
 
 @dataclass(frozen=True)
 class Feed:
-    """One landed feed: its table name, the (source, entity) it syncs to and its payload layout."""
+    """One landed feed: its table name, the (source, entity) it syncs to and its payload layout.
+
+    Of copies of a record fetched at the same time, the one largest in ``ties`` is the newest.
+    """
 
     table: str
     source: str
     entity: str
     payload: Callable[[], Column]
+    ties: tuple[str, ...] = ()
 
 
 FEEDS = (
-    Feed("charge_feed", "stripe", "payments", _charge_payload),
+    Feed("charge_feed", "stripe", "payments", _charge_payload, ("status", "amount", "currency", "created")),
     Feed("deal_feed", "hubspot", "payments", _deal_payload),
     Feed("contact_feed", "hubspot", "contacts", _contact_payload),
     Feed("calendar_feed", "gcal", "events", _calendar_payload),
@@ -77,6 +81,7 @@ def feed_records(feed: Feed, landed: DataFrame) -> DataFrame:
     return landed.select(
         F.lit(feed.source).alias("source"), F.lit(feed.entity).alias("entity"), "run_id", "page", "fetched_at",
         F.col("id").alias("external_id"), F.to_json(feed.payload(), JSON_KEEP_NULLS).alias("raw_payload"),
+        F.struct("fetched_at", *feed.ties).alias("newness"),
     )
 
 
@@ -93,7 +98,7 @@ def new_outbox_records(feed: Feed, landed: DataFrame, outbox: DataFrame) -> Data
     """
     rec = feed_records(feed, landed).where(F.col("external_id").isNotNull())
     one_per_run = rec.groupBy("source", "entity", "external_id", "run_id").agg(
-        F.max_by(F.struct("raw_payload", "fetched_at", "page"), F.struct("fetched_at", "page", "raw_payload")).alias("r")
+        F.max_by(F.struct("raw_payload", "fetched_at", "page"), F.struct("newness", "page", "raw_payload")).alias("r")
     )
     fresh = one_per_run.join(outbox_keys(outbox, feed), ["source", "entity", "external_id", "run_id"], "left_anti")
     return fresh.select(

@@ -8,6 +8,8 @@ runs are never lost.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -69,3 +71,29 @@ def merge_unified(current: DataFrame | None, batch: DataFrame, value_columns: li
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def with_changes(stored: DataFrame, changes: DataFrame, value_columns: Sequence[str], order: str = "change_id") -> DataFrame:
+    """A unified table with a log of merged changes folded in, in the table's layout.
+
+    A key takes its values from its change of largest ``order``. What is fixed at the first
+    insert (idempotency_key, ingested_at) stays as stored, or comes from the first change
+    of a new key. The log is reduced to one row per key first and is the build side of
+    every join, so a small log never shuffles the table.
+    """
+    keys = ["source", "external_id"]
+    folded = changes.groupBy(*keys).agg(
+        F.max_by(F.struct(*value_columns, "merged_at"), order).alias("new"),
+        F.min_by(F.struct("idempotency_key", "merged_at"), order).alias("first"),
+    )
+    hit = F.col("new").isNotNull()
+    kept = stored.join(folded, keys, "left").select(
+        "idempotency_key", *keys, *[F.when(hit, F.col(f"new.{c}")).otherwise(F.col(c)).alias(c) for c in value_columns],
+        "ingested_at", F.when(hit, F.col("new.merged_at")).otherwise(F.col("updated_at")).alias("updated_at"),
+    )
+    held = stored.select(*keys).join(folded.select(*keys), keys, "left_semi")
+    added = folded.join(held, keys, "left_anti").select(
+        "first.idempotency_key", *keys, *[F.col(f"new.{c}").alias(c) for c in value_columns],
+        F.col("first.merged_at").alias("ingested_at"), F.col("new.merged_at").alias("updated_at"),
+    )
+    return kept.unionByName(added)

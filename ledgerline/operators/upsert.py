@@ -23,7 +23,7 @@ MERGED_PAYMENT_COLUMNS = (
 )
 
 
-def latest_by(df: DataFrame, keys: list[str], order: str, columns: list[str]) -> DataFrame:
+def latest_by(df: DataFrame, keys: list[str], order: str | Column, columns: list[str]) -> DataFrame:
     """One row per key: the given columns from the row with the largest ``order`` value."""
     return (
         df.groupBy(*keys)

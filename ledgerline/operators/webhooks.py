@@ -66,13 +66,15 @@ def outbox_rows(routed: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- 24-hour dedup
 
-def accepted_deliveries(deliveries: DataFrame) -> DataFrame:
+def accepted_deliveries(deliveries: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """Deliveries that pass the 24-hour rule: the first of an event id, and each that comes
-    24 hours or more after the last accepted one. Equal received_at counts once.
+    24 hours or more after the last accepted one. Equal received_at counts once. Columns
+    named in ``carried`` come along.
     """
-    once = deliveries.groupBy("event_id", "received_at").agg(F.min(F.struct("delivery_attempt", "type")).alias("d"))
+    own = ("delivery_attempt", "type", *carried)
+    once = deliveries.groupBy("event_id", "received_at").agg(F.min(F.struct(*own)).alias("d"))
     in_order = once.groupBy("event_id").agg(
-        F.array_sort(F.collect_list(F.struct("received_at", "d.delivery_attempt", "d.type"))).alias("all")
+        F.array_sort(F.collect_list(F.struct("received_at", *[F.col(f"d.{c}") for c in own]))).alias("all")
     )
     ttl = int(TTL.total_seconds() * 1_000_000)
 
@@ -84,6 +86,19 @@ def accepted_deliveries(deliveries: DataFrame) -> DataFrame:
     return in_order.select("event_id", F.inline(F.aggregate(rest, F.slice("all", 1, 1), accept)))
 
 
+def delivered_records(accepted: DataFrame) -> DataFrame:
+    """Accepted deliveries (event_id, received_at, type, raw_payload) as outbox records for the normaliser.
+
+    The event id stands as the run that brought the record, its arrival as the creation time.
+    """
+    return accepted.where(webhook_kind(F.col("type")).isNotNull()).select(
+        F.lit(None).cast("long").alias("seq"), F.lit("stripe").alias("source"), F.lit("payments").alias("entity"),
+        F.lit(None).cast("string").alias("external_id"), "raw_payload", F.lit("pending").alias("status"),
+        F.lit(0).alias("attempts"), F.lit(None).cast("string").alias("last_error"), F.col("event_id").alias("run_id"),
+        F.col("received_at").alias("created_at"), F.lit(None).cast("timestamp").alias("consumed_at"),
+    )
+
+
 def redelivery_conflicts(deliveries: DataFrame) -> DataFrame:
     """Event ids whose deliveries disagree on the event type or the delivered object's id.
 

@@ -43,16 +43,15 @@ SEQ_OFFSETS = {"charge_feed": 0, "deal_feed": 1, "contact_feed": 2, "calendar_fe
 
 
 def with_increasing_seq(df: DataFrame, after: int, order: list[str], writer: str) -> DataFrame:
-    """Assign unique seq values above ``after`` (every stored seq), so appended rows sort after older ones.
-
-    monotonically_increasing_id puts the partition index in the high bits and the
-    row position in the low bits: values are unique across the cluster without a
-    global sort or a single-task numbering, but not dense. Rows are ordered by
-    ``order`` within each partition (no shuffle), so a partition numbers its rows
-    in landing order. A retried task rewrites its whole output file with ids of
-    its own partition, so ids stay unique.
+    """Assign unique seq values above ``after`` (every stored seq) that grow in ``order``.
+
+    The new rows are range-partitioned and sorted by ``order``; monotonically_increasing_id
+    then puts the partition index in the high bits and the row position in the low bits.
+    Values are unique and in landing order across the cluster without numbering in a
+    single task, but not dense. A retried task rewrites its whole output file with ids
+    of its own partition, so ids stay unique.
     """
-    return df.sortWithinPartitions(*order).withColumn("seq", (
+    return df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("seq", (
         F.lit(after - after % SEQ_WRITERS + SEQ_WRITERS + SEQ_OFFSETS[writer])
         + F.monotonically_increasing_id() * SEQ_WRITERS
     ))

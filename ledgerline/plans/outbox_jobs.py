@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import drain, quality, revenue, upsert
-from ledgerline.operators.normalize import normalize_outbox, normalized_kind, payment_rows
+from ledgerline.operators.normalize import normalize_outbox, normalized_kind
 from ledgerline.operators.unified import current_outbox, merge_unified, state_changes
 from ledgerline.plans.common import DEFAULT_AS_OF, run_store, tables
 from ledgerline.schemas import DLQ
@@ -168,13 +168,11 @@ def settle(spark: SparkSession, pending: DataFrame, store: TableStore, as_of: dt
 
     What a payload normalises to never changes, so every row is parsed once; later passes
     only count the attempts of rows that failed. Writes, below the store's folder, the
-    parsed rows (``parsed``), accepted payments (``payment_changes``), dead letters
-    (``dlq``) and the log of passes. Attempts grow by one per retry, so the loop ends.
+    parsed rows (``parsed``), dead letters (``dlq``) and the log of passes. Attempts grow
+    by one per retry, so the loop ends.
     """
     current = store.write(drain.with_outcome(normalize_outbox(pending, as_of)), "parsed")
-    accepted, initial = current.where(F.col("outcome") == drain.CONSUMED), current.select("seq")
-    store.write(payment_rows(accepted), "payment_changes")
-    pass_no, o = 1, F.col("outcome")
+    initial, pass_no, o = current.select("seq"), 1, F.col("outcome")
     while True:
         store.write(
             current.select("seq", F.lit(pass_no).alias("pass_no"), "outcome",

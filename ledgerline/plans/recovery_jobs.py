@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import upsert
 from ledgerline.operators.drain import CONSUMED
-from ledgerline.operators.unified import current_outbox
+from ledgerline.operators.unified import current_outbox, with_changes
 from ledgerline.plans.common import run_store, tables
 from ledgerline.plans.outbox_jobs import merge_settled, settle
 
@@ -21,25 +21,8 @@ def outbox_current_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compacted_payments(payments: DataFrame, changes: DataFrame) -> DataFrame:
-    """The payments snapshot with the log of merged changes folded in, in the layout of payments.
-
-    A key takes its values from its change of largest change_id. What is fixed at the
-    first insert (idempotency_key, ingested_at) stays as stored, or comes from the first
-    change of a new key. The log is reduced to one row per key before the join.
-    """
-    values = upsert.PAYMENT_VALUE_COLUMNS
-    folded = changes.groupBy(*KEYS).agg(
-        F.max_by(F.struct(*values, "merged_at"), "change_id").alias("new"),
-        F.min_by(F.struct("idempotency_key", "merged_at"), "change_id").alias("first"),
-    )
-    both = payments.withColumn("stored", F.lit(True)).join(folded, KEYS, "full_outer")
-    changed, stored = F.col("new").isNotNull(), F.col("stored").isNotNull()
-    return both.select(
-        F.when(stored, F.col("idempotency_key")).otherwise(F.col("first.idempotency_key")).alias("idempotency_key"), *KEYS,
-        *[F.when(changed, F.col(f"new.{c}")).otherwise(F.col(c)).alias(c) for c in values],
-        F.when(stored, F.col("ingested_at")).otherwise(F.col("first.merged_at")).alias("ingested_at"),
-        F.when(changed, F.col("new.merged_at")).otherwise(F.col("updated_at")).alias("updated_at"),
-    )
+    """The payments snapshot with the log of merged changes folded in, in the layout of payments."""
+    return with_changes(payments, changes, upsert.PAYMENT_VALUE_COLUMNS)
 
 
 def payments_compaction(spark: SparkSession, data_dir: str) -> DataFrame:

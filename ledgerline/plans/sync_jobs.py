@@ -70,14 +70,13 @@ def sync_charges_full(spark: SparkSession, data_dir: str) -> DataFrame:
     return _charge_sync(spark, data_dir, None, "full")
 
 
-def sync_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sync all four feeds, each isolated from the others' failures; one run-report row per landed run."""
+def sync_feeds(spark: SparkSession, data_dir: str, outbox: DataFrame, store: TableStore) -> list[DataFrame]:
+    """Append what all feeds landed to ``outbox`` as new segments in ``store``; the run reports of each feed.
+
+    A feed that fails gets a report of its own and does not stop the others.
+    """
     t = tables(spark, data_dir)
-    store = run_store(spark, "sync_all")
-    outbox = t("outbox")
-    cursors = t("sync_cursors")
-    reports = []
-    seq_floor = max_seq(outbox)
+    cursors, reports, seq_floor = t("sync_cursors"), [], max_seq(outbox)
     for feed in sync.FEEDS:
         try:
             landed = t(feed.table)
@@ -95,6 +94,12 @@ def sync_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
         except Exception as error:
             log.exception("sync of %s failed; continuing with the other feeds", feed.table)
             reports.append(store.write(sync.failed_run_report(spark, feed, str(error)), f"run_reports/{feed.table}_failed"))
+    return reports
+
+
+def sync_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync all four feeds, each isolated from the others' failures; one run-report row per landed run."""
+    reports = sync_feeds(spark, data_dir, tables(spark, data_dir)("outbox"), run_store(spark, "sync_all"))
     out = reports[0]
     for r in reports[1:]:
         out = out.unionByName(r, allowMissingColumns=True)

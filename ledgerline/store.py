@@ -57,13 +57,17 @@ class TableStore:
         """
         version = uuid.uuid4().hex
         df.write.mode("errorifexists").parquet(self.path(f"{name}/v={version}"))
-        number = max([n for n, _ in self._pointers(name)], default=0) + 1
+        self.add_pointer(name, version)
+        return self.read_current(name, df.schema)
+
+    def add_pointer(self, name: str, version: str) -> None:
+        """Make a version the newest one of ``name``."""
+        number = max([n for n, _ in self.pointers(name)], default=0) + 1
         self.spark.createDataFrame([(f"{number} {version}",)], "value string").coalesce(1).write.mode("append").text(
             self.path(f"{name}/_versions")
         )
-        return self.read_current(name, df.schema)
 
-    def _pointers(self, name: str) -> list[tuple[int, str]]:
+    def pointers(self, name: str) -> list[tuple[int, str]]:
         """(number, version) of every published version: one short line each."""
         if not self.exists(f"{name}/_versions"):
             return []
@@ -72,4 +76,4 @@ class TableStore:
 
     def read_current(self, name: str, schema=None) -> DataFrame:
         """Read the version of a published table that its newest pointer names."""
-        return self.read(f"{name}/v={max(self._pointers(name))[1]}", schema)
+        return self.read(f"{name}/v={max(self.pointers(name))[1]}", schema)

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import webhooks
-from ledgerline.plans.common import max_seq, run_store, tables, with_increasing_seq
+from ledgerline.operators import upsert, webhooks
+from ledgerline.operators.normalize import normalize_outbox
+from ledgerline.plans.common import DEFAULT_AS_OF, max_seq, run_store, tables, with_increasing_seq
 from ledgerline.sources.tables import stream_table
 from ledgerline.store import TableStore
 from ledgerline.streaming.runner import batch_name, earlier_batches, run_batches
 
+
 def stream_webhook_ingest(spark: SparkSession, data_dir: str, store: TableStore | None = None,
                           files_per_batch: int | None = None) -> TableStore:
     """Route webhook deliveries into outbox rows, each delivery its own single-record run.
@@ -73,3 +75,53 @@ def webhook_ttl_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_decisions(stream_ttl_dedup(spark, data_dir).read("accepted")).select(
         "event_id", "received_at", "delivery_attempt", "type"
     )
+
+
+def stream_webhook_payments(spark: SparkSession, data_dir: str, store: TableStore | None = None,
+                            files_per_batch: int | None = None) -> TableStore:
+    """Merge the payments that webhook deliveries report, each event counted by the 24-hour rule.
+
+    A micro-batch judges every event id that it touches over all its deliveries so far,
+    and parses what it accepts (``records``). Of each event only the last judgement
+    counts, and of each payment the delivery received last, so neither the order nor the
+    split of the files changes the result. Writes the merged ``payments``, the rows
+    merged (``batch``) and the rejected deliveries with their reason (``dlq``).
+    """
+    payments = tables(spark, data_dir)("payments")
+    store = store or run_store(spark, "webhook_payments")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        payload = webhooks.webhook_payload(webhooks.webhook_kind(F.col("type"))).alias("raw_payload")
+        arrived = batch.select(*webhooks.DELIVERY_KEY, "type", payload).distinct()
+        arrived.write.mode("overwrite").parquet(store.path(batch_name("deliveries", batch_id)))
+        known = earlier_batches(store, "deliveries", arrived.schema, batch_id + 1)
+        touched = known.join(arrived.select("event_id").distinct(), "event_id", "left_semi")
+        accepted = webhooks.accepted_deliveries(touched, ("raw_payload",))
+        accepted.write.mode("overwrite").parquet(store.path(batch_name("accepted", batch_id)))
+        judged = spark.read.schema(accepted.schema).parquet(store.path(batch_name("accepted", batch_id)))
+        records = normalize_outbox(webhooks.delivered_records(judged), DEFAULT_AS_OF)
+        records.write.mode("overwrite").parquet(store.path(batch_name("records", batch_id)))
+
+    run_batches(stream_table(spark, data_dir, "webhook_feed", files_per_batch), store, "payments", handle)
+    last = store.read("accepted").groupBy(F.col("event_id").alias("run_id")).agg(F.max("batch_id").alias("batch_id"))
+    records = store.read("records").join(last, ["run_id", "batch_id"], "left_semi")
+    store.write(records.where("error IS NOT NULL").select(
+        F.col("run_id").alias("event_id"), F.col("created_at").alias("received_at"), F.col("raw_payload").alias("payload"), "error"
+    ), "dlq")
+    rows = records.where("error IS NULL AND external_id IS NOT NULL").select(
+        "source", "external_id", "idempotency_key", F.col("run_id").alias("event_id"), F.col("created_at").alias("received_at"),
+        "amount_cents", "currency", "status", "raw_status", F.col("raw_payload").alias("raw"), "occurred_at",
+    )
+    order = F.struct("received_at", "event_id")
+    batch = store.write(upsert.latest_by(rows, ["source", "external_id"], order, rows.columns[2:]), "batch")
+    store.write(upsert.merge_payments(payments, batch), "payments")
+    return store
+
+
+def webhook_payments_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments as webhook deliveries last reported them, and whether each was new."""
+    store = stream_webhook_payments(spark, data_dir)
+    merged = store.read("payments").where("action <> 'unchanged'").select("source", "external_id", "action")
+    return store.read("batch").join(merged, ["source", "external_id"]).select(
+        "external_id", "event_id", "received_at", "amount_cents", "status", "raw_status", "occurred_at", "action"
+    )
