@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from heapq import heappush, heapreplace
 
@@ -14,6 +15,7 @@ from ledgerline.llm.common import stored, table
 from ledgerline.llm.vectors import cosines, matrices, units, usable
 
 BLOCK_ROWS = 1024
+TASK_TILES = 4096  # products of two blocks that one cell of the grid holds at most, by and large
 HELD_QUERIES = 200_000
 BLOCKS = "dim int, block long, ids binary, vectors binary, codes binary, scales binary, slack binary"
 FOUND = "query_id long, vec_id long, score double"
@@ -49,12 +51,25 @@ def vector_blocks(vectors: DataFrame) -> DataFrame:
     return vectors.where(usable("vector") & F.col("id").isNotNull()).select("id", "vector").mapInArrow(pack, BLOCKS)
 
 
+def grid(query_blocks: int, candidate_blocks: int, cores: int) -> tuple[int, int]:
+    """Into how many parts to cut queries and candidates, so that each pair of parts is one piece of work.
+
+    There are enough pieces for all cores, and none grows with the tables. Queries are
+    copied once per part of the candidates and candidates once per part of the queries;
+    the cut keeps the sum of both least.
+    """
+    pieces = max(2 * cores, math.ceil(query_blocks * candidate_blocks / TASK_TILES))
+    across = round(math.sqrt(pieces * query_blocks / max(1, candidate_blocks)))
+    across = min(max(1, across), max(1, query_blocks))
+    return across, math.ceil(pieces / across)
+
+
 def nearest(queries: DataFrame, candidates: DataFrame, k: int = 5, name: str = "nearest") -> DataFrame:
     """The ``k`` candidates of largest cosine for each query, ties to the smaller id.
 
     Both tables have id (long) and vector (an array of float or double). Candidates with
     the query's own id, and vectors of another length or that cannot be compared, take no
-    part. Query blocks are copied to every slot of candidate blocks; each pair of blocks
+    part. Blocks of queries and of candidates meet in the cells of a grid; each pair of blocks
     is one product of 8-bit codes. The rounding loss of either side bounds each product's
     error, so only pairs that can still reach the best ``k`` are computed in double
     precision. The result is exact. Returns query_id, rank (from 1), vec_id and score.
@@ -62,13 +77,14 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = 5, name: str = "
     spark = queries.sparkSession
     kind = "<f8" if "double" in candidates.schema["vector"].dataType.simpleString() else "<f4"
     own_kind = "<f8" if "double" in queries.schema["vector"].dataType.simpleString() else "<f4"
-    slots = 2 * spark.sparkContext.defaultParallelism
-    right = stored(vector_blocks(candidates), name).withColumn("slot", F.pmod(F.xxhash64("block"), F.lit(slots)))
-    left = stored(vector_blocks(queries), name).select(
-        *[F.col(c.split()[0]).alias(f"q_{c.split()[0]}") for c in BLOCKS.split(", ")],
-        F.explode(F.sequence(F.lit(0), F.lit(slots - 1))).alias("q_slot"),
-    )
-    tiles = right.join(left, (F.col("dim") == F.col("q_dim")) & (F.col("slot") == F.col("q_slot")))
+    right, left = stored(vector_blocks(candidates), name), stored(vector_blocks(queries), name)
+    q_parts, parts = grid(left.count(), right.count(), spark.sparkContext.defaultParallelism)
+    part_of = lambda count: F.pmod(F.xxhash64("block"), F.lit(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    right = right.withColumn("part", part_of(parts)).withColumn("q_part", every(q_parts))
+    left = left.withColumn("q_part", part_of(q_parts)).withColumn("part", every(parts))
+    left = left.withColumnsRenamed({n: f"q_{n}" for n in (c.split()[0] for c in BLOCKS.split(", "))})
+    tiles = right.join(left.withColumnRenamed("q_dim", "dim"), ["dim", "part", "q_part"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         heaps: dict[int, list[tuple[float, int]]] = {}

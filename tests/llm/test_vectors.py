@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from ledgerline.llm.near_vectors import Projections, near_duplicate_vectors
-from ledgerline.llm.nearest import nearest
+from ledgerline.llm.nearest import TASK_TILES, grid, nearest
 
 
 @pytest.fixture(scope="module")
@@ -44,6 +44,14 @@ def test_nearest_is_exact(frame, vectors):
     assert {r.query_id for r in found} == set(range(0, 400, 25))
 
 
+def test_grid_copies_little_and_bounds_each_piece():
+    for queries, candidates, cores in ((1, 1, 4), (0, 0, 8), (3, 150, 6), (2_000_000, 100_000_000, 8000)):
+        across, down = grid(queries, candidates, cores)
+        assert across * down >= 2 * cores and across * down * TASK_TILES >= queries * candidates
+        copied = queries * down + candidates * across
+        assert copied <= queries * across * down + candidates
+
+
 def test_fewer_candidates_than_asked(spark):
     three = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(3)], "id long, vector array<double>")
     assert nearest(three, three, 5).groupBy("query_id").count().where("count = 2").count() == 3
