@@ -16,7 +16,7 @@ from ledgerline.operators import quality, sync, webhooks
 from ledgerline.operators.normalize import normalize_outbox
 from ledgerline.operators.quality import redact_json_text
 from ledgerline.operators.unified import current_outbox, state_changes
-from ledgerline.plans import outbox_jobs, recovery_jobs, sync_jobs, webhook_jobs
+from ledgerline.plans import outbox_jobs, recovery_jobs, revenue_jobs, run_jobs, sync_jobs, webhook_jobs
 from ledgerline.plans.common import run_store
 from ledgerline.schemas import OUTBOX, OUTBOX_CHANGES, PAYMENT_CHANGES, TABLES, WEBHOOK_FEED
 from ledgerline.streaming import feeds, webhook_stream
@@ -190,6 +190,32 @@ def test_webhook_reports(spark):
     assert webhook_stream.webhook_ingest_stream(spark, folder).count() == 2
 
 
+def test_inspection_reports(spark):
+    paid = payments_df(spark, [("stripe", x, 5, "COLLECTED", T0) for x in "gfedcba"])
+    contact = lambda key, email: {"id": key, "properties": {"email": email, "createdate": "2026-01-01T00:00:00Z"}}
+    people = [("p1", " Made.Up@example.org"), ("p2", "made.up@example.org "), ("p3", "other@example.org"), ("p4", None)]
+    outbox = outbox_df(spark, [
+        {"seq": i, "source": "hubspot", "entity": "contacts", "payload": contact(*p), "status": "consumed"} for i, p in enumerate(people)
+    ])
+    run = dict.fromkeys(TABLES["run_reports"].names) | {"source": "stripe", "records_fetched": 3}
+    runs = [
+        run | {"run_id": "bad", "started_at": T0, "records_failed": 1, "full_backfill_triggered": True, "failed_records": [(None, None, None, "x")]},
+        run | {"run_id": "full", "started_at": T0 - dt.timedelta(hours=24), "records_failed": 0, "full_backfill_triggered": True},
+        run | {"run_id": "old", "started_at": T0 - dt.timedelta(hours=25), "records_failed": 0, "full_backfill_triggered": False},
+    ]
+    reports = spark.createDataFrame([tuple(r[c] for c in TABLES["run_reports"].names) for r in runs], TABLES["run_reports"])
+    cursors = spark.createDataFrame([], TABLES["sync_cursors"])
+    folder = data_dir(payments=paid, outbox=outbox, run_reports=reports, sync_cursors=cursors)
+    assert [r.external_id for r in revenue_jobs.latest_payments(spark, folder).collect()] == list("abcde")
+    assert dict(map(tuple, revenue_jobs.table_counts(spark, folder).collect())) == {
+        "payments": 7, "run_reports": 3, "sync_cursors": 0, "outbox:pending": 0, "outbox:consumed": 4, "outbox:failed": 0,
+    }
+    shared = outbox_jobs.contacts_sharing_email(spark, folder).collect()
+    assert list(map(tuple, shared)) == [("made.up@example.org", 2, "p1")]
+    told = {r.run_id: (r.classification, r.failed_records) for r in run_jobs.daily_summary_job(spark, folder, T0).collect()}
+    assert told == {"bad": ("failure", [(None, "fetch", "", "x")]), "full": ("recovery", None)}
+
+
 def test_each_feed_starts_from_its_stored_cursor(spark):
     """A stale charge cursor leads to a backfill; tried an hour ago at most, it is refused."""
     charge = lambda run, page, key, created: (run, page, T0, key, "charge", "5", "usd", "paid", created, None, None, None)
