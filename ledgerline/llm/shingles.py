@@ -65,7 +65,8 @@ def shingle_sets(words: np.ndarray, firsts: np.ndarray, size: int) -> Iterator[n
     """
     runs = words.copy()
     for k in range(1, size):
-        runs[: len(words) - k] = mixed(runs[: len(words) - k] * BASE + words[k:])
+        whole_runs = max(0, len(words) - k)
+        runs[:whole_runs] = mixed(runs[:whole_runs] * BASE + words[k:])
     for a, b in zip(firsts[:-1].tolist(), firsts[1:].tolist(), strict=True):
         if b - a >= size:
             own = np.sort(runs[a: b - size + 1])

@@ -103,6 +103,12 @@ def test_near_duplicates_match_all_pairs(docs, corpus, words):
     assert [r.component_id for r in rows if r.id is None] == [expected[1][1]]
 
 
+@pytest.mark.parametrize("text", ["one two", "one two three"])
+def test_a_partition_may_hold_one_short_text(spark, text):
+    rows = near_duplicate_groups(spark.createDataFrame([(1, text)], "id long, text string").coalesce(1), 5).collect()
+    assert [(r.id, r.n_shingles, r.component_id) for r in rows] == [(1, 1, 1)]
+
+
 def test_crowded_band_keeps_every_link(spark):
     """A chain in which each text resembles only its neighbours stays one group."""
     words = [f"w{i}" for i in range(260)]
