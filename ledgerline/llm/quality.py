@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import running_totals, stored, table, text_blocks, uniform
-from ledgerline.llm.shingles import BASE, BLANK, Powers, mixed, word_hashes
+from ledgerline.llm.shingles import BASE, BLANK, LOWER, Powers, mixed, word_hashes
 
-BUCKETS = 1 << 17
+BUCKETS = 1 << 17  # for word shapes, and as many for letters
+WORD_BUCKETS = 1 << 19
+WORDS, LETTERS, GRAMS = BUCKETS, BUCKETS + WORD_BUCKETS, 2 * BUCKETS + WORD_BUCKETS
+SURE = 1.5  # standard errors by which a word or letter run must stand out to count
 LABELLED_ROWS = 20_000
 PRIOR_SHARE = 0.05
 LEAST, MOST = -2.0, 1.0  # what one n-gram can add to a document's log weight
@@ -31,10 +34,10 @@ def _shape_classes() -> np.ndarray:
 SHAPES = _shape_classes()
 
 
-def document_grams(raw: np.ndarray, bounds: np.ndarray, powers: Powers) -> tuple[np.ndarray, np.ndarray]:
-    """Hashed n-grams of some texts, one per word, and where each text's begin.
+def shape_grams(raw: np.ndarray, bounds: np.ndarray, powers: Powers) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed shapes of some texts, one per word, and where each text's begin.
 
-    An n-gram is the shape of a word and of the one after it (runs of capitals, small
+    One is the shape of a word and of the one after it (runs of capitals, small
     letters and digits, and the punctuation between them), and whether the three words
     from here on occur for at least the third time. It tells prose from tables, shouting,
     littered and looping text, and takes no side on what a text is about.
@@ -62,6 +65,33 @@ def document_grams(raw: np.ndarray, bounds: np.ndarray, powers: Powers) -> tuple
     return (mixed(shapes * BASE + after + again) % np.uint64(BUCKETS)).astype(np.int64), firsts
 
 
+def word_grams(raw: np.ndarray, bounds: np.ndarray, powers: Powers) -> tuple[np.ndarray, np.ndarray]:
+    """Hashed words and pairs of adjacent words of some texts, two entries per word, and where each text's begin."""
+    words, firsts = word_hashes(raw, bounds, powers)
+    pairs = words.copy()
+    pairs[:-1] = mixed(words[:-1] * BASE + words[1:])
+    pairs[firsts[1:][firsts[1:] > firsts[:-1]] - 1] = 0
+    both = np.stack([words, pairs], axis=1).ravel()
+    return (both % np.uint64(WORD_BUCKETS)).astype(np.int64) + WORDS, 2 * firsts
+
+
+def letter_grams(raw: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Hashed runs of three bytes, one that ends at each byte; A-Z count as a-z."""
+    last = LOWER[raw].astype(np.uint32)
+    starts = bounds[:-1][bounds[:-1] < len(raw)]
+    runs, before = last.copy(), last
+    for shift in (8, 16):
+        before = np.concatenate([before[:1], before[:-1]])
+        before[starts] = 0
+        runs |= before << np.uint32(shift)
+    return ((runs * np.uint32(0x9E3779B1)) >> np.uint32(15)).astype(np.int64) + LETTERS
+
+
+def document_grams(raw: np.ndarray, bounds: np.ndarray, powers: Powers) -> list[tuple[np.ndarray, np.ndarray]]:
+    """All hashed n-grams of some texts, by kind: shapes, words with pairs of words, letters."""
+    return [shape_grams(raw, bounds, powers), word_grams(raw, bounds, powers), (letter_grams(raw, bounds), bounds)]
+
+
 def importance_model(docs: DataFrame, target_ids: DataFrame) -> np.ndarray:
     """Log ratio of each n-gram's probability in target text and in all text.
 
@@ -69,33 +99,47 @@ def importance_model(docs: DataFrame, target_ids: DataFrame) -> np.ndarray:
     ``target_ids`` (id), of which at most about ``LABELLED_ROWS`` are used. Target
     probabilities are smoothed towards those of all text with a weight of
     ``PRIOR_SHARE``, so rare ones stay neutral.
+
+    Words and letters are counted once per document, and count only as far as their
+    share of target documents differs from the expected one by more than ``SURE`` standard
+    errors. So neither a rare word nor the topics that happen to be labelled decide.
     """
     target = target_ids.where("id IS NOT NULL").distinct()
     share = LABELLED_ROWS / max(1, target.count())
     target = target.where(uniform("id", seed=3) < share).withColumn("wanted", F.lit(True))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers, counts = Powers(), np.zeros((2, BUCKETS), np.int64)
+        # The last place counts the documents.
+        powers, counts = Powers(), np.zeros((2, GRAMS + 1), np.int64)
         for batch in batches:
             wanted = batch.column(1).fill_null(False).to_numpy(zero_copy_only=False)
             for first, n, raw, bounds in text_blocks(batch.column(0)):
-                grams, firsts = document_grams(raw, bounds, powers)
-                counts[0] += np.bincount(grams, minlength=BUCKETS)
-                own = np.repeat(wanted[first: first + n], np.diff(firsts))
-                counts[1] += np.bincount(grams[own], minlength=BUCKETS)
+                own = wanted[first: first + n]
+                counts[:, GRAMS] += n, own.sum()
+                (shapes, firsts), *others = document_grams(raw, bounds, powers)
+                counts[0, :BUCKETS] += np.bincount(shapes, minlength=BUCKETS)
+                counts[1, :BUCKETS] += np.bincount(shapes[np.repeat(own, np.diff(firsts))], minlength=BUCKETS)
+                for grams, firsts in others:
+                    once = np.sort(np.repeat(np.arange(n) * GRAMS, np.diff(firsts)) + grams)
+                    text, gram = np.divmod(once[np.diff(once, prepend=-1) > 0], GRAMS)
+                    np.add.at(counts[0], gram, 1)
+                    np.add.at(counts[1], gram[own[text]], 1)
         seen = np.flatnonzero(counts[0])
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (seen, counts[0][seen], counts[1][seen])], names=["gram", "n", "t"])
 
-    # The sample's ids are bounded by LABELLED_ROWS, the counts by BUCKETS.
+    # The sample's ids are bounded by LABELLED_ROWS, the counts by GRAMS.
     counted = docs.join(F.broadcast(target), "id", "left").select("text", "wanted").mapInArrow(count, "gram long, n long, t long")
-    rows = np.array(counted.groupBy("gram").agg(F.sum("n"), F.sum("t")).collect(), np.int64).reshape(-1, 3)
-    everywhere, wanted = np.full(BUCKETS, 0.5), np.zeros(BUCKETS)
-    everywhere[rows[:, 0]] += rows[:, 1]
-    wanted[rows[:, 0]] = rows[:, 2]
+    rows = counted.groupBy("gram").agg(F.sum("n").alias("n"), F.sum("t").alias("t")).toArrow()
+    counts = np.zeros((2, GRAMS + 1))
+    counts[:, rows["gram"].to_numpy()] = rows["n"].to_numpy(), rows["t"].to_numpy()
+    everywhere, wanted = counts[0, :BUCKETS] + 0.5, counts[1, :BUCKETS]
     share_all = everywhere / everywhere.sum()
     prior = 1 + PRIOR_SHARE * wanted.sum()
-    smoothed = (wanted + prior * share_all) / (wanted.sum() + prior)
-    return np.clip(np.log(smoothed / share_all), LEAST, MOST)
+    shapes = np.log((wanted + prior * share_all) / (wanted.sum() + prior) / share_all)
+    expected = counts[0, BUCKETS:GRAMS] * counts[1, GRAMS] / max(1, counts[0, GRAMS]) + 0.5
+    ratio = np.log((counts[1, BUCKETS:GRAMS] + 0.5) / expected)
+    clear = np.sign(ratio) * np.maximum(0, np.abs(ratio) - SURE / np.sqrt(expected))
+    return np.clip(np.concatenate([shapes, clear]), LEAST, MOST)
 
 
 def log_weights(docs: DataFrame, model: np.ndarray) -> DataFrame:
@@ -107,9 +151,12 @@ def log_weights(docs: DataFrame, model: np.ndarray) -> DataFrame:
         for batch in batches:
             found = []
             for _, _, raw, bounds in text_blocks(batch.column(1)):
-                grams, firsts = document_grams(raw, bounds, powers)
-                total = np.concatenate([[0.0], np.cumsum(shared.value[grams])])
-                found.append(np.where(firsts[1:] > firsts[:-1], total[firsts[1:]] - total[firsts[:-1]], WORDLESS))
+                weight = np.zeros(len(bounds) - 1)
+                kinds = document_grams(raw, bounds, powers)
+                for grams, firsts in kinds:
+                    total = np.concatenate([[0.0], np.cumsum(shared.value[grams])])
+                    weight += total[firsts[1:]] - total[firsts[:-1]]
+                found.append(np.where(np.diff(kinds[0][1]) > 0, weight, WORDLESS))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(np.concatenate(found) if found else [], pa.float64())], names=["id", "log_weight"]
             )

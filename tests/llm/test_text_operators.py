@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from itertools import combinations
 
 import pytest
@@ -73,6 +74,18 @@ def test_quality_tells_prose_from_litter(spark, docs, no_docs):
     assert good_documents(docs, labels.where("quality = 9")).count() == docs.count()
 
 
+def test_quality_tells_prose_from_junk_in_ordinary_words(spark, docs):
+    """Keyword lists and random letters, made up for the test, with the sentences and cases of prose."""
+    draw = random.Random(8)
+    adverts = "cheap watches online best price discount shipping casino bonus loans".split()
+    letters = [["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randrange(2, 9))) for _ in range(400)] for _ in range(40)]
+    junk = [[draw.choice(adverts) for _ in range(80)] for _ in range(40)] + letters
+    rows = [(1000 + i, " ".join(words), None, "s0", None, None, None) for i, words in enumerate(junk)]
+    labels = spark.createDataFrame([(i, 1) for i in range(60)], "doc_id long, quality int")
+    ids = {r.doc_id for r in good_documents(docs.union(spark.createDataFrame(rows, docs.schema)), labels).collect()}
+    assert set(range(150)) <= ids and not [i for i in ids if i and i >= 1000]
+
+
 def test_weight_is_the_sum_over_the_whole_text(spark):
     texts = spark.createDataFrame([(1, "a b. C d!"), (2, None), (3, "")], "id long, text string")
     model = importance_model(texts, texts.where("id = 1").select("id"))
