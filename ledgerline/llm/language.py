@@ -131,6 +131,34 @@ def code_lengths(trees: ContextTrees, raw: np.ndarray) -> np.ndarray:
     return out
 
 
+def run_costs(trees: ContextTrees, raw: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Bits that each run of ``RUN_BYTES`` of some texts costs in each language, and where each text's runs begin.
+
+    Runs are counted from the start of their text, so its costs do not depend on the texts around it.
+    """
+    n = len(bounds) - 1
+    # Zero bytes between the texts keep each from serving as context of the next.
+    gaps = (np.arange(n) + 1) * ORDER
+    apart = np.zeros(len(raw) + (n + 1) * ORDER, np.uint8)
+    apart[np.arange(len(raw)) + np.repeat(gaps, np.diff(bounds))] = raw
+    firsts = np.concatenate([[0], np.cumsum(-(-np.diff(bounds) // RUN_BYTES))])
+    if not firsts[-1]:
+        return np.zeros((0, len(trees.languages))), firsts
+    starts = np.arange(firsts[-1]) * RUN_BYTES + np.repeat(bounds[:-1] + gaps - firsts[:-1] * RUN_BYTES, np.diff(firsts))
+    ends = np.minimum(starts + RUN_BYTES, np.repeat(bounds[1:] + gaps, np.diff(firsts)))
+    cuts = np.unique(np.concatenate([starts, ends]))
+    return np.add.reduceat(code_lengths(trees, apart), cuts, axis=0, dtype=np.float64)[np.searchsorted(cuts, starts)], firsts
+
+
+def text_sums(values: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """Sum of the rows of each text; 0 for a text without any."""
+    out = np.zeros((len(firsts) - 1, *values.shape[1:]))
+    some = np.diff(firsts) > 0
+    if some.any():
+        out[some] = np.add.reduceat(values, firsts[:-1][some], axis=0)
+    return out
+
+
 def has_letter(text: str | None) -> bool:
     return any(m.group().isalpha() for m in WORD_CHARACTER.finditer(text or ""))
 
@@ -171,19 +199,9 @@ def predict_languages(docs: DataFrame, trees: ContextTrees | None) -> DataFrame:
                     names += [UNKNOWN] * n
                     scores += [0.0] * n
                     continue
-                # Zero bytes between the texts keep each from serving as context of the next.
-                gaps = (np.arange(n) + 1) * ORDER
-                apart = np.zeros(len(raw) + n * ORDER, np.uint8)
-                apart[np.arange(len(raw)) + np.repeat(gaps, np.diff(bounds))] = raw
-                starts, ends = bounds[:-1] + gaps, bounds[1:] + gaps
-                total = np.zeros((len(apart) + 1, len(model.languages)))
-                np.cumsum(code_lengths(model, apart), axis=0, dtype=np.float64, out=total[1:])
+                runs, firsts = run_costs(model, raw, bounds)
                 # A run of bytes counts against a language by a bounded number of bits, so a quotation does not decide.
-                cuts = np.unique(np.concatenate([starts, ends, np.arange(0, len(apart) + 1, RUN_BYTES)]))
-                runs = np.diff(total[cuts], axis=0)
-                total = np.zeros((len(cuts), len(model.languages)))
-                np.cumsum(np.minimum(runs - runs.min(axis=1, keepdims=True), RUN_BITS), axis=0, out=total[1:])
-                bits = total[np.searchsorted(cuts, ends)] - total[np.searchsorted(cuts, starts)]
+                bits = text_sums(np.minimum(runs - runs.min(axis=1, keepdims=True), RUN_BITS), firsts)
                 bits -= bits.min(axis=1, keepdims=True)
                 best = bits.argmin(axis=1)
                 sure = 1 / np.exp2(-np.minimum(bits, 1000)).sum(axis=1)

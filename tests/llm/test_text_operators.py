@@ -54,6 +54,17 @@ def test_languages_of_held_out_texts(docs):
     assert odd == dict.fromkeys((150, 151, 152, 155), ("und", 0.0))
 
 
+def test_language_score_does_not_depend_on_the_texts_around(spark, docs):
+    named = docs.where("doc_id < 60").select(F.col("doc_id").alias("id"), "text", "lang")
+    trees = learn_languages(named)
+    mixed = [(i, "the boats avec des gens " + "x" * i) for i in range(40)]
+    scores = [
+        {r.id: r.score for r in predict_languages(spark.createDataFrame(rows, "id long, text string").coalesce(1), trees).collect()}
+        for rows in (mixed, mixed[::-1])
+    ]
+    assert scores[0] == scores[1]
+
+
 def test_language_stage_keeps_columns_and_rows_without_labels(docs, no_docs):
     kept = known_language_documents(docs)
     assert kept.columns == docs.columns
