@@ -166,17 +166,29 @@ def has_letter(text: str | None) -> bool:
 def learn_languages(docs: DataFrame, chars: int = TRAINING_CHARS) -> ContextTrees | None:
     """Fit the trees on whole labelled texts (id, text, lang), about ``chars`` characters per language.
 
-    The sample is drawn by id, so it is the same in every run. None if no text has a label.
+    Texts are taken in an order drawn by id, which is the same in every run, until a
+    language has enough. Each language has one text at least, however long. None if no
+    text has a label.
     """
-    labelled = docs.select("id", "text", "lang").where("lang IS NOT NULL AND text IS NOT NULL")
-    sizes = labelled.groupBy("lang").agg(F.sum(F.length("text")).alias("size"))
-    # One row per language.
-    share = F.least(F.lit(1.0), chars / F.greatest(F.col("size"), F.lit(1)))
-    sample = labelled.join(F.broadcast(sizes), "lang").where(uniform("id", seed=5) < share)
+    labelled = docs.select("id", "text", "lang", uniform("id", seed=5).alias("place")).where("lang IS NOT NULL AND text <> ''")
+    # Places are summed up in steps of 4 %, at most some 850 a language.
+    steps = labelled.groupBy("lang", F.floor(F.log2("place") * 16).alias("step")).agg(
+        F.sum(F.length("text")).alias("size"), F.max("place").alias("last")
+    )
+    taken: dict[str, int] = {}
+    last: dict[str, float] = {}
+    for row in steps.orderBy("lang", "step").collect():
+        if taken.get(row.lang, 0) < chars:
+            taken[row.lang] = taken.get(row.lang, 0) + row.size
+            last[row.lang] = row.last
+    if not last:
+        return None
+    ends = docs.sparkSession.createDataFrame(list(last.items()), "lang string, last double")
+    sample = labelled.join(F.broadcast(ends), "lang").where("place <= last")
     texts: dict[str, list[bytes]] = {}
     for lang, text in sample.select("lang", F.lower("text")).orderBy("id").collect():
         texts.setdefault(lang, []).append(b"\0" * ORDER + text.replace("\0", " ").encode())
-    return context_trees({k: b"".join(v) for k, v in texts.items()}) if texts else None
+    return context_trees({k: b"".join(v) for k, v in texts.items()})
 
 
 def predict_languages(docs: DataFrame, trees: ContextTrees | None) -> DataFrame:

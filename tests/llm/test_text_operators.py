@@ -65,6 +65,12 @@ def test_language_score_does_not_depend_on_the_texts_around(spark, docs):
     assert scores[0] == scores[1]
 
 
+def test_every_labelled_language_is_learned(docs):
+    """Also when each text is longer than all that is wanted of a language."""
+    named = docs.where("doc_id < 6").select(F.col("doc_id").alias("id"), "text", "lang").where("lang IS NOT NULL")
+    assert learn_languages(named, chars=1).languages == ["de", "en", "fr"]
+
+
 def test_language_stage_keeps_columns_and_rows_without_labels(docs, no_docs):
     kept = known_language_documents(docs)
     assert kept.columns == docs.columns
