@@ -17,6 +17,8 @@ ORDER = 4
 TRAINING_CHARS = 1_000_000
 UNKNOWN = "und"
 RUN_BYTES, RUN_BITS = 32, 16.0
+SET_ASIDE = 5  # one in so many sampled texts is not learned from, but shows what a text in its language needs
+EXCESS_RATE, LEAST_EXCESS = 1.3, 256.0
 WORD_CHARACTER = re.compile(r"[^\W\d_]")
 SPREAD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -27,11 +29,14 @@ class ContextTrees:
 
     ``costs[k]`` and ``escapes[k]`` belong to contexts of k bytes. Keys are the bytes read
     as one number; tables are open-addressed, so that whole texts are looked up at once.
+    ``limits`` has two numbers per language: a text in it needs at most so many bits per
+    byte, and so many more in all.
     """
 
     languages: list[str]
     costs: list[tuple[np.ndarray, np.ndarray]]
     escapes: list[tuple[np.ndarray, np.ndarray]]
+    limits: np.ndarray | None = None
 
 
 def _hash_table(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -163,12 +168,30 @@ def has_letter(text: str | None) -> bool:
     return any(m.group().isalpha() for m in WORD_CHARACTER.finditer(text or ""))
 
 
+def text_limits(trees: ContextTrees, aside: dict[str, list[bytes]]) -> np.ndarray:
+    """What texts that were not learned from need in their language, with room for names, numbers and codes.
+
+    The rate is ``EXCESS_RATE`` times the usual one; the bits allowed beyond it are twice
+    what all but a hundredth of the texts need. No limit without such texts.
+    """
+    limits = np.full((len(trees.languages), 2), np.inf)
+    for i, lang in enumerate(trees.languages):
+        texts = aside.get(lang)
+        if texts:
+            bounds = np.concatenate([[0], np.cumsum([len(x) for x in texts])])
+            runs, firsts = run_costs(trees, np.frombuffer(b"".join(texts), np.uint8), bounds)
+            bits, size = text_sums(runs.min(axis=1), firsts), np.diff(bounds)
+            rate = EXCESS_RATE * np.median(bits / size)
+            limits[i] = rate, max(LEAST_EXCESS, 2 * np.quantile(bits - rate * size, 0.99))
+    return limits
+
+
 def learn_languages(docs: DataFrame, chars: int = TRAINING_CHARS) -> ContextTrees | None:
     """Fit the trees on whole labelled texts (id, text, lang), about ``chars`` characters per language.
 
     Texts are taken in an order drawn by id, which is the same in every run, until a
-    language has enough. Each language has one text at least, however long. None if no
-    text has a label.
+    language has enough. Each language has one text at least, however long. Some are set
+    aside to find the ``limits``. None if no text has a label.
     """
     labelled = docs.select("id", "text", "lang", uniform("id", seed=5).alias("place")).where("lang IS NOT NULL AND text <> ''")
     # Places are summed up in steps of 4 %, at most some 850 a language.
@@ -187,8 +210,12 @@ def learn_languages(docs: DataFrame, chars: int = TRAINING_CHARS) -> ContextTree
     sample = labelled.join(F.broadcast(ends), "lang").where("place <= last")
     texts: dict[str, list[bytes]] = {}
     for lang, text in sample.select("lang", F.lower("text")).orderBy("id").collect():
-        texts.setdefault(lang, []).append(b"\0" * ORDER + text.replace("\0", " ").encode())
-    return context_trees({k: b"".join(v) for k, v in texts.items()})
+        texts.setdefault(lang, []).append(text.replace("\0", " ").encode())
+    aside = {k: v[SET_ASIDE - 1:: SET_ASIDE] for k, v in texts.items()}
+    learned = {k: b"".join(b"\0" * ORDER + x for i, x in enumerate(v, 1) if i % SET_ASIDE) for k, v in texts.items()}
+    trees = context_trees(learned)
+    trees.limits = text_limits(trees, aside)
+    return trees
 
 
 def predict_languages(docs: DataFrame, trees: ContextTrees | None) -> DataFrame:
@@ -196,10 +223,10 @@ def predict_languages(docs: DataFrame, trees: ContextTrees | None) -> DataFrame:
 
     ``docs`` has id and text. Returns id, lang_pred and score, the posterior probability of
     the language when all are equally likely beforehand. Ties go to the first language in
-    code-point order. Texts that are null or have no letter get ``und`` and score 0. Case
-    does not matter.
+    code-point order. Texts that are null, have no letter, or need clearly more bits than
+    texts in the learned languages do get ``und`` and score 0. Case does not matter.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(trees and (trees.languages, trees.costs, trees.escapes))
+    shared = docs.sparkSession.sparkContext.broadcast(trees and (trees.languages, trees.costs, trees.escapes, trees.limits))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = ContextTrees(*shared.value) if shared.value else None
@@ -216,6 +243,11 @@ def predict_languages(docs: DataFrame, trees: ContextTrees | None) -> DataFrame:
                 bits = text_sums(np.minimum(runs - runs.min(axis=1, keepdims=True), RUN_BITS), firsts)
                 bits -= bits.min(axis=1, keepdims=True)
                 best = bits.argmin(axis=1)
+                if model.limits is not None:
+                    rate, more = model.limits[best].T
+                    # Each run counts in the language that suits it, so texts in several languages are known too.
+                    known = text_sums(runs.min(axis=1), firsts) <= rate * np.maximum(1, np.diff(bounds)) + more
+                    spoken = np.array(spoken) & known
                 sure = 1 / np.exp2(-np.minimum(bits, 1000)).sum(axis=1)
                 names += [model.languages[b] if s else UNKNOWN for b, s in zip(best, spoken, strict=True)]
                 scores += np.where(spoken, sure, 0.0).tolist()
@@ -243,8 +275,8 @@ def identify_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def known_language_documents(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
     """The documents whose language can be told, with ``lang`` set to it.
 
-    Texts without letters, and texts that no language explains clearly better than the
-    others, go. If no document has a language label there is nothing to learn from, and all stay.
+    Texts without letters, texts in none of the labelled languages, and texts that no
+    language explains clearly better than the others, go. If no document has a language label there is nothing to learn from, and all stay.
     """
     trees = learn_languages(docs.where(~held_out()).select(F.col("doc_id").alias("id"), "text", "lang"))
     if trees is None:

@@ -71,6 +71,17 @@ def test_every_labelled_language_is_learned(docs):
     assert learn_languages(named, chars=1).languages == ["de", "en", "fr"]
 
 
+def test_language_stage_drops_texts_in_no_learned_language(spark, docs):
+    """A language without labels, and random letters made up for the test."""
+    draw = random.Random(3)
+    finnish = "talossa oli kylmä vesi ja ihmiset kävelivät hitaasti joen yli kun monta venettä kulki ohi hiljaa yöllä".split()
+    letters = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(100)]
+    rows = [(1000 + i, " ".join(draw.choices(words, k=200)), None, "s0", None, None, None) for i, words in enumerate((finnish, letters))]
+    kept = known_language_documents(docs.union(spark.createDataFrame(rows, docs.schema)))
+    ids = {r.doc_id for r in kept.collect()}
+    assert set(range(150)) <= ids and not ids & {1000, 1001}
+
+
 def test_language_stage_keeps_columns_and_rows_without_labels(docs, no_docs):
     kept = known_language_documents(docs)
     assert kept.columns == docs.columns
