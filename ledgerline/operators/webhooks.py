@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -66,24 +68,33 @@ def outbox_rows(routed: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- 24-hour dedup
 
+def _accepted_times(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Of rows (event, at) in that order, those that pass the 24-hour rule. Only the last accepted row is held."""
+    ttl = TTL // dt.timedelta(microseconds=1)
+    event, last, begun = None, None, False
+    for batch in batches:
+        passed = []
+        for this, at in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+            accept = not begun or this != event or last is None or at - last >= ttl
+            if accept:
+                event, last, begun = this, at, True
+            passed.append(accept)
+        yield batch.filter(pa.array(passed, pa.bool_()))
+
+
 def accepted_deliveries(deliveries: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
     """Deliveries that pass the 24-hour rule: the first of an event id, and each that comes
     24 hours or more after the last accepted one. Equal received_at counts once. Columns
     named in ``carried`` come along.
+
+    The rule reads ids and times only, row by row, so an event id may have any number of deliveries.
     """
     own = ("delivery_attempt", "type", *carried)
+    times = deliveries.select(F.col("event_id").alias("event"), F.unix_micros("received_at").alias("at")).distinct()
+    accepted = times.repartition("event").sortWithinPartitions("event", "at").mapInArrow(_accepted_times, "event string, at long")
     once = deliveries.groupBy("event_id", "received_at").agg(F.min(F.struct(*own)).alias("d"))
-    in_order = once.groupBy("event_id").agg(
-        F.array_sort(F.collect_list(F.struct("received_at", *[F.col(f"d.{c}") for c in own]))).alias("all")
-    )
-    ttl = int(TTL.total_seconds() * 1_000_000)
-
-    def accept(kept: Column, x: Column) -> Column:
-        last = F.unix_micros(F.element_at(kept, -1)["received_at"])
-        return F.when((F.size(kept) > 0) & (F.unix_micros(x["received_at"]) - last < ttl), kept).otherwise(F.concat(kept, F.array(x)))
-
-    rest = F.slice("all", 2, F.size("all"))
-    return in_order.select("event_id", F.inline(F.aggregate(rest, F.slice("all", 1, 1), accept)))
+    same = F.col("event_id").eqNullSafe(F.col("event")) & F.unix_micros("received_at").eqNullSafe(F.col("at"))
+    return once.join(accepted, same, "left_semi").select("event_id", "received_at", *[F.col(f"d.{c}") for c in own])
 
 
 def delivered_records(accepted: DataFrame) -> DataFrame:

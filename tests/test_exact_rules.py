@@ -74,6 +74,23 @@ def test_ttl_rule_does_not_depend_on_arrival(spark):
         assert sorted((r.event_id, (r.received_at - start).total_seconds() / 3600) for r in got) == sorted(due)
 
 
+def test_ttl_rule_reads_a_crowded_event_id_row_by_row(spark):
+    minutes = range(0, 60 * 24 * 9, 7)
+    rows = [("a", T0 + dt.timedelta(minutes=m), 1, "t", "payload") for m in minutes] + [(None, T0, 1, "t", None), ("b", T0, 1, "t", "p")]
+    frame = spark.createDataFrame(rows, "event_id string, received_at timestamp, delivery_attempt int, type string, raw_payload string")
+    got = webhooks.accepted_deliveries(frame, ("raw_payload",))
+    due, last = [], None
+    for m in minutes:
+        if last is None or m - last >= 24 * 60:
+            due.append(m)
+            last = m
+    start = T0.replace(tzinfo=None)
+    found = got.collect()
+    assert sorted((x.received_at - start).total_seconds() / 60 for x in found if x.event_id == "a") == due
+    assert len(found) == len(due) + 2
+    assert "collect_list" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_stream_starts_again_after_its_first_write_was_cut_off(spark, small_dir):
     store = run_store(spark, "test_cut_off")
     os.makedirs(store.path("outbox/batch_id=0/_temporary").removeprefix("file:"))
