@@ -33,24 +33,52 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def page_address(url: str) -> Column:
-    """One spelling for the addresses of a page: no scheme, query, fragment, closing slash or ``.html``."""
-    return F.concat(url_host(url), F.regexp_replace(url_path(url), r"(\.html?)?/*\z", ""))
+    """One spelling for the addresses of a page: no scheme, fragment, closing slash, ``.html`` or tracking parameters."""
+    query = F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"(?s)\A.*?://[^?#]*(\?[^#]*)", 1)
+    query = F.regexp_replace(query, r"(?i)(?<=[?&])(?:utm_[a-z]+|gclid|fbclid)(?:=[^&]*)?(?:&|\z)", "")
+    return F.concat(url_host(url), F.regexp_replace(url_path(url), r"(\.html?)?/*\z", ""), F.regexp_replace(query, r"[?&]+\z", ""))
+
+
+def resolved(target: Column, url: str) -> Column:
+    """The whole address of a link target on the page ``url``, without a fragment."""
+    target = F.regexp_replace(target, r"(?s)#.*", "")
+    path, query = F.regexp_extract(target, r"(?s)\A[^?]*", 0), F.regexp_extract(target, r"(?s)\?.*", 0)
+    folder = F.regexp_replace(url_path(url), r"[^/]*\z", "")
+    path = (
+        F.when(path == "", url_path(url)).when(path.startswith("/"), path)
+        .otherwise(F.concat(F.when(folder == "", "/").otherwise(folder), path))
+    )
+    # "." stays in a folder and ".." leaves it; the empty part before the first slash always stays.
+    parts = F.aggregate(
+        F.split(F.regexp_replace(path, r"(/\.\.?)\z", "$1/"), "/"), F.array().cast("array<string>"),
+        lambda kept, x: F.when(x == "..", F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))).when(x == ".", kept)
+        .otherwise(F.concat(kept, F.array(x))),
+    )
+    return (
+        F.when(target.rlike(r"(?i)\A[a-z][a-z0-9+.-]*:"), target).when(target.startswith("//"), F.concat(F.lit("http:"), target))
+        .when(target != "", F.concat(F.lit("http://"), url_host(url), F.array_join(parts, "/"), query))
+    )
 
 
 def alias_links(pages: DataFrame) -> DataFrame:
     """(a, b): the address of each page and those that it redirects to or names as canonical.
 
-    Reads ``<link rel=canonical>``, ``<meta http-equiv=refresh>`` and ``og:url`` tags with
-    absolute targets or targets on the same host.
+    Reads ``<link rel=canonical>``, ``<meta http-equiv=refresh>`` and ``og:url`` tags; targets may be
+    relative to the page.
     """
     tags = F.regexp_extract_all("html", F.lit(r"(?is)<(?:link|meta)\s[^>]*(?:canonical|refresh|og:url)[^>]*>"), F.lit(0))
-    target = F.regexp_extract("tag", r"""(?is)(?:href\s*=\s*["']?|content\s*=\s*["']?(?:\s*\d+\s*;\s*url\s*=\s*["']?)?)((?:[a-z][a-z0-9+.-]*:)?/[^\s"'>]*)""", 1)
-    whole = (
-        F.when(target.startswith("//"), F.concat(F.lit("http:"), target))
-        .when(target.startswith("/"), F.concat(F.lit("http://"), url_host("url"), target)).otherwise(target)
+    tag = F.col("tag")
+    target = (
+        F.when(tag.rlike(r"""(?is)\A<link\s.*?\brel\s*=\s*(?:["'][^"']*\b)?canonical\b"""),
+               F.regexp_extract(tag, r"""(?is)\shref\s*=\s*["']?\s*([^\s"'>]+)""", 1))
+        .when(tag.rlike(r"""(?is)\A<meta\s.*?\bhttp-equiv\s*=\s*["']?\s*refresh\b"""),
+              F.regexp_extract(tag, r"""(?is)\scontent\s*=\s*["']?\s*[\d.]+\s*[;,\s]\s*(?:url\s*=\s*["']?\s*)?([^\s"'>]+)""", 1))
+        .when(tag.rlike(r"""(?is)\A<meta\s.*?\b(?:property|name)\s*=\s*["']?\s*og:url\b"""),
+              F.regexp_extract(tag, r"""(?is)\scontent\s*=\s*["']?\s*([^\s"'>]+)""", 1))
     )
     found = pages.where(F.col("html").isNotNull() & F.col("url").isNotNull()).select("url", F.explode(tags).alias("tag"))
-    return found.select("url", whole.alias("target")).where("target LIKE '%://%'").select(
+    found = found.select("url", F.regexp_replace(target, "&amp;", "&").alias("to"))
+    return found.select("url", resolved(F.col("to"), "url").alias("target")).where("target LIKE '%://%'").select(
         page_address("url").alias("a"), page_address("target").alias("b"), "target"
     ).where("a <> b")
 

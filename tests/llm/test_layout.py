@@ -107,6 +107,20 @@ URLS = [
 ]
 
 
+def test_aliases_keep_the_query_and_may_be_relative(spark):
+    pages = [
+        ("http://shop.example/view.php?id=1", '<meta http-equiv=refresh content="0; url=http://v.net/q">', "block"),
+        ("http://shop.example/view.php?id=2", "", "allow"),
+        ("http://shop.example/view.php?utm_source=x&id=1", "", "block"),
+        ("http://example.com/fr/a/old.html", "<link rel=canonical href='../../de/new.html?a=1&amp;b=2'>", "block"),
+        ("http://six.example/a/start", "<meta http-equiv='refresh' content='0; url=next.html'>", "block"),
+        ("http://six.example/a/next", "<link rel='canonical' href='//v.net/z'>", "block"),
+        ("http://six.example/a/other", "<meta name=description content='refresh next.html'>", "allow"),
+    ]
+    frame = spark.createDataFrame([(i, u, h) for i, (u, h, _) in enumerate(pages)], "page_id long, url string, html string")
+    assert [r.verdict for r in judge_urls(frame).orderBy("page_id").collect()] == [v for _, _, v in pages]
+
+
 def test_urls_and_their_aliases(spark):
     pages = spark.createDataFrame([(i, u[0], u[1], "clash") for i, u in enumerate(URLS)], "page_id long, url string, html string, host string")
     got = [tuple(r)[1:] for r in judge_urls(pages).orderBy("page_id").collect()]
