@@ -24,6 +24,9 @@ NAME_PART = re.compile(r"[a-z]{2,}")
 # Elements whose content is not text of the page, and those that hold nothing.
 HIDDEN = frozenset("script style noscript template iframe textarea title svg math object canvas audio video xmp".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# These may end at once with a slash, unless it belongs to a value without quotes.
+CLOSABLE = frozenset(("svg", "math"))
+SLASH_IN_VALUE = re.compile(r"""=\s*[^\s"']+/\Z""")
 # Elements that run within a line of text; all others start a block of their own.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr q rb rp rt ruby s samp small span"
@@ -96,6 +99,8 @@ def parse_page(html: str) -> Page:
                 if open_[depth][0] == name:
                     del open_[depth:]
                     break
+        elif name in CLOSABLE and tag[3].endswith("/") and not SLASH_IN_VALUE.search(tag[3]):
+            continue
         elif name in HIDDEN:
             end = re.compile(rf"</{re.escape(name)}(?=[\s/>])", re.I).search(html, at)
             at = html.find(">", end.end()) + 1 or len(html) if end else len(html)

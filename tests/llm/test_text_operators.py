@@ -18,6 +18,7 @@ PAGES = [
     ("<div class='sidebar'><p>Links here</p></div><div id=content><p>First text of the page.</p><script>'</p>'</script><p>x &lt; y</p></div>", "First text of the page.\nx < y"),
     ("<main><article><p>The story itself.</p></article></main><section class=comments><article class=comment><p>Nice story!</p></article></section>", "The story itself."),
     ("<article><p>Open <!-- > hidden --> end", "Open end"),
+    ("<svg class='a' /><math/><article><p>After the icon.</p><svg width=5/>drawn</svg></article>", "After the icon."),
     (None, ""), ("", ""), ("<nav><a href=/>Home</a></nav>", ""),
 ]
 
