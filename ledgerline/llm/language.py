@@ -10,6 +10,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.llm.common import table, text_blocks, uniform
 
@@ -221,42 +222,46 @@ def learn_languages(docs: DataFrame, chars: int = TRAINING_CHARS) -> ContextTree
 def predict_languages(docs: DataFrame, trees: ContextTrees | None) -> DataFrame:
     """Language of each text: the one whose tree codes the text in the fewest bits, passages in other languages aside.
 
-    ``docs`` has id and text. Returns id, lang_pred and score, the posterior probability of
-    the language when all are equally likely beforehand. Ties go to the first language in
-    code-point order. Texts that are null, have no letter, or need clearly more bits than
-    texts in the learned languages do get ``und`` and score 0. Case does not matter.
+    ``docs`` has id and text. Returns id, lang_pred, score, the posterior probability of the
+    language when all are equally likely beforehand, and ``fits``, whether the text needs no more
+    bits than texts in the learned languages do. Ties go to the first language in code-point
+    order. Texts that are null or have no letter get ``und``, score 0 and do not fit. Case does
+    not matter.
     """
     shared = docs.sparkSession.sparkContext.broadcast(trees and (trees.languages, trees.costs, trees.escapes, trees.limits))
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = ContextTrees(*shared.value) if shared.value else None
         for batch in batches:
-            names, scores = [], []
+            names, scores, fits = [], [], []
             for first, n, raw, bounds in text_blocks(batch.column(1), 1 << 18):
                 spoken = [has_letter(t.as_py()) for t in batch.column(1).slice(first, n)]
                 if model is None or not any(spoken):
                     names += [UNKNOWN] * n
                     scores += [0.0] * n
+                    fits += [False] * n
                     continue
                 runs, firsts = run_costs(model, raw, bounds)
                 # A run of bytes counts against a language by a bounded number of bits, so a quotation does not decide.
                 bits = text_sums(np.minimum(runs - runs.min(axis=1, keepdims=True), RUN_BITS), firsts)
                 bits -= bits.min(axis=1, keepdims=True)
                 best = bits.argmin(axis=1)
+                known = np.ones(n, bool)
                 if model.limits is not None:
                     rate, more = model.limits[best].T
                     # Each run counts in the language that suits it, so texts in several languages are known too.
                     known = text_sums(runs.min(axis=1), firsts) <= rate * np.maximum(1, np.diff(bounds)) + more
-                    spoken = np.array(spoken) & known
                 sure = 1 / np.exp2(-np.minimum(bits, 1000)).sum(axis=1)
                 names += [model.languages[b] if s else UNKNOWN for b, s in zip(best, spoken, strict=True)]
                 scores += np.where(spoken, sure, 0.0).tolist()
+                fits += (known & spoken).tolist()
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64())], names=["id", "lang_pred", "score"]
+                [batch.column(0), pa.array(names, pa.string()), pa.array(scores, pa.float64()), pa.array(fits, pa.bool_())],
+                names=["id", "lang_pred", "score", "fits"],
             )
 
-    kind = docs.schema["id"].dataType.simpleString()
-    return docs.select("id", F.lower("text")).mapInArrow(predict, f"id {kind}, lang_pred string, score double")
+    found = T.StructType([docs.schema["id"], *T.StructType.fromDDL("lang_pred string, score double, fits boolean")])
+    return docs.select("id", F.lower("text")).mapInArrow(predict, found)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -282,6 +287,6 @@ def known_language_documents(docs: DataFrame, least_score: float = 0.5) -> DataF
     if trees is None:
         return docs
     keyed = docs.select(F.struct(F.struct("*").alias("row")).alias("id"), "text")
-    found = predict_languages(keyed, trees).where(F.col("score") >= least_score)
-    columns = [F.col("lang_pred").alias(c) if c == "lang" else F.col(f"id.row.{c}") for c in docs.columns]
+    found = predict_languages(keyed, trees).where("fits").where(F.col("score") >= least_score)
+    columns = [F.col("lang_pred").alias(c) if c == "lang" else F.col("id.row").getField(c).alias(c) for c in docs.columns]
     return found.select(*columns)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import running_totals, stored, table, uniform
@@ -10,6 +10,7 @@ from ledgerline.llm.common import running_totals, stored, table, uniform
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_EPOCHS = 3
 SEED = 17
+PIECE = 100_000  # same rows that one task deals out at a time
 
 
 def source_targets(sizes: dict[str | None, int], weights: tuple[int, ...] = (1, 2, 3)) -> dict[str | None, float]:
@@ -44,20 +45,22 @@ def with_draw(docs: DataFrame) -> DataFrame:
 
     The key is -ln(u) / quality weight, u being uniform and fixed by id and text, so a rerun draws the same rows.
     """
-    tie = F.xxhash64("doc_id", "text")
+    tie = row_tie()
     return docs.select(
         *docs.columns, F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("_size"),
         tie.alias("_tie"), (-F.log(uniform(tie, seed=SEED)) / quality_weight()).alias("_key"),
     )
 
 
-def mix_plan(drawn: DataFrame, weights: tuple[int, ...] = (1, 2, 3), name: str = "mix") -> DataFrame:
-    """One row per source: what to take of it so that it comes to its target size.
+def mix_plan(drawn: DataFrame, weights: tuple[int, ...] = (1, 2, 3), name: str = "mix") -> tuple[DataFrame, DataFrame]:
+    """What to take of each source so that it comes to its target size.
 
     ``drawn`` has source, _size, _tie and _key. A source whose target is e times its size
     and a rest is taken whole e times. For the rest, rows are taken in key order while
-    they fit: all up to ``_cut``. One more row (``_last``), the one whose size is nearest
-    to what is then missing, closes the gap if that helps.
+    they fit. One more row, the one whose size is nearest to what is then missing, closes the
+    gap if that helps. Returns one row per source, with the first key that does not fit whole
+    (``_cut``), and the at most two keys per source of which only ``_some`` rows are taken again,
+    since rows that repeat share a key.
     """
     # One number per source reaches the driver, where the mix's weights are set as well.
     sizes = {r[0]: r[1] for r in drawn.groupBy("source").agg(F.sum("_size")).collect()}
@@ -70,32 +73,51 @@ def mix_plan(drawn: DataFrame, weights: tuple[int, ...] = (1, 2, 3), name: str =
     )
     of_source = F.col("source").eqNullSafe(F.col("_source"))
     ranked = running_totals(drawn.select("source", "_key", "_tie", "_size"), ["source"], ["_key", "_tie"], ["_size"], name)
-    ranked = ranked.join(plan.select("_source", "_rest").where("_rest > 0"), of_source)
+    ranked = ranked.join(plan.select("_source", "_rest").where("_rest > 0"), of_source).withColumn("_at", F.struct("_key", "_tie"))
     end = F.col("_size_before") + F.col("_size")
     fits = end <= F.col("_rest")
-    cut = ranked.groupBy("_source").agg(
-        F.max(F.when(fits, F.struct("_key", "_tie"))).alias("_cut"),
-        (F.max("_rest") - F.coalesce(F.max(F.when(fits, end)), F.lit(0))).alias("_gap"),
-    )
+    cut = stored(ranked.groupBy("_source").agg(
+        F.min(F.when(~fits, F.col("_at"))).alias("_cut"), (F.max("_rest") - F.coalesce(F.max(F.when(fits, end)), F.lit(0))).alias("_gap")
+    ), name)
+    near = ranked.drop("_source").join(cut, of_source)
     off = F.abs(F.col("_size") - F.col("_gap"))
-    last = (
-        ranked.where(~fits).drop("_source").join(cut, of_source).where(off < F.col("_gap"))
-        .groupBy("_source").agg(F.min_by("_tie", F.struct(off, "_key", "_tie")).alias("_last"))
-    )
-    for more in (cut.drop("_gap"), last):
-        more = more.withColumnRenamed("_source", "_s")
-        plan = plan.join(more, F.col("_source").eqNullSafe(F.col("_s")), "left").drop("_s")
-    return stored(plan, name)
+    some = near.where(fits & (F.col("_at") == F.col("_cut"))).groupBy("_source", "_at").agg(F.count("*").alias("_some"))
+    last = near.where(~fits & (off < F.col("_gap"))).groupBy("_source").agg(F.min_by("_at", F.struct(off, "_at")).alias("_at"))
+    partly = some.union(last.select("*", F.lit(1).cast("long")))
+    # A key of which nothing fits is listed too: its rows are not below the cut, so that changes nothing.
+    partly = partly.groupBy("_source", "_at").agg(F.sum("_some").alias("_some"))
+    plan = plan.join(cut.select(F.col("_source").alias("_s"), "_cut"), F.col("_source").eqNullSafe(F.col("_s")), "left").drop("_s")
+    return stored(plan, name), stored(partly, name)
+
+
+def row_tie() -> Column:
+    return F.xxhash64("doc_id", "text")
 
 
-def with_copies(drawn: DataFrame, plan: DataFrame) -> DataFrame:
-    """Add source_size, target and ``copies`` (0 to 3), how often the mix takes each row. Rows that repeat are taken alike."""
-    more = F.coalesce(F.struct("_key", "_tie") <= F.col("_cut"), F.lit(False)) | F.coalesce(
-        F.col("_tie") == F.col("_last"), F.lit(False)
+def with_copies(drawn: DataFrame, plan: tuple[DataFrame, DataFrame], split: DataFrame | None = None) -> DataFrame:
+    """Add source_size, target and ``copies`` (0 to 3), how often the mix takes each row.
+
+    Of rows that share a key, and so are the same, as many are taken again as the plan asks for.
+    Where ``drawn`` is worked out from texts, ``split`` may give those rows alone (by ``_tie``).
+    """
+    sources, partly = plan
+    keyed = partly.select(F.col("_source").alias("_s"), "_at", "_some")
+    of_source = F.col("source").eqNullSafe(F.col("_source"))
+    listed = F.col("source").eqNullSafe(F.col("_s")) & (F.struct("_key", "_tie") == F.col("_at"))
+    drawn = drawn.drop("source_size", "target", "copies")
+    again = F.coalesce(F.struct("_key", "_tie") < F.col("_cut"), (F.col("_rest") > 0) & F.col("_cut").isNull())
+    whole = drawn.join(keyed, listed, "left_anti").join(sources, of_source).withColumn("copies", F.col("_epochs") + again.cast("int"))
+    # Same rows are counted, not numbered, and dealt out again in pieces, so any number of them is shared by many tasks.
+    rows = (drawn if split is None else split).select(*drawn.columns).join(keyed, listed).join(sources, of_source)
+    columns = [c for c in rows.columns if c not in ("_s", "_at")]
+    same = rows.groupBy("_s", "_at").agg(F.first(F.struct(*columns)).alias("_r"), F.count("*").alias("_n"))
+    first_rows = F.sequence(F.lit(0).cast("long"), F.col("_n") - 1, F.lit(PIECE).cast("long"))
+    pieces = stored(same.select("_r.*", "_n", first_rows.alias("_firsts")), "same_rows").select("*", F.explode("_firsts").alias("_first"))
+    dealt = pieces.repartition("_first").withColumn("_i", F.explode(F.sequence("_first", F.least(F.col("_first") + PIECE, "_n") - 1)))
+    counted = dealt.withColumn("copies", F.col("_epochs") + (F.col("_i") < F.col("_some")).cast("int"))
+    return whole.select(*drawn.columns, "source_size", "target", "copies").unionByName(
+        counted.select(*drawn.columns, "source_size", "target", "copies")
     )
-    return drawn.drop("source_size", "target", "copies").join(
-        plan, F.col("source").eqNullSafe(F.col("_source"))
-    ).withColumn("copies", F.col("_epochs") + more.cast("int"))
 
 
 def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,6 +139,7 @@ def mixed_corpus(docs: DataFrame) -> DataFrame:
     Only the draw's narrow columns are sorted and stored; the texts stay where they are read.
     """
     plan = mix_plan(with_draw(docs.select("doc_id", "source", "text")), name="mixed_corpus")
-    rows = with_draw(docs.select(F.struct("*").alias("_row"), "doc_id", "source", "text"))
-    taken = with_copies(rows, plan).where("copies > 0")
+    rows = docs.select(F.struct("*").alias("_row"), "doc_id", "source", "text")
+    split = rows.join(plan[1].select("_at._tie"), row_tie() == F.col("_tie"), "left_semi")
+    taken = with_copies(with_draw(rows), plan, with_draw(split)).where("copies > 0")
     return taken.select("_row", F.explode(F.sequence(F.lit(1), "copies"))).select("_row.*")

@@ -223,11 +223,16 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """The documents without near-duplicates: of each group the one with the smallest doc_id stays, with all its columns.
 
-    Rows that repeat a doc_id are one document. Rows without a doc_id are told apart by
-    their text, and stay only if their group has no document with one.
+    Rows that repeat a doc_id and its text are one document. Rows without a doc_id, and
+    different texts that share one, are told apart by their text; they stay only if their
+    group has no other document.
     """
-    unnamed = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
-    keyed = docs.select(F.struct("*").alias("_row"), F.coalesce("doc_id", unnamed).alias("id"), "text")
+    by_text = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2) + F.lit(1 << 62)
+    texts = docs.select("doc_id", F.xxhash64("text").alias("t")).where("doc_id IS NOT NULL").distinct()
+    several = stored(texts.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_several")), "distinct_documents")
+    own = F.when(F.col("doc_id").isNull() | F.col("_several").isNotNull(), by_text).otherwise(F.col("doc_id"))
+    keyed = docs.select(F.struct("*").alias("_row"), "doc_id", "text").join(several, F.col("doc_id") == F.col("_several"), "left")
+    keyed = keyed.select("_row", own.alias("id"), "text")
     judged = stored(near_duplicate_groups(keyed.select("id", "text"), name="distinct_documents"), "distinct_documents")
     # What goes is a share of all documents, too many to send to every task: the texts are dealt by id at any size.
     gone = judged.where("NOT kept").select("id").distinct().hint("merge")

@@ -47,6 +47,7 @@ class Projections:
         within = 0.99
         hit = within * (1 - math.acos(cosine) / math.pi) ** signs
         sorts = max(2, math.ceil(math.log(miss / 2) / math.log(1 - hit)))
+        counted = max(counted, sorts)
         window = NormalDist(0, spread).inv_cdf((1 + within) / 2)
         near = 1.5 * spread
         chance = 2 * NormalDist(0, spread).cdf(near) - 1
@@ -56,7 +57,7 @@ class Projections:
             if below > miss / 2:
                 break
             needed += 1
-        return cls(signs, sorts, math.ceil(window / STEP) + 1, max(counted, sorts), math.ceil(near / STEP) + 1, needed)
+        return cls(signs, sorts, math.ceil(window / STEP) + 1, counted, math.ceil(near / STEP) + 1, needed)
 
 
 def smallest_reachable(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -117,7 +118,7 @@ def near_links(vectors: DataFrame, cosine: float, miss: float = 1e-3, name: str
         close = apart(table) <= plan.window
         if b is None:
             close = np.triu(close, 1)
-        hits = np.zeros(close.shape, np.uint8)
+        hits = np.zeros(close.shape, np.uint16)
         for p in range(plan.counted):
             hits += apart(p) <= plan.near
         i, j = np.nonzero(close & (hits >= plan.needed))
@@ -213,23 +214,27 @@ def near_duplicate_vectors(rows: DataFrame, cosine: float = 0.9, name: str = "ne
 
     ``rows`` has id (long) and vector. Returns one row per input row: id, n_links (other
     rows linked directly), component_id (smallest id reachable, its own if none) and kept
-    (id = component_id). Exact copies count as links but are compared once. Vectors that
-    cannot be compared, and rows without an id, link with nothing.
+    (id = component_id). Exact copies count as links but are compared once. Rows that share an id
+    but not the vector are linked each by its own. Vectors that cannot be compared, and rows
+    without an id, link with nothing.
     """
     rows = rows.withColumn("ok", usable("vector") & F.col("id").isNotNull())
     mark = [F.xxhash64("vector").alias("h1"), F.xxhash64(F.lit(7), "vector").alias("h2")]
     marked = stored(rows.select("id", "vector", "ok", *mark), name)
+    # Distinct vectors are told apart by a number, as one id may stand for several.
     classes = stored(
-        marked.where("ok").groupBy("h1", "h2").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"), F.first("vector").alias("vector")),
+        marked.where("ok").groupBy("h1", "h2").agg(F.min("id").alias("first_id"), F.count("*").alias("copies"), F.first("vector").alias("vector"))
+        .withColumn("class", F.monotonically_increasing_id()),
         name,
     )
-    partial = near_links(classes.select(F.col("first_id").alias("id"), "vector", "copies"), cosine, name=name)
-    links = partial.groupBy("id").agg(F.sum("links").alias("links"))
-    components = connected_components(partial.select(F.col("id").alias("a"), F.col("root").alias("b")), name)
+    partial = near_links(classes.select(F.col("class").alias("id"), "vector", "copies"), cosine, name=name)
+    links = partial.groupBy(F.col("id").alias("class")).agg(F.sum("links").alias("links"))
+    groups = connected_components(partial.select(F.col("id").alias("a"), F.col("root").alias("b")), name)
+    groups = stored(classes.select("class", "first_id").join(groups.withColumnRenamed("node", "class"), "class"), name)
+    smallest = groups.groupBy("component").agg(F.min("first_id").alias("least_id"))
     found = (
-        classes.drop("vector").join(links, F.col("first_id") == F.col("id"), "left").drop("id")
-        .join(components, F.col("first_id") == F.col("node"), "left")
-        .select("h1", "h2", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "first_id").alias("component"))
+        classes.drop("vector").join(links, "class", "left").join(groups.join(smallest, "component").select("class", "least_id"), "class", "left")
+        .select("h1", "h2", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("least_id", "first_id").alias("component"))
     )
     own = F.when(F.col("ok"), F.col("component")).otherwise(F.col("id"))
     return marked.select("id", "ok", "h1", "h2").join(found, ["h1", "h2"], "left").select(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import stored, table
-from ledgerline.llm.vectors import cosines, matrices, units, usable
+from ledgerline.llm.vectors import cosines, matrices, one_per_id, units, usable
 
 BLOCK_ROWS = 1024
 TASK_TILES = 4096  # products of two blocks that one cell of the grid holds at most, by and large
@@ -48,7 +48,7 @@ def vector_blocks(vectors: DataFrame) -> DataFrame:
                 [pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], names=names
             )
 
-    return vectors.where(usable("vector") & F.col("id").isNotNull()).select("id", "vector").mapInArrow(pack, BLOCKS)
+    return vectors.where(F.col("id").isNotNull()).select("id", "vector").mapInArrow(pack, BLOCKS)
 
 
 def grid(query_blocks: int, candidate_blocks: int, cores: int) -> tuple[int, int]:
@@ -69,7 +69,7 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = 5, name: str = "
 
     Both tables have id (long) and vector (an array of float or double). Candidates with
     the query's own id, and vectors of another length or that cannot be compared, take no
-    part. Blocks of queries and of candidates meet in the cells of a grid; each pair of blocks
+    part. Rows that repeat an id count once, with the least of their vectors. Blocks of queries and of candidates meet in the cells of a grid; each pair of blocks
     is one product of 8-bit codes. The rounding loss of either side bounds each product's
     error, so only pairs that can still reach the best ``k`` are computed in double
     precision. The result is exact. Returns query_id, rank (from 1), vec_id and score.
@@ -77,7 +77,9 @@ def nearest(queries: DataFrame, candidates: DataFrame, k: int = 5, name: str = "
     spark = queries.sparkSession
     kind = "<f8" if "double" in candidates.schema["vector"].dataType.simpleString() else "<f4"
     own_kind = "<f8" if "double" in queries.schema["vector"].dataType.simpleString() else "<f4"
-    right, left = stored(vector_blocks(candidates), name), stored(vector_blocks(queries), name)
+    right, left = (
+        stored(vector_blocks(one_per_id(x.where(usable("vector")).select("id", "vector"), name)), name) for x in (candidates, queries)
+    )
     q_parts, parts = grid(left.count(), right.count(), spark.sparkContext.defaultParallelism)
     part_of = lambda count: F.pmod(F.xxhash64("block"), F.lit(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.llm.common import running_totals, stored, table, text_blocks, uniform
 from ledgerline.llm.shingles import BASE, BLANK, LOWER, Powers, mixed, word_hashes
@@ -161,8 +162,8 @@ def log_weights(docs: DataFrame, model: np.ndarray) -> DataFrame:
                 [batch.column(0), pa.array(np.concatenate(found) if found else [], pa.float64())], names=["id", "log_weight"]
             )
 
-    kind = docs.schema["id"].dataType.simpleString()
-    return docs.select("id", "text").mapInArrow(weigh, f"id {kind}, log_weight double")
+    found = T.StructType([docs.schema["id"], T.StructField("log_weight", T.DoubleType())])
+    return docs.select("id", "text").mapInArrow(weigh, found)
 
 
 def draw_key(*tie: str) -> Column:

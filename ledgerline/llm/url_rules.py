@@ -33,10 +33,14 @@ def matching_rule(host: Column, path: Column, rules: dict[str, str]) -> Column:
 
 
 def page_address(url: str) -> Column:
-    """One spelling for the addresses of a page: no scheme, fragment, closing slash, ``.html`` or tracking parameters."""
+    """One spelling for the addresses of a page: no scheme, fragment, closing slash, ``.html`` or tracking parameters.
+
+    Null for a url without a host, which names no page that others could share.
+    """
     query = F.regexp_extract(F.coalesce(F.col(url), F.lit("")), r"(?s)\A.*?://[^?#]*(\?[^#]*)", 1)
     query = F.regexp_replace(query, r"(?i)(?<=[?&])(?:utm_[a-z]+|gclid|fbclid)(?:=[^&]*)?(?:&|\z)", "")
-    return F.concat(url_host(url), F.regexp_replace(url_path(url), r"(\.html?)?/*\z", ""), F.regexp_replace(query, r"[?&]+\z", ""))
+    host = F.nullif(url_host(url), F.lit(""))
+    return F.concat(host, F.regexp_replace(url_path(url), r"(\.html?)?/*\z", ""), F.regexp_replace(query, r"[?&]+\z", ""))
 
 
 def resolved(target: Column, url: str) -> Column:

@@ -6,9 +6,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.llm.common import stored
+
 
 def usable(vector: str) -> Column:
     """Whether a vector can be compared: not null, without null, NaN or infinite parts, and not all zero."""
@@ -16,6 +18,13 @@ def usable(vector: str) -> Column:
     return F.coalesce(F.forall(vector, part_ok) & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def one_per_id(rows: DataFrame, name: str) -> DataFrame:
+    """Rows (id, vector) with every id once; of several vectors the least counts. Only repeated ids move their vectors."""
+    repeated = stored(rows.groupBy("id").count().where("count > 1").select("id"), name)
+    merged = rows.join(repeated, "id", "left_semi").groupBy("id").agg(F.min("vector").alias("vector"))
+    return rows.join(repeated, "id", "left_anti").unionByName(merged)
+
+
 def matrices(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The usable vectors of a list column as (row numbers, matrix), one pair per vector length."""
     lengths = np.asarray(vectors.value_lengths().fill_null(0))

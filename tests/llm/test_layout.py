@@ -41,6 +41,19 @@ def test_mix_reaches_targets_and_repeats(docs, no_docs):
     assert mixed_corpus(no_docs).count() == 0
 
 
+def test_rows_that_repeat_are_taken_one_by_one(spark):
+    """Six tenths of one source's rows are the same; it is to give a third of what it has."""
+    rows = [("a", 1, "w " * 100)] * 60 + [("a", i, "w " * 100) for i in range(2, 42)] + [("b", 99, "w " * 5000)] + [("c", 98, "w " * 5000)]
+    drawn = with_draw(spark.createDataFrame(rows, "source string, doc_id long, text string"))
+    for weights in ((1, 2, 3), (1, 1, 1), (3, 1, 2)):
+        by = defaultdict(list)
+        for r in with_copies(drawn, mix_plan(drawn, weights)).collect():
+            by[r.source, r.target].append(r._size * r.copies)
+        for (source, target), taken in by.items():
+            assert len(taken) == (100 if source == "a" else 1)
+            assert abs(sum(taken) - target) <= (50 if source == "a" else 2500)
+
+
 def test_patterns_hold_every_length_once():
     counts = {1: 50, 7: 3, 60: 11, 99: 4, 100: 2}
     held = defaultdict(int)
@@ -94,6 +107,12 @@ def test_components_of_a_long_path_and_a_star(spark):
     assert got == {i: 100 for i in range(100, 161)} | {i: 5 for i in range(5, 90)}
 
 
+def test_pages_without_a_host_share_nothing(spark):
+    pages = [("mailing list", "<link rel=canonical href='http://w.net/p'>"), ("about us", ""), (None, ""), ("http://", ""), ("http://w.net/p", "")]
+    frame = spark.createDataFrame([(i, u, h) for i, (u, h) in enumerate(pages)], "page_id long, url string, html string")
+    assert [r.verdict for r in judge_urls(frame).orderBy("page_id").collect()] == ["allow"] * 4 + ["block"]
+
+
 URLS = [
     ("https://A.Example.NET/en/1?x#y", None, "a.example.net", "/en/1", "example.net/en/", "allow"),
     ("http://badexample.com/de/", None, "badexample.com", "/de/", None, "allow"),

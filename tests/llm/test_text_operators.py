@@ -12,6 +12,7 @@ from ledgerline.llm.language import context_trees, code_lengths, known_language_
 from ledgerline.llm.main_text import extract_main_text
 from ledgerline.llm.near_documents import distinct_documents, near_duplicate_groups
 from ledgerline.llm.quality import good_documents, importance_model, log_weights
+from tests.llm.conftest import WORDS
 
 PAGES = [
     ("<nav><a href=/>Home</a></nav><article><h1>Boats</h1><p>A  <b>quiet</b>\nday &amp; night.<p>Later</article><footer>Legal</footer>", "Boats\nA quiet day & night.\nLater"),
@@ -83,6 +84,20 @@ def test_language_stage_drops_texts_in_no_learned_language(spark, docs):
     assert set(range(150)) <= ids and not ids & {1000, 1001}
 
 
+def test_texts_with_letters_always_get_a_language(spark, docs):
+    """Random letters, made up for the test, fit no language but are closest to one."""
+    draw = random.Random(3)
+    trees = learn_languages(docs.select(F.col("doc_id").alias("id"), "text", "lang"))
+    texts = [" ".join("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=6)) for _ in range(100)), "12 34", WORDS["de"][0]]
+    found = predict_languages(spark.createDataFrame([*enumerate(texts)], "id long, text string"), trees).orderBy("id").collect()
+    assert [(r.lang_pred != "und", r.score > 0, r.fits) for r in found] == [(True, True, False), (False, False, False), (True, True, True)]
+
+
+def test_language_stage_takes_any_column_name(docs):
+    named = docs.where("doc_id < 60").withColumnsRenamed({"size": "meta.url", "id": "crawl-date", "shard": "word count"})
+    assert known_language_documents(named).columns == named.columns
+
+
 def test_language_stage_keeps_columns_and_rows_without_labels(docs, no_docs):
     kept = known_language_documents(docs)
     assert kept.columns == docs.columns
@@ -165,3 +180,10 @@ def test_one_document_of_each_group_stays(docs, corpus, no_docs):
     expected = brute_groups([r[:2] for r in corpus if r[0] is not None], 5)
     assert sorted(r.doc_id for r in kept.collect()) == sorted({g for _, g in expected.values()})
     assert distinct_documents(no_docs).count() == 0
+
+
+def test_different_texts_with_one_id_both_stay(spark, docs):
+    more = docs.where("doc_id = 7").withColumn("text", F.lit("another text of some more words than five"))
+    kept = distinct_documents(docs.where("doc_id < 30").union(more).union(more))
+    assert kept.where("doc_id = 7").select("text").distinct().count() == kept.where("doc_id = 7").count() == 2
+    assert kept.count() == distinct_documents(docs.where("doc_id < 30")).count() + 1

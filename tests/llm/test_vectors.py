@@ -76,4 +76,20 @@ def test_empty_table(frame):
 
 def test_more_rows_need_more_sorts_but_miss_no_more():
     small, large = (Projections.calibrated(n, 0.9, 1e-3) for n in (10_000, 10_000_000))
-    assert small.signs < large.signs and small.sorts < large.sorts and small.needed == large.needed
+    assert small.signs < large.signs and small.sorts < large.sorts
+    # The count that is asked for follows the number of projections, which goes beyond 255 for the largest tables.
+    assert large.counted == large.sorts > small.counted and large.needed / large.counted > small.needed / small.counted
+    assert Projections.calibrated(10**10, 0.9, 1e-3).needed > 128
+
+
+def test_repeated_query_and_candidate_rows_count_once(spark):
+    rows = [(i, [1.0, i / 50]) for i in range(20)]
+    frame = spark.createDataFrame(rows + rows[:12] + [(3, [9.0, 9.0])], "id long, vector array<double>")
+    found = nearest(frame.where("id = 0"), frame, 5).orderBy("rank").collect()
+    assert [(r.query_id, r["rank"], r.vec_id) for r in found] == [(0, n, n) for n in range(1, 6)]
+
+
+def test_one_id_on_two_vectors_links_each_by_its_own(spark):
+    rows = [(1, [1.0, 0.0]), (1, [0.0, 1.0]), (2, [1.0, 0.1]), (3, [0.1, 1.0]), (4, [0.0, 1.0])]
+    found = near_duplicate_vectors(spark.createDataFrame(rows, "id long, vector array<double>")).collect()
+    assert sorted((r.id, r.n_links, r.component_id) for r in found) == [(1, 1, 1), (1, 2, 1), (2, 1, 1), (3, 2, 1), (4, 2, 1)]
