@@ -131,6 +131,22 @@ def claim_batch(outbox: DataFrame, n: int = 50) -> DataFrame:
     )
 
 
+def settled_state(normalized: DataFrame, now: Column | None = None, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """Processed rows in outbox layout as repeated passes leave them, worked out in one.
+
+    What a payload normalises to never changes: a row that normalises is consumed, and any other
+    fails until its attempts are used up.
+    """
+    now, ok = now if now is not None else F.current_timestamp(), F.col("error").isNull()
+    return normalized.select(
+        "seq", "source", "entity", F.col("outbox_external_id").alias("external_id"), "raw_payload",
+        F.when(ok, "consumed").otherwise("failed").alias("status"),
+        F.when(ok, F.col("attempts")).otherwise(F.greatest("attempts", F.lit(max_attempts - 1))).alias("attempts"),
+        F.when(ok, F.col("last_error")).otherwise(truncate(F.col("error"), LAST_ERROR_CHARS)).alias("last_error"),
+        "run_id", "created_at", F.when(ok, now).otherwise(F.col("consumed_at")).alias("consumed_at"),
+    )
+
+
 def settled_from_pass_log(pass_log: DataFrame, initially_pending: DataFrame) -> DataFrame:
     """Where each initially pending row ended, from the log of (seq, pass_no, outcome, attempts_after) of all passes."""
     final = pass_log.groupBy("seq").agg(

@@ -17,6 +17,7 @@ from typing import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.functions.text import MAX_EPOCH_SECONDS, integer_text, iso_instant, iso_millis, truncate
 from ledgerline.operators.reports import FAILED_RECORDS_KEPT, derived_run_status
@@ -26,8 +27,6 @@ JSON_KEEP_NULLS = {"ignoreNullFields": "false"}
 # Slices a run's id-less records are ranked in before the final top-50 per run.
 FAILED_RECORD_SLICES = 32
 PREVIEW_CHARS = 200
-# Pages that a run report lists one by one.
-BATCHES_KEPT = 40
 
 
 def _charge_payload() -> Column:
@@ -91,17 +90,24 @@ def outbox_keys(outbox: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
+OUTBOX_KEY = ["source", "entity", "external_id", "run_id"]
+
+
 def new_outbox_records(feed: Feed, landed: DataFrame, outbox: DataFrame) -> DataFrame:
     """Records a sync appends: one per (id, run) not yet in the outbox, as pending with 0 attempts.
 
     Of several landed copies of a record in one run, the one fetched last is kept.
     """
+    return landed_records(feed, landed).join(outbox_keys(outbox, feed), OUTBOX_KEY, "left_anti")
+
+
+def landed_records(feed: Feed, landed: DataFrame) -> DataFrame:
+    """One outbox record per (id, run) that landed."""
     rec = feed_records(feed, landed).where(F.col("external_id").isNotNull())
     one_per_run = rec.groupBy("source", "entity", "external_id", "run_id").agg(
         F.max_by(F.struct("raw_payload", "fetched_at", "page"), F.struct("newness", "page", "raw_payload")).alias("r")
     )
-    fresh = one_per_run.join(outbox_keys(outbox, feed), ["source", "entity", "external_id", "run_id"], "left_anti")
-    return fresh.select(
+    return one_per_run.select(
         "source", "entity", "external_id", "run_id", F.col("r.raw_payload").alias("raw_payload"),
         F.lit("pending").alias("status"), F.lit(0).alias("attempts"), F.col("r.fetched_at").alias("fetched_at"),
         F.col("r.page").alias("page"),
@@ -122,14 +128,25 @@ def enqueue_stats(feed: Feed, landed: DataFrame, outbox: DataFrame) -> DataFrame
     )
 
 
-def run_report_rows(feed: Feed, landed: DataFrame, new_records: DataFrame, mode: str = "incremental") -> DataFrame:
-    """One run-report row per landed run of the feed, with counters, status and the first failed records."""
-    stats = landed.groupBy("run_id").agg(
-        F.count_distinct("page").cast("int").alias("pages_fetched"),
-        F.count(F.lit(1)).cast("int").alias("records_fetched"),
-        F.count_if(F.col("id").isNull()).cast("int").alias("records_failed"),
-        F.min("fetched_at").alias("started_at"),
-        F.max("fetched_at").alias("finished_at"),
+def run_report_rows(feed: Feed, landed: DataFrame, new_records: DataFrame, mode: str = "incremental", cursor_before: str | None = None,
+                    cursor_after: str | None = None, reason: str | None = None) -> DataFrame:
+    """The report of every landed run of the feed, in the layout of run_reports.
+
+    ``new_records`` are those that the sync appended. A report lists all pages of its run, and
+    the first failed records by page. ``reason`` tells why a stale cursor set off a full backfill.
+    """
+    pages = landed.groupBy("run_id", "page").agg(
+        F.count(F.lit(1)).alias("size"), F.count_if(F.col("id").isNull()).alias("bad"),
+        F.min("fetched_at").alias("first"), F.max("fetched_at").alias("last"),
+    )
+    batch = F.struct(
+        F.concat("run_id", F.lit(":p"), "page").alias("batch_id"), F.col("size").cast("int").alias("size"),
+        F.lit("success").alias("status"), F.lit(None).cast("string").alias("error"),
+    )
+    stats = pages.groupBy("run_id").agg(
+        F.count(F.lit(1)).cast("int").alias("pages_fetched"), F.sum("size").cast("int").alias("records_fetched"),
+        F.sum("bad").cast("int").alias("records_failed"), F.min("first").alias("started_at"), F.max("last").alias("finished_at"),
+        F.array_sort(F.collect_list(F.struct("page", batch.alias("batch")))).alias("pages"),
     )
     upserted = new_records.groupBy("run_id").agg(F.count(F.lit(1)).cast("int").alias("records_upserted"))
     # Failed records: the first 50 id-less rows of each run by page. Ranked in two
@@ -147,61 +164,47 @@ def run_report_rows(feed: Feed, landed: DataFrame, new_records: DataFrame, mode:
     )
     failed = ranked.groupBy("run_id").agg(
         F.transform(
-            F.array_sort(F.collect_list(F.struct("rn", "raw_payload"))),
+            F.array_sort(F.collect_list(F.struct("rn", "page", "raw_payload"))),
             lambda x: F.struct(
                 F.lit(None).cast("string").alias("external_id"), F.lit("fetch").alias("stage"),
-                F.lit("record_missing_id").alias("error"), truncate(x["raw_payload"], PREVIEW_CHARS).alias("raw_preview"),
+                F.concat(F.lit("record_missing_id: page "), x["page"]).alias("error"), truncate(x["raw_payload"], PREVIEW_CHARS).alias("raw_preview"),
             ),
         ).alias("failed_records")
     )
     up = F.coalesce("records_upserted", F.lit(0))
     out = stats.join(upserted, "run_id", "left").join(failed, "run_id", "left")
-    return out.select(
-        F.lit(feed.source).alias("source"), F.lit(feed.entity).alias("entity"), "run_id", "pages_fetched",
-        "records_fetched", up.alias("records_upserted"),
-        (F.col("records_fetched") - F.col("records_failed") - up).alias("records_deduped"),
-        "records_failed", derived_run_status(F.col("records_failed"), up).alias("status"),
-        F.lit(mode).alias("mode"), "started_at", "finished_at",
-        F.coalesce("failed_records", F.array().cast("array<struct<external_id:string,stage:string,error:string,raw_preview:string>>")).alias("failed_records"),
-    )
-
-
-def complete_reports(landed: DataFrame, rows: DataFrame, cursor_before: str | None = None, cursor_after: str | None = None,
-                     reason: str | None = None) -> DataFrame:
-    """Run-report rows (see :func:`run_report_rows`) in the full layout of run_reports.
-
-    Adds the first ``BATCHES_KEPT`` pages of each run as batches, the cursors, and the
-    flags of a full backfill that a stale cursor (``reason``) set off.
-    """
-    pages = landed.where(F.col("page") <= BATCHES_KEPT).groupBy("run_id", "page").agg(
-        F.count(F.lit(1)).cast("int").alias("size"), F.count_if(F.col("id").isNull()).alias("bad")
-    )
-    batches = pages.groupBy("run_id").agg(F.transform(
-        F.array_sort(F.collect_list(F.struct("page", "size", "bad"))),
-        lambda p: F.struct(
-            F.concat(F.lit("page-"), p["page"]).alias("batch_id"), p["size"].alias("size"),
-            F.when(p["bad"] == 0, "success").otherwise("partial").alias("status"),
-            F.when(p["bad"] > 0, "record_missing_id").alias("error"),
-        ),
-    ).alias("batches"))
-    full = rows.join(batches, "run_id", "left").withColumns({
-        "cursor_before": F.lit(cursor_before), "cursor_after": F.lit(cursor_after),
+    return in_report_layout(out.withColumns({
+        "source": F.lit(feed.source), "entity": F.lit(feed.entity), "mode": F.lit(mode), "records_upserted": up,
+        "records_deduped": F.col("records_fetched") - F.col("records_failed") - up,
+        "status": derived_run_status(F.col("records_failed"), up), "batches": F.transform("pages", lambda p: p["batch"]),
+        "cursor_before": F.lit(cursor_before), "cursor_after": F.lit(cursor_after), "full_backfill_reason": F.lit(reason),
         "stale_cursor_detected": F.lit(reason is not None), "full_backfill_triggered": F.lit(reason is not None),
-        "full_backfill_reason": F.lit(reason), "unmapped_statuses_seen": F.array(), "notified_at": F.lit(None),
-        "batches": F.coalesce("batches", F.array()),
-    })
-    return full.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in RUN_REPORTS])
-
-
-def failed_run_report(spark: SparkSession, feed: Feed, error: str) -> DataFrame:
-    """The run-report row of a feed whose sync broke off: nothing enqueued, one failure with its reason."""
-    failed = [(None, "sync", error[:PREVIEW_CHARS], None)]
-    return spark.createDataFrame(
-        [(feed.source, feed.entity, str(uuid.uuid4()), 0, 0, 0, 0, 1, "failed", failed)],
-        "source string, entity string, run_id string, pages_fetched int, records_fetched int, records_upserted int, "
-        "records_deduped int, records_failed int, status string, "
-        "failed_records array<struct<external_id:string,stage:string,error:string,raw_preview:string>>",
-    )
+    }))
+
+
+def in_report_layout(rows: DataFrame) -> DataFrame:
+    """Run-report rows with every column of run_reports; lists that are missing or null become empty."""
+    none = F.lit(None)
+    columns = {f.name: F.col(f.name) if f.name in rows.columns else none for f in RUN_REPORTS}
+    lists = {f.name for f in RUN_REPORTS if isinstance(f.dataType, T.ArrayType)}
+    return rows.select(*[
+        (F.coalesce(columns[f.name].cast(f.dataType), F.array().cast(f.dataType)) if f.name in lists else columns[f.name].cast(f.dataType)).alias(f.name)
+        for f in RUN_REPORTS
+    ])
+
+
+def failed_run_report(spark: SparkSession, feed: Feed, error: str, mode: str = "incremental", cursor: str | None = None,
+                      stale: bool = False) -> DataFrame:
+    """The report of a feed whose sync broke off or was refused: nothing enqueued, one failure with its reason."""
+    now = dt.datetime.now(dt.timezone.utc)
+    row = {
+        "run_id": str(uuid.uuid4()), "source": feed.source, "entity": feed.entity, "mode": mode, "started_at": now, "finished_at": now,
+        "cursor_before": cursor, "cursor_after": cursor, "stale_cursor_detected": stale, "full_backfill_triggered": mode == "full",
+        "full_backfill_reason": error if stale else None, "pages_fetched": 0, "records_fetched": 0, "records_upserted": 0,
+        "records_deduped": 0, "records_failed": 1, "failed_records": [(None, "sync", error[:PREVIEW_CHARS], None)], "batches": [],
+        "unmapped_statuses_seen": [], "status": "failed", "notified_at": None,
+    }
+    return spark.createDataFrame([tuple(row[f.name] for f in RUN_REPORTS)], RUN_REPORTS)
 
 
 def missing_id_pages(feed: Feed, landed: DataFrame) -> DataFrame:

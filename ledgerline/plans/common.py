@@ -1,9 +1,13 @@
-"""Shared pieces of the named jobs: default parameters, table access, sequence numbers."""
+"""Shared pieces of the named jobs: default parameters, table access, jobs that run side by side."""
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,22 +40,17 @@ def max_seq(outbox: DataFrame) -> int:
     return outbox.agg(F.coalesce(F.max("seq"), F.lit(0).cast("bigint"))).first()[0]
 
 
-# Every writer of outbox rows numbers them in steps of SEQ_WRITERS from an offset of its own,
-# so writers that start from the same stored maximum never give out the same seq.
-SEQ_WRITERS = 8
-SEQ_OFFSETS = {"charge_feed": 0, "deal_feed": 1, "contact_feed": 2, "calendar_feed": 3, "webhook_feed": 4}
+# Order in which records that land together enter the outbox.
+LANDING_ORDER = ["fetched_at", "run_id", "page", "external_id"]
 
 
-def with_increasing_seq(df: DataFrame, after: int, order: list[str], writer: str) -> DataFrame:
-    """Assign unique seq values above ``after`` (every stored seq) that grow in ``order``.
+def side_by_side(spark: SparkSession, jobs: dict[str, Callable[[], Any]]) -> dict[str, Any]:
+    """Run jobs at the same time, each in a scheduler pool of its own; what each returned, or the exception that ended it."""
 
-    The new rows are range-partitioned and sorted by ``order``; monotonically_increasing_id
-    then puts the partition index in the high bits and the row position in the low bits.
-    Values are unique and in landing order across the cluster without numbering in a
-    single task, but not dense. A retried task rewrites its whole output file with ids
-    of its own partition, so ids stay unique.
-    """
-    return df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("seq", (
-        F.lit(after - after % SEQ_WRITERS + SEQ_WRITERS + SEQ_OFFSETS[writer])
-        + F.monotonically_increasing_id() * SEQ_WRITERS
-    ))
+    def run(name: str) -> Any:
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", name)
+        return jobs[name]()
+
+    with ThreadPoolExecutor(len(jobs)) as threads:
+        started = {name: threads.submit(inheritable_thread_target(spark)(run), name) for name in jobs}
+        return {name: job.exception() or job.result() for name, job in started.items()}

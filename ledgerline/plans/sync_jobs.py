@@ -4,12 +4,17 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import sync
-from ledgerline.plans.common import DEFAULT_AS_OF, max_seq, run_store, tables, with_increasing_seq
+from ledgerline.operators.numbering import with_next_seq
+from ledgerline.plans.common import DEFAULT_AS_OF, LANDING_ORDER, max_seq, run_store, side_by_side, tables
+from ledgerline.schemas import SYNC_CURSORS
 from ledgerline.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -17,47 +22,67 @@ log = logging.getLogger(__name__)
 # Time cursor of the scheduled incremental charge sync.
 DEFAULT_CHARGE_CURSOR = "2026-01-01T00:00:00.000Z"
 OUTBOX_OUT = ["source", "entity", "external_id", "run_id", "raw_payload", "status", "attempts"]
+COUNTERS = ["pages_fetched", "records_fetched", "records_upserted", "records_deduped", "records_failed"]
+REPORT_COUNTS = ["source", "entity", "run_id", *COUNTERS, "status"]
 
 
-def append_to_outbox(store: TableStore, new_records: DataFrame, seq_floor: int, segment: str) -> DataFrame:
-    """Write records as a new outbox segment with seq values above ``seq_floor`` (the largest stored seq)."""
-    rows = with_increasing_seq(new_records, seq_floor, ["fetched_at", "run_id", "page", "external_id"], segment)
+def append_to_outbox(store: TableStore, new_records: DataFrame, last_seq: int) -> DataFrame:
+    """Append records to the outbox of ``store``, numbered from ``last_seq`` (the largest stored seq) on in landing order."""
+    rows = with_next_seq(new_records, last_seq, LANDING_ORDER, store, "numbered")
     return store.write(
         rows.select("seq", *OUTBOX_OUT, F.lit(None).cast("string").alias("last_error"),
                     F.current_timestamp().alias("created_at"), F.lit(None).cast("timestamp").alias("consumed_at")),
-        f"outbox/segment={segment}",
+        "outbox",
     )
 
 
-def advance_cursor(store: TableStore, cursors: DataFrame, source: str, entity: str, cursor: str | None,
-                   full: bool = False, step: str = "last") -> DataFrame:
-    """Write the cursor table with one feed's cursor advanced (a NULL cursor keeps the stored one)."""
-    hit = (F.col("source") == source) & (F.col("entity") == entity)
-    now = F.current_timestamp()
-    updated = cursors.select(
-        "source", "entity",
-        F.when(hit, F.coalesce(F.lit(cursor), F.col("cursor"))).otherwise(F.col("cursor")).alias("cursor"),
-        F.when(hit & F.lit(full), now).otherwise(F.col("last_full_sync_at")).alias("last_full_sync_at"),
-        F.when(hit & F.lit(full), now).otherwise(F.col("last_full_attempt_at")).alias("last_full_attempt_at"),
+def advance_cursors(store: TableStore, cursors: DataFrame, synced: list[tuple[sync.Feed, str | None, bool]],
+                    at: dt.datetime | None = None) -> DataFrame:
+    """Write the cursor table after some feeds were synced: (feed, next cursor, whether in full).
+
+    A null cursor keeps the stored one. A feed without a row gets one. ``at`` is the time of the sync, now by default.
+    """
+    rows = [(f.source, f.entity, cursor, full) for f, cursor, full in synced]
+    done = cursors.sparkSession.createDataFrame(rows, "source string, entity string, new_cursor string, full boolean")
+    now, hit = F.lit(at) if at else F.current_timestamp(), F.col("full").isNotNull()
+    return store.write(cursors.join(F.broadcast(done), ["source", "entity"], "full_outer").select(
+        "source", "entity", F.coalesce("new_cursor", "cursor").alias("cursor"),
+        F.when(F.col("full"), now).otherwise(F.col("last_full_sync_at")).alias("last_full_sync_at"),
+        F.when(F.col("full"), now).otherwise(F.col("last_full_attempt_at")).alias("last_full_attempt_at"),
         F.when(hit, now).otherwise(F.col("updated_at")).alias("updated_at"),
-    )
-    return store.write(updated, f"sync_cursors/{step}")
+    ), "sync_cursors")
+
+
+@dataclass(frozen=True)
+class Synced:
+    """What the sync of one feed found: its records that are new to the outbox, its run reports and its next cursor."""
+
+    new: DataFrame
+    reports: DataFrame
+    cursor: str | None
+
+
+def sync_feed(feed: sync.Feed, landed: DataFrame, outbox: DataFrame, store: TableStore, mode: str = "incremental",
+              cursor: str | None = None, reason: str | None = None) -> Synced:
+    """Write the new records of one feed, its run reports and its id-less records; nothing enters the outbox yet."""
+    new = store.write(sync.new_outbox_records(feed, landed, outbox), f"new/{feed.table}")
+    after = cursor
+    if feed.table == "charge_feed":
+        seen = sync.charges_since(landed.where(F.col("id").isNotNull()), None)
+        after = sync.next_cursor(seen, None if mode == "full" else cursor).first()["next_cursor"]
+    reports = store.write(sync.run_report_rows(feed, landed, new, mode, cursor, after, reason), f"run_reports/{feed.table}")
+    store.write(sync.quarantine(feed, landed), f"rejects/{feed.table}")
+    return Synced(new, reports, after)
 
 
 def _charge_sync(spark: SparkSession, data_dir: str, cursor: str | None, mode: str) -> DataFrame:
-    t = tables(spark, data_dir)
-    feed = sync.FEEDS_BY_TABLE["charge_feed"]
-    store = run_store(spark, f"sync_charges_{mode}")
-    seen = sync.charges_since(t("charge_feed"), cursor if mode == "incremental" else None)
-    with_id = seen.where(F.col("id").isNotNull())
-    outbox = t("outbox")
-    landed = t("charge_feed") if mode == "full" else seen
-    new = sync.new_outbox_records(feed, landed, outbox)
-    appended = append_to_outbox(store, new, max_seq(outbox), feed.table)
-    store.write(sync.run_report_rows(feed, landed, appended, mode), "run_reports")
-    nxt = sync.next_cursor(with_id, cursor if mode == "incremental" else None).first()["next_cursor"]
-    advance_cursor(store, t("sync_cursors"), feed.source, feed.entity, nxt, full=(mode == "full"))
-    return appended.select(*OUTBOX_OUT, F.lit(nxt).alias("next_cursor"))
+    t, full = tables(spark, data_dir), mode == "full"
+    feed, store = sync.FEEDS_BY_TABLE["charge_feed"], run_store(spark, f"sync_charges_{mode}")
+    landed = t("charge_feed") if full else sync.charges_since(t("charge_feed"), cursor)
+    done = sync_feed(feed, landed, t("outbox"), store, mode, cursor)
+    appended = append_to_outbox(store, done.new, max_seq(t("outbox")))
+    advance_cursors(store, t("sync_cursors"), [(feed, done.cursor, full)])
+    return appended.select(*OUTBOX_OUT, F.lit(done.cursor).alias("next_cursor"))
 
 
 def sync_charges_incremental(spark: SparkSession, data_dir: str, cursor: str = DEFAULT_CHARGE_CURSOR) -> DataFrame:
@@ -70,41 +95,39 @@ def sync_charges_full(spark: SparkSession, data_dir: str) -> DataFrame:
     return _charge_sync(spark, data_dir, None, "full")
 
 
-def sync_feeds(spark: SparkSession, data_dir: str, outbox: DataFrame, store: TableStore) -> list[DataFrame]:
-    """Append what all feeds landed to ``outbox`` as new segments in ``store``; the run reports of each feed.
+def sync_every_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append what all feeds landed to the outbox; the complete report of every landed run.
 
-    A feed that fails gets a report of its own and does not stop the others.
+    The feeds are synced side by side. One that fails gets a report of its own and does not
+    stop the others. Cursors move only after the records were appended.
     """
-    t = tables(spark, data_dir)
-    cursors, reports, seq_floor = t("sync_cursors"), [], max_seq(outbox)
+    t, store = tables(spark, data_dir), run_store(spark, "sync_all")
+    outbox = t("outbox")
+    done = side_by_side(spark, {f.table: lambda f=f: sync_feed(f, t(f.table), outbox, store) for f in sync.FEEDS})
+    reports, synced, new = [], [], []
     for feed in sync.FEEDS:
-        try:
-            landed = t(feed.table)
-            new = sync.new_outbox_records(feed, landed, outbox)
-            appended = append_to_outbox(store, new, seq_floor, feed.table)
-            seq_floor = max(seq_floor, max_seq(appended))
-            rows = sync.run_report_rows(feed, landed, appended)
-            report = store.write(sync.complete_reports(landed, rows), f"run_reports/{feed.table}")
-            store.write(sync.quarantine(feed, landed), "rejects", mode="append")
-            if feed.table == "charge_feed":
-                seen = sync.charges_since(landed.where(F.col("id").isNotNull()), None)
-                nxt = sync.next_cursor(seen, None).first()["next_cursor"]
-                cursors = advance_cursor(store, cursors, feed.source, feed.entity, nxt, step=feed.table)
-            reports.append(report)
-        except Exception as error:
-            log.exception("sync of %s failed; continuing with the other feeds", feed.table)
-            reports.append(store.write(sync.failed_run_report(spark, feed, str(error)), f"run_reports/{feed.table}_failed"))
-    return reports
+        result = done[feed.table]
+        if isinstance(result, Exception):
+            log.error("sync of %s failed; the other feeds go on", feed.table, exc_info=result)
+            reports.append(store.write(sync.failed_run_report(spark, feed, str(result)), f"run_reports_failed/{feed.table}"))
+        else:
+            reports.append(result.reports)
+            new.append(result.new)
+            synced.append((feed, result.cursor, False))
+    if new:
+        append_to_outbox(store, reduce(DataFrame.unionByName, new), max_seq(outbox))
+        advance_cursors(store, t("sync_cursors"), synced)
+    return reduce(DataFrame.unionByName, reports)
 
 
 def sync_all_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync all four feeds, each isolated from the others' failures; one run-report row per landed run."""
-    reports = sync_feeds(spark, data_dir, tables(spark, data_dir)("outbox"), run_store(spark, "sync_all"))
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r, allowMissingColumns=True)
-    return out.select("source", "entity", "run_id", "pages_fetched", "records_fetched", "records_upserted",
-                      "records_deduped", "records_failed", "status")
+    return sync_every_feed(spark, data_dir).select(*REPORT_COUNTS)
+
+
+def landed_run_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sync all feeds and list, for every landed run, all of its pages and its first failed records."""
+    return sync_every_feed(spark, data_dir).select(*REPORT_COUNTS, "batches", "failed_records")
 
 
 SCHEDULED_AS_OF = dt.datetime(2026, 7, 1, 1, tzinfo=dt.timezone.utc)
@@ -114,47 +137,59 @@ FEED_RESULT = (
 )
 
 
-def sync_from_stored_cursors(spark: SparkSession, data_dir: str, as_of: dt.datetime = SCHEDULED_AS_OF) -> DataFrame:
+def sync_from_stored_cursors(spark: SparkSession, data_dir: str, as_of: dt.datetime = SCHEDULED_AS_OF,
+                             store: TableStore | None = None) -> DataFrame:
     """The scheduled sync: every feed from its stored cursor; one row per feed.
 
     A stale cursor leads to a full backfill, or to a refusal when one was tried too
-    recently. New records are appended first, and only then is the cursor stored. A feed
-    that fails or is refused is reported too and does not stop the others.
+    recently. The attempt is stored before a backfill starts, so one that fails counts too. New
+    records are appended first, and only then are the cursors stored. A feed that fails or is
+    refused is reported too and does not stop the others. Runs that share a ``store`` follow each
+    other's cursors.
     """
-    t = tables(spark, data_dir)
-    store = run_store(spark, "sync_from_cursors")
-    cursors, outbox = t("sync_cursors"), t("outbox")
+    t, store = tables(spark, data_dir), store or run_store(spark, "sync_from_cursors")
+    latest = lambda name: store.read_current(name, SYNC_CURSORS) if store.pointers(name) else t(name).distinct()
+    cursors, outbox = latest("sync_cursors"), t("outbox")
+    run = TableStore(spark, store.path(f"runs/{uuid.uuid4().hex}"))
     # One row per feed.
-    modes = {(r.source, r.entity): r for r in sync.decide_sync_mode(cursors.distinct(), as_of).collect()}
-    floor, out = max_seq(outbox), []
+    modes = {(r.source, r.entity): r for r in sync.decide_sync_mode(cursors, as_of).collect()}
+    plans = {f.table: modes.get((f.source, f.entity)) for f in sync.FEEDS}
+    if any(p and p.mode == "full" for p in plans.values()):
+        tried = F.concat_ws("/", "source", "entity").isin(*[f"{s}/{e}" for (s, e), p in modes.items() if p.mode == "full"])
+        attempt = F.when(tried, F.lit(as_of)).otherwise(F.col("last_full_attempt_at"))
+        cursors = store.publish(cursors.withColumn("last_full_attempt_at", attempt), "sync_cursors")
+
+    def start(feed: sync.Feed) -> tuple[Synced, tuple]:
+        plan, landed = plans[feed.table], t(feed.table)
+        mode, reason, cursor = (plan.mode, plan.reason, plan.cursor) if plan else ("incremental", None, None)
+        if feed.table == "charge_feed" and mode == "incremental" and cursor is not None:
+            landed = sync.charges_since(landed, cursor)
+        done = sync_feed(feed, landed, outbox, run, mode, cursor, reason)
+        counted = done.reports.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in COUNTERS]).first()
+        return done, tuple(counted)
+
+    wanted = [f for f in sync.FEEDS if not (plans[f.table] and plans[f.table].mode == "refused")]
+    done = side_by_side(spark, {f.table: lambda f=f: start(f) for f in wanted})
+    out, synced, new = [], [], []
     for feed in sync.FEEDS:
-        plan = modes.get((feed.source, feed.entity))
+        plan, result = plans[feed.table], done.get(feed.table)
         mode, reason, cursor = (plan.mode, plan.reason, plan.cursor) if plan else ("incremental", None, None)
         counts, after, status = (0, 0, 0, 0, 1), cursor, "failed"
-        try:
-            if mode != "refused":
-                landed = t(feed.table)
-                if feed.table == "charge_feed" and mode == "incremental" and cursor is not None:
-                    landed = sync.charges_since(landed, cursor)
-                appended = append_to_outbox(store, sync.new_outbox_records(feed, landed, outbox), floor, feed.table)
-                if feed.table == "charge_feed":
-                    seen = sync.charges_since(landed.where(F.col("id").isNotNull()), None)
-                    after = sync.next_cursor(seen, None if mode == "full" else cursor).first()["next_cursor"]
-                rows = sync.run_report_rows(feed, landed, appended, mode)
-                store.write(sync.complete_reports(landed, rows, cursor, after, reason), f"run_reports/{feed.table}")
-                pages, fetched, failed = landed.agg(
-                    F.count_distinct("run_id", "page"), F.count(F.lit(1)), F.count_if(F.col("id").isNull())
-                ).first()
-                upserted = appended.count()
-                counts = (pages, fetched, upserted, fetched - failed - upserted, failed)
-                status = "success" if not failed else "partial" if upserted else "failed"
-                cursors = advance_cursor(store, cursors, feed.source, feed.entity, after, mode == "full", feed.table)
-        except Exception as error:
-            log.exception("sync of %s failed; continuing with the other feeds", feed.table)
-            reason, counts, after, status = str(error)[:200], (0, 0, 0, 0, 1), cursor, "failed"
-        if status == "failed" and not counts[1]:
-            store.write(sync.failed_run_report(spark, feed, reason or ""), f"run_reports_failed/{feed.table}")
+        if isinstance(result, tuple):
+            found, counts = result
+            after, failed, upserted = found.cursor, counts[4], counts[2]
+            status = "success" if not failed else "partial" if upserted else "failed"
+            new.append(found.new)
+            synced.append((feed, after, mode == "full"))
+        else:
+            if result is not None:
+                log.error("sync of %s failed; the other feeds go on", feed.table, exc_info=result)
+                reason = str(result)[:200]
+            run.write(sync.failed_run_report(spark, feed, reason or "", mode, cursor, bool(plan and plan.stale)), f"run_reports_failed/{feed.table}")
         out.append((feed.source, feed.entity, mode, reason, cursor, after, *counts, status))
+    if new:
+        append_to_outbox(run, reduce(DataFrame.unionByName, new), max_seq(outbox))
+        store.publish(advance_cursors(run, cursors, synced, as_of), "sync_cursors")
     return spark.createDataFrame(out, FEED_RESULT)
 
 
@@ -165,7 +200,7 @@ def missing_id_records(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = None
     for feed in sync.FEEDS:
         landed = t(feed.table)
-        store.write(sync.quarantine(feed, landed), "rejects", mode="append")
+        store.write(sync.quarantine(feed, landed), f"rejects/{feed.table}")
         p = sync.missing_id_pages(feed, landed)
         pages = p if pages is None else pages.unionByName(p)
     return pages

@@ -91,6 +91,15 @@ DLQ = _struct(
     ("outbox_seq", L), ("source", S), ("entity", S), ("external_id", S), ("run_id", S), ("payload", S),
     ("retry_count", I), ("error", S), ("created_at", TS),
 )
+REJECTS = _struct(
+    ("feed", S), ("run_id", S), ("page", I), ("fetched_at", TS), ("raw_preview", S), ("error", S),
+)
+DEAD_LETTERS = _struct(
+    ("dead_letter_id", L), ("source", S), ("entity", S), ("external_id", S), ("run_id", S), ("payload", S),
+    ("error", S), ("retry_count", I), ("created_at", TS),
+)
+DAILY_REVENUE = _struct(("day", T.DateType()), ("total_cents", L), ("txn_count", L))
+KEY_BITMAPS = _struct(("piece", L), ("bits", T.BinaryType()))
 
 TABLES = {
     "charge_feed": CHARGE_FEED,
@@ -100,6 +109,7 @@ TABLES = {
     "webhook_feed": WEBHOOK_FEED,
     "outbox": OUTBOX,
     "outbox_changes": OUTBOX_CHANGES,
+    "dead_letters": DEAD_LETTERS,
     "payment_changes": PAYMENT_CHANGES,
     "payments": PAYMENTS,
     "run_reports": RUN_REPORTS,

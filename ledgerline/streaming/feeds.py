@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.operators import sync
-from ledgerline.plans.common import max_seq, run_store, tables, with_increasing_seq
+from ledgerline.operators.numbering import with_next_seq
+from ledgerline.plans.common import LANDING_ORDER, max_seq, run_store, tables
 from ledgerline.plans.sync_jobs import OUTBOX_OUT
 from ledgerline.sources.tables import stream_table
 from ledgerline.store import TableStore
@@ -29,8 +30,8 @@ def stream_feed_sync(spark: SparkSession, data_dir: str, table: str, store: Tabl
     def handle(batch: DataFrame, batch_id: int) -> None:
         earlier = earlier_batches(store, "outbox", outbox.schema, batch_id)
         new = sync.new_outbox_records(feed, batch, outbox.unionByName(earlier))
-        floor = max(floor0, max_seq(earlier))
-        rows = with_increasing_seq(new, floor, ["fetched_at", "run_id", "page", "external_id"], table)
+        last = max(floor0, max_seq(earlier))
+        rows = with_next_seq(new, last, LANDING_ORDER, store, f"numbered/{batch_id}")
         rows.select("seq", *OUTBOX_OUT, "page").write.mode("overwrite").parquet(
             store.path(batch_name("outbox", batch_id))
         )

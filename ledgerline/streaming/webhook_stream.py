@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import upsert, webhooks
 from ledgerline.operators.normalize import normalize_outbox
-from ledgerline.plans.common import DEFAULT_AS_OF, max_seq, run_store, tables, with_increasing_seq
+from ledgerline.operators.numbering import with_next_seq
+from ledgerline.plans.common import DEFAULT_AS_OF, max_seq, run_store, tables
 from ledgerline.sources.tables import stream_table
 from ledgerline.store import TableStore
 from ledgerline.streaming.runner import batch_name, earlier_batches, run_batches
@@ -28,7 +29,8 @@ def stream_webhook_ingest(spark: SparkSession, data_dir: str, store: TableStore
         rows = webhooks.outbox_rows(webhooks.route(batch).dropDuplicates(list(webhooks.DELIVERY_KEY)))
         earlier = earlier_batches(store, "outbox", rows.select(*webhooks.DELIVERY_KEY, F.lit(0).cast("long").alias("seq")).schema, batch_id)
         rows = rows.join(earlier.drop("seq"), list(webhooks.DELIVERY_KEY), "left_anti")
-        rows = with_increasing_seq(rows, max(stored_max, max_seq(earlier)), ["received_at", "event_id", "delivery_attempt"], "webhook_feed")
+        last = max(stored_max, max_seq(earlier))
+        rows = with_next_seq(rows, last, ["received_at", "event_id", "delivery_attempt"], store, f"numbered/{batch_id}")
         rows.write.mode("overwrite").parquet(store.path(batch_name("outbox", batch_id)))
 
     run_batches(stream_table(spark, data_dir, "webhook_feed", files_per_batch), store, "ingest", handle)

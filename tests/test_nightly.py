@@ -9,8 +9,10 @@ import os
 import pytest
 
 from ledgerline import schemas
+from ledgerline.operators import revenue
 from ledgerline.plans.common import run_store
-from ledgerline.plans.nightly_jobs import SharedTables, nightly_ingest, run_nightly
+from ledgerline.plans.nightly_jobs import Warehouse, nightly_ingest, successive_ingests
+from ledgerline.shared_tables import Overtaken, SharedTables
 from ledgerline.streaming.webhook_stream import stream_webhook_payments
 from tests.helpers import T0, outbox_df, payments_df
 
@@ -48,40 +50,82 @@ def data_dir(spark, tmp_path):
     return str(tmp_path)
 
 
-def contents(state: SharedTables) -> list[list[str]]:
-    parts = state.outbox(), state.payments(), state.people_or_events("contacts"), state.people_or_events("events")
-    return [sorted(map(str, p.collect())) for p in parts]
+def contents(house: Warehouse) -> list[list[str]]:
+    return [sorted(map(str, house.rows(name).collect())) for name in ("outbox", "payments", "contacts", "events")]
+
+
+def recounted(house: Warehouse) -> bool:
+    """Whether the stored daily revenue is what a full count of the payments gives."""
+    full = revenue.revenue_breakdown(house.rows("payments"), "day")
+    return sorted(map(tuple, house.rows("daily_revenue").collect())) == sorted(map(tuple, full.collect()))
 
 
 def test_nightly_run_reaches_revenue_and_a_second_one_changes_nothing(spark, data_dir, tmp_path):
     root = f"{tmp_path}/state"
     weeks = [tuple(r) for r in nightly_ingest(spark, data_dir, root).collect()]
     assert weeks == [(MONDAY - dt.timedelta(days=7), 7, 1, 7, 1), (MONDAY, 100, 1, 340, 2)]
-    state = SharedTables(spark, data_dir, root)
+    state = Warehouse(spark, data_dir, root)
     first = contents(state)
     assert [len(x) for x in first] == [6, 3, 1, 0]
-    ends = {(r.external_id, r.run_id): (r.status, r.attempts) for r in state.outbox().collect()}
+    ends = {(r.external_id, r.run_id): (r.status, r.attempts) for r in state.rows("outbox").collect()}
     assert ends[("x2", "run-1")] == ("failed", 4)
     assert {v for k, v in ends.items() if k[0] != "x2"} == {("consumed", 0)}
-    stored = state.payments().where("external_id = 'c1'").first()
+    stored = state.rows("payments").where("external_id = 'c1'").first()
     assert stored.idempotency_key == "k-stripe-c1" and stored.ingested_at == T0.replace(tzinfo=None)
     again = [tuple(r) for r in nightly_ingest(spark, data_dir, root).collect()]
     assert [r[1:3] for r in again] == [r[3:] for r in again] == [r[3:] for r in weeks]
-    assert contents(state) == first
+    assert contents(state) == first and recounted(state)
+    state.compact()
+    assert contents(state) == first and recounted(state)
 
 
 def test_a_run_that_breaks_off_leaves_no_trace(spark, data_dir, tmp_path, monkeypatch):
-    state = SharedTables(spark, data_dir, f"{tmp_path}/state")
+    state = Warehouse(spark, data_dir, f"{tmp_path}/state")
     before = contents(state)
     with monkeypatch.context() as patch:
-        patch.setattr(SharedTables, "finish", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        patch.setattr(SharedTables, "commit", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
         with pytest.raises(RuntimeError, match="stopped"):
-            run_nightly(spark, data_dir, state)
+            state.ingest()
     assert contents(state) == before
-    run_nightly(spark, data_dir, state)
+    state.ingest()
     assert len(contents(state)[1]) == 3
 
 
+def test_of_two_overlapping_runs_one_starts_again(spark, data_dir, tmp_path, monkeypatch):
+    """The second run commits while the first one is at work."""
+    first, second = (Warehouse(spark, data_dir, f"{tmp_path}/state") for _ in range(2))
+    commit, tries = first.shared.commit, []
+
+    def late(*args):
+        tries.append(args[0].number)
+        if len(tries) == 1:
+            assert second.ingest().appended == 4
+        return commit(*args)
+
+    monkeypatch.setattr(first.shared, "commit", late)
+    assert first.ingest().records_read == 0 and tries == [0]
+    seqs = sorted(r.seq for r in first.rows("outbox").collect())
+    assert seqs == list(range(1, 7)) and first.shared.head().number == 1
+    with pytest.raises(Overtaken):
+        commit(first.shared.head().__class__(), [], {})
+
+
+def test_later_runs_take_only_what_landed_since(spark, data_dir, tmp_path):
+    root, hour = f"{tmp_path}/state", lambda h: T0 + dt.timedelta(hours=h)
+    runs = [tuple(r) for r in successive_ingests(spark, data_dir, (hour(1), hour(3), None, None), root).collect()]
+    # The contact landed first, then run a, then run b; the first run also drains what was pending.
+    assert runs == [(1, 1, 1, 2, 1, 157, 2), (2, 3, 2, 2, 0, 247, 3), (3, 2, 1, 1, 0, 347, 3), (4, 0, 0, 0, 0, 347, 3)]
+    house = Warehouse(spark, data_dir, root)
+    one = Warehouse(spark, data_dir, f"{tmp_path}/other")
+    one.ingest()
+    values = lambda h, name, *drop: sorted(map(str, h.rows(name).drop("ingested_at", "updated_at", *drop).collect()))
+    for name in ("payments", "contacts", "events", "daily_revenue"):
+        assert values(house, name) == values(one, name)
+    reports = {r.run_id: (r.records_fetched, r.records_failed, len(r.batches)) for r in house.rows("run_reports").collect()}
+    assert reports == {"a": (3, 1, 1), "b": (2, 0, 1), "k": (1, 0, 1)}
+    assert house.rows("rejects").count() == 1 and house.rows("dead_letters").count() == 1
+
+
 def delivery(event: str, hour: float, record: str | None, amount: str, kind: str = "charge.succeeded"):
     body = (record, "charge", amount, "usd", "succeeded", CREATED, None, None)
     return (event, kind, T0 + dt.timedelta(hours=hour), 1, "v", ((body),))

@@ -35,7 +35,8 @@ def test_new_outbox_records_dedup_per_run(spark):
     assert (rep["r1"]["records_fetched"], rep["r1"]["records_upserted"], rep["r1"]["records_deduped"]) == (3, 2, 1)
     assert rep["r1"]["pages_fetched"] == 2 and rep["r1"]["status"] == "success"
     assert (rep["r2"]["records_failed"], rep["r2"]["status"]) == (1, "partial")
-    assert rep["r2"]["failed_records"][0]["error"] == "record_missing_id"
+    assert rep["r2"]["failed_records"][0]["error"] == "record_missing_id: page 1"
+    assert [tuple(b) for b in rep["r1"]["batches"]] == [("r1:p1", 2, "success", None), ("r1:p2", 1, "success", None)]
     assert (rep["r3"]["records_upserted"], rep["r3"]["status"]) == (0, "success")
     pages = sync.missing_id_pages(feed, landed).collect()
     assert [(r["run_id"], r["page"], r["missing"], r["records"]) for r in pages] == [("r2", 1, 1, 2)]
