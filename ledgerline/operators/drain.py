@@ -73,13 +73,17 @@ def dead_letters(processed: DataFrame, now: Column | None = None) -> DataFrame:
     )
 
 
+COUNTERS = {"consumed": CONSUMED, "failed": RETRY, "dlq": DLQ}
+
+
+def counter_columns() -> list[Column]:
+    """Counts of consumed rows, of those left for a retry (failed) and of dead-lettered ones."""
+    return [F.count_if(F.col("outcome") == outcome).alias(name) for name, outcome in COUNTERS.items()]
+
+
 def drain_counters(outcomes: DataFrame) -> DataFrame:
-    """One row: consumed, failed (left for retry) and dlq counts of a pass."""
-    return outcomes.agg(
-        F.count_if(F.col("outcome") == CONSUMED).alias("consumed"),
-        F.count_if(F.col("outcome") == RETRY).alias("failed"),
-        F.count_if(F.col("outcome") == DLQ).alias("dlq"),
-    )
+    """One row with the counts of a pass (see :func:`counter_columns`)."""
+    return outcomes.agg(*counter_columns())
 
 
 def rejected_rows(normalized: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from ledgerline.functions.text import MAX_EPOCH_SECONDS, integer_text, iso_instant, iso_millis, truncate
 from ledgerline.operators.reports import FAILED_RECORDS_KEPT, derived_run_status
-from ledgerline.schemas import RUN_REPORTS
+from ledgerline.schemas import OUTBOX, RUN_REPORTS
 
 JSON_KEEP_NULLS = {"ignoreNullFields": "false"}
 # Slices a run's id-less records are ranked in before the final top-50 per run.
@@ -84,6 +84,15 @@ def feed_records(feed: Feed, landed: DataFrame) -> DataFrame:
     )
 
 
+def as_outbox(feed: Feed, landed: DataFrame) -> DataFrame:
+    """Every landed row as an outbox row for the normaliser, created when it was fetched. Rows without an id stay."""
+    none = {"seq": "long", "last_error": "string", "consumed_at": "timestamp"}
+    rows = feed_records(feed, landed).withColumnRenamed("fetched_at", "created_at").withColumns(
+        {"status": F.lit("pending"), "attempts": F.lit(0), **{c: F.lit(None).cast(t) for c, t in none.items()}}
+    )
+    return rows.select(*OUTBOX.names)
+
+
 def outbox_keys(outbox: DataFrame, feed: Feed) -> DataFrame:
     return outbox.where((F.col("source") == feed.source) & (F.col("entity") == feed.entity)).select(
         "source", "entity", "external_id", "run_id"

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators import drain, quality, revenue, upsert
 from ledgerline.operators.normalize import normalize_outbox, normalized_kind
 from ledgerline.operators.unified import current_outbox, merge_unified, state_changes
 from ledgerline.plans.common import DEFAULT_AS_OF, run_store, tables
+from ledgerline.plans.unified_tables import CONTACT_VALUES, EVENT_VALUES, merge_accepted, stored_unified, unified_rows
 from ledgerline.schemas import DLQ
 from ledgerline.store import TableStore
 
@@ -18,8 +19,6 @@ PAYMENT_COLUMNS = ["external_id", "idempotency_key", "amount_cents", "currency",
 CONTACT_COLUMNS = ["external_id", "idempotency_key", "first_name", "last_name", "email", "phone", "occurred_at"]
 EVENT_COLUMNS = ["external_id", "idempotency_key", "title", "description", "start_at", "end_at",
                  "event_status", "occurred_at"]
-CONTACT_VALUES = ["first_name", "last_name", "email", "phone", "raw", "occurred_at"]
-EVENT_VALUES = ["title", "description", "start_at", "end_at", "status", "raw", "occurred_at"]
 
 
 def _normalized(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
@@ -106,24 +105,25 @@ def run_drain_pass(spark: SparkSession, data_dir: str, store: TableStore | None
     """Process every pending outbox row once and write all outputs of the pass.
 
     Writes, below the run's folder: ``pass`` (pending rows with outcome and
-    normalised values), ``payments`` (merged table), ``contacts`` and ``events``
-    (accepted rows upserted), ``dlq``, ``outbox_changes`` (state-change log) and
-    ``counters``. Only pending rows are parsed; the pass is written once and every
-    other output is derived from the written pass.
+    normalised values), ``unified`` (payments, contacts and events with the accepted rows
+    merged in), ``dlq``, ``outbox_changes`` (state-change log) and ``counters``, which are
+    counted while the pass is written. Only pending rows are parsed, and neither the stored
+    tables nor consumed rows are read; every other output is derived from the written pass.
     """
     store = store or run_store(spark, "drain")
     t = tables(spark, data_dir)
     outbox = t("outbox")
     pending = outbox.where(F.col("status") == "pending")
-    processed = store.write(drain.with_outcome(normalize_outbox(pending, as_of)), "pass")
+    counted = Observation()
+    outcomes = drain.with_outcome(normalize_outbox(pending, as_of))
+    processed = store.write(outcomes.observe(counted, *drain.counter_columns()), "pass")
     now = F.current_timestamp()
 
-    batch = store.write(upsert.payment_batch(processed.where(F.col("outcome") == drain.CONSUMED)), "batch")
-    store.write(upsert.merge_payments(t("payments"), batch, now), "payments")
-    merge_people_and_events(spark, data_dir, processed, store)
+    merge_accepted(spark, data_dir, processed, store.path("unified"))
     store.write(drain.dead_letters(processed, now), "dlq", mode="append")
     store.write(state_changes(drain.next_outbox_state(processed, now), 1), "outbox_changes")
-    store.write(drain.drain_counters(processed), "counters")
+    counts = [counted.get.get(name, 0) for name in drain.COUNTERS]
+    store.write(spark.createDataFrame([tuple(counts)], ", ".join(f"{n} long" for n in drain.COUNTERS)), "counters")
     return store
 
 
@@ -188,37 +188,6 @@ def settle(spark: SparkSession, pending: DataFrame, store: TableStore, as_of: dt
         pass_no += 1
 
 
-def stored_unified(outbox: DataFrame, kind: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
-    """The contacts or events that consumed outbox rows have left behind: per key the accepted row of largest seq."""
-    source, entity = ("hubspot", "contacts") if kind == "contact" else ("gcal", "events")
-    consumed = outbox.where((F.col("source") == source) & (F.col("entity") == entity) & (F.col("status") == "consumed"))
-    rows = unified_rows(normalize_outbox(consumed, as_of), kind)
-    columns = [c for c in rows.columns if c not in ("source", "external_id", "consumed_at")]
-    return rows.groupBy("source", "external_id").agg(
-        F.max_by(F.struct(*columns), "seq").alias("l"), F.min("consumed_at").alias("ingested_at"),
-        F.max("consumed_at").alias("updated_at"),
-    ).select("source", "external_id", "l.*", "ingested_at", "updated_at")
-
-
-def unified_rows(normalized: DataFrame, kind: str) -> DataFrame:
-    """Accepted rows of a kind ('contact' or 'event') in the layout of its unified table, with their seq."""
-    rows = normalized.where((F.col("kind") == kind) & F.col("error").isNull()).withColumns(
-        {"raw": F.col("raw_payload"), "status": F.col("event_status")}
-    )
-    values = CONTACT_VALUES if kind == "contact" else EVENT_VALUES
-    return rows.select("seq", "source", "external_id", "idempotency_key", *values, "consumed_at")
-
-
-def merge_people_and_events(spark: SparkSession, data_dir: str, processed: DataFrame, store: TableStore) -> TableStore:
-    """Write ``contacts`` and ``events``: the stored tables with the accepted rows of ``processed`` merged in."""
-    outbox = tables(spark, data_dir)("outbox")
-    for name, kind, values in (("contacts", "contact", CONTACT_VALUES), ("events", "event", EVENT_VALUES)):
-        batch = upsert.latest_by(unified_rows(processed, kind), ["source", "external_id"], "seq", ["idempotency_key", *values, "seq"])
-        batch = store.write(batch, f"{name}_batch")
-        store.write(merge_unified(stored_unified(outbox, kind), batch, [*values, "seq"]), name)
-    return store
-
-
 def merge_contacts_and_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge pending contact and calendar records into the stored tables; both tables, with what happened to each row.
 
@@ -227,7 +196,12 @@ def merge_contacts_and_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     pending = tables(spark, data_dir)("outbox").where((F.col("status") == "pending") & F.col("entity").isin("contacts", "events"))
     store = run_store(spark, "merge_contacts_and_events")
-    merge_people_and_events(spark, data_dir, store.write(normalize_outbox(pending, DEFAULT_AS_OF), "parsed"), store)
+    parsed, outbox, keys = store.write(normalize_outbox(pending, DEFAULT_AS_OF), "parsed"), tables(spark, data_dir)("outbox"), ["source", "external_id"]
+    for name, kind, values in (("contacts", "contact", CONTACT_VALUES), ("events", "event", EVENT_VALUES)):
+        batch = store.write(upsert.latest_by(unified_rows(parsed, kind), keys, "seq", ["idempotency_key", *values, "seq"]), f"{name}_batch")
+        # Written first: the merge reads it twice, and it takes a parse of all consumed records.
+        stored = store.write(stored_unified(outbox, kind), f"{name}_stored")
+        store.write(merge_unified(stored, batch, [*values, "seq"]), name)
     out = None
     for name in ("contacts", "events"):
         hit = store.read(f"{name}_batch").select("source", "external_id", F.lit(True).alias("hit"))
@@ -246,17 +220,10 @@ def drain_until_settled(spark: SparkSession, data_dir: str) -> DataFrame:
     outbox = tables(spark, data_dir)("outbox")
     store = run_store(spark, "settle")
     settled = settle(spark, outbox.where(F.col("status") == "pending"), store)
-    merge_settled(spark, data_dir, store)
+    merge_accepted(spark, data_dir, store.read("parsed"), store.path("unified"))
     return settled
 
 
-def merge_settled(spark: SparkSession, data_dir: str, store: TableStore) -> None:
-    """Merge what a settled drain accepted into payments, contacts and events."""
-    batch = upsert.payment_batch(store.read("parsed"))
-    store.write(upsert.merge_payments(tables(spark, data_dir)("payments"), store.write(batch, "batch")), "payments")
-    merge_people_and_events(spark, data_dir, store.read("parsed"), store)
-
-
 # ---------------------------------------------------------------- upserts
 
 

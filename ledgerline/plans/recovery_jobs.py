@@ -9,7 +9,8 @@ from ledgerline.operators import upsert
 from ledgerline.operators.drain import CONSUMED
 from ledgerline.operators.unified import current_outbox, with_changes
 from ledgerline.plans.common import run_store, tables
-from ledgerline.plans.outbox_jobs import merge_settled, settle
+from ledgerline.plans.outbox_jobs import settle
+from ledgerline.plans.unified_tables import merge_accepted
 
 KEYS = ["source", "external_id"]
 
@@ -40,7 +41,7 @@ def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     dead = outbox_current_view(spark, data_dir).where(F.col("status") == "failed").drop("changes")
     store = run_store(spark, "replay_dead_letters")
     settled = settle(spark, dead.withColumns({"status": F.lit("pending"), "attempts": F.lit(0)}), store)
-    merge_settled(spark, data_dir, store)
+    merge_accepted(spark, data_dir, store.read("parsed"), store.path("unified"))
     parsed = store.read("parsed")
     state = settled.join(parsed.select("seq", "error"), "seq")
     store.write(state.select("seq", F.col("final_status").alias("status"), F.col("final_attempts").alias("attempts"),

@@ -65,6 +65,12 @@ EVENTS = _struct(
     ("start_at", TS), ("end_at", TS), ("status", S), ("raw", S), ("occurred_at", TS), ("ingested_at", TS),
     ("updated_at", TS),
 )
+# Earlier layouts: contacts without a phone, events without description, status and occurred_at.
+CONTACTS_BEFORE_PHONE = T.StructType([f for f in CONTACTS if f.name != "phone"])
+EVENTS_BEFORE_STATUS = _struct(
+    ("source", S), ("external_id", S), ("idempotency_key", S), ("title", S), ("starts_at", TS), ("ends_at", TS), ("raw", S),
+    ("ingested_at", TS), ("updated_at", TS),
+)
 FAILED_RECORD = _struct(("external_id", S), ("stage", S), ("error", S), ("raw_preview", S))
 BATCH = _struct(("batch_id", S), ("size", I), ("status", S), ("error", S))
 RUN_REPORTS = _struct(
@@ -99,6 +105,9 @@ DEAD_LETTERS = _struct(
     ("error", S), ("retry_count", I), ("created_at", TS),
 )
 DAILY_REVENUE = _struct(("day", T.DateType()), ("total_cents", L), ("txn_count", L))
+RESTATED_REVENUE = _struct(
+    ("day", T.DateType()), ("removed_cents", L), ("removed_count", L), ("added_cents", L), ("added_count", L),
+)
 KEY_BITMAPS = _struct(("piece", L), ("bits", T.BinaryType()))
 
 TABLES = {

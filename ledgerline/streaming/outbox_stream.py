@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from ledgerline.operators import upsert
 from ledgerline.operators.normalize import normalize_outbox, payment_rows
 from ledgerline.plans.common import DEFAULT_AS_OF, run_store, tables
-from ledgerline.plans.outbox_jobs import merge_settled, settle
+from ledgerline.plans.outbox_jobs import settle
+from ledgerline.plans.unified_tables import merge_accepted
 from ledgerline.sources.tables import stream_table
 from ledgerline.store import TableStore
 from ledgerline.streaming.runner import batch_name, run_batches
@@ -42,7 +43,7 @@ def stream_drain(spark: SparkSession, data_dir: str, store: TableStore | None =
 def drain_outbox_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream-drain the outbox and merge what it accepts into the unified tables; where each initially pending row ended."""
     store = stream_drain(spark, data_dir)
-    merge_settled(spark, data_dir, store)
+    merge_accepted(spark, data_dir, store.read("parsed"), store.path("unified"))
     return store.read("settled").select("seq", "final_status", "final_attempts", "passes")
 
 

@@ -7,6 +7,7 @@ import pytest
 from ledgerline.plans import outbox_jobs as O
 from ledgerline.plans import recovery_jobs as Y
 from ledgerline.plans import revenue_jobs as R
+from ledgerline.plans import review_jobs as V
 from ledgerline.plans import run_jobs as J
 from ledgerline.plans import sync_jobs as S
 from ledgerline.plans import webhook_jobs as W
@@ -78,6 +79,11 @@ CASES = [
     (S.sync_all_feeds, S.SYNC_ALL_FEEDS_SQL, ()),
     (W.route_webhook_events, W.ROUTE_WEBHOOK_EVENTS_SQL, ()),
     (W.webhook_redelivery_conflicts, W.WEBHOOK_REDELIVERY_CONFLICTS_SQL, ()),
+    (V.refunds_against_charges, V.REFUNDS_AGAINST_CHARGES_SQL, ()),
+    (V.revenue_as_known, V.REVENUE_AS_KNOWN_SQL, ()),
+    (V.payments_behind_source, V.PAYMENTS_BEHIND_SOURCE_SQL, ()),
+    (V.dead_letter_trend, V.DEAD_LETTER_TREND_SQL, ()),
+    (revenue_stream.revenue_restatements, revenue_stream.REVENUE_RESTATEMENTS_SQL, ()),
     (O.contacts_sharing_email, O.CONTACTS_SHARING_EMAIL_SQL, ()),
 ]
 
