@@ -1,11 +1,7 @@
-"""Payment webhook deliveries: routing to charge / refund records and 24-hour event-id dedup."""
+"""Payment webhook deliveries: routing to charge / refund records."""
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +10,6 @@ CHARGE_TYPES = ("charge.succeeded", "charge.updated", "charge.failed", "charge.c
                 "charge.refunded")
 REFUND_TYPES = ("refund.created", "refund.updated")
 DELIVERY_KEY = ("event_id", "received_at", "delivery_attempt")
-TTL = dt.timedelta(hours=24)
 
 
 def webhook_kind(type_col: Column) -> Column:
@@ -66,44 +61,14 @@ def outbox_rows(routed: DataFrame) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- 24-hour dedup
-
-def _accepted_times(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Of rows (event, at) in that order, those that pass the 24-hour rule. Only the last accepted row is held."""
-    ttl = TTL // dt.timedelta(microseconds=1)
-    event, last, begun = None, None, False
-    for batch in batches:
-        passed = []
-        for this, at in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            accept = not begun or this != event or last is None or at - last >= ttl
-            if accept:
-                event, last, begun = this, at, True
-            passed.append(accept)
-        yield batch.filter(pa.array(passed, pa.bool_()))
-
-
-def accepted_deliveries(deliveries: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
-    """Deliveries that pass the 24-hour rule: the first of an event id, and each that comes
-    24 hours or more after the last accepted one. Equal received_at counts once. Columns
-    named in ``carried`` come along.
-
-    The rule reads ids and times only, row by row, so an event id may have any number of deliveries.
-    """
-    own = ("delivery_attempt", "type", *carried)
-    times = deliveries.select(F.col("event_id").alias("event"), F.unix_micros("received_at").alias("at")).distinct()
-    accepted = times.repartition("event").sortWithinPartitions("event", "at").mapInArrow(_accepted_times, "event string, at long")
-    once = deliveries.groupBy("event_id", "received_at").agg(F.min(F.struct(*own)).alias("d"))
-    same = F.col("event_id").eqNullSafe(F.col("event")) & F.unix_micros("received_at").eqNullSafe(F.col("at"))
-    return once.join(accepted, same, "left_semi").select("event_id", "received_at", *[F.col(f"d.{c}") for c in own])
-
-
-def delivered_records(accepted: DataFrame) -> DataFrame:
-    """Accepted deliveries (event_id, received_at, type, raw_payload) as outbox records for the normaliser.
+def delivered_records(deliveries: DataFrame) -> DataFrame:
+    """Deliveries (event_id, received_at, delivery_attempt, type, raw_payload) as outbox records for the normaliser.
 
-    The event id stands as the run that brought the record, its arrival as the creation time.
+    The event id stands as the run that brought the record, its arrival as the creation time,
+    and the delivery attempt as the seq. Types that report no payment are left out.
     """
-    return accepted.where(webhook_kind(F.col("type")).isNotNull()).select(
-        F.lit(None).cast("long").alias("seq"), F.lit("stripe").alias("source"), F.lit("payments").alias("entity"),
+    return deliveries.where(webhook_kind(F.col("type")).isNotNull()).select(
+        F.col("delivery_attempt").cast("long").alias("seq"), F.lit("stripe").alias("source"), F.lit("payments").alias("entity"),
         F.lit(None).cast("string").alias("external_id"), "raw_payload", F.lit("pending").alias("status"),
         F.lit(0).alias("attempts"), F.lit(None).cast("string").alias("last_error"), F.col("event_id").alias("run_id"),
         F.col("received_at").alias("created_at"), F.lit(None).cast("timestamp").alias("consumed_at"),

@@ -32,7 +32,7 @@ def payments_behind_source(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tables(spark, data_dir)
     seen = [sync.as_outbox(sync.FEEDS_BY_TABLE[name], t(name)) for name in ("charge_feed", "deal_feed")]
     payload = webhooks.webhook_payload(webhooks.webhook_kind(F.col("type"))).alias("raw_payload")
-    seen.append(webhooks.delivered_records(t("webhook_feed").select("event_id", "received_at", "type", payload)))
+    seen.append(webhooks.delivered_records(t("webhook_feed").select(*webhooks.DELIVERY_KEY, "type", payload)))
     return review.behind_source(t("payments"), _accepted_payments(reduce(DataFrame.unionByName, seen)))
 
 

@@ -10,14 +10,17 @@ from pyspark.sql import types as T
 
 from ledgerline.store import TableStore
 
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def run_batches(stream: DataFrame, store: TableStore, name: str,
                 handle: Callable[[DataFrame, int], None], output_mode: str = "append") -> None:
     """Process every micro-batch of ``stream`` with ``handle`` until the input available now is consumed.
 
-    Progress is checkpointed in ``<store>/_checkpoints/<name>``: running this again
+    Keyed state is kept in RocksDB, so it may be larger than memory. Progress is checkpointed in ``<store>/_checkpoints/<name>``: running this again
     with the same store resumes after the last committed micro-batch.
     """
+    stream.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     query = (
         stream.writeStream
         .outputMode(output_mode)

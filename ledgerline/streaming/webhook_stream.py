@@ -11,6 +11,7 @@ from ledgerline.operators.numbering import with_next_seq
 from ledgerline.plans.common import DEFAULT_AS_OF, max_seq, run_store, tables
 from ledgerline.sources.tables import stream_table
 from ledgerline.store import TableStore
+from ledgerline.streaming.event_dedup import counting_deliveries, decisions
 from ledgerline.streaming.runner import batch_name, earlier_batches, run_batches
 
 
@@ -48,65 +49,51 @@ def stream_ttl_dedup(spark: SparkSession, data_dir: str, store: TableStore | Non
                      files_per_batch: int | None = None) -> TableStore:
     """Judge webhook deliveries by the 24-hour rule as they arrive, in whatever order that is.
 
-    Each micro-batch stores its deliveries and judges every event id it touches again,
-    over all deliveries of that id so far. A late delivery thus changes the decisions
-    after it, and the outcome does not depend on the order or split of the files.
+    What earlier deliveries of an event id mean for later ones is kept as state of the stream.
+    A micro-batch reads its own deliveries and writes the ``decisions`` that they change.
     """
     tables(spark, data_dir)
     store = store or run_store(spark, "webhook_ttl_dedup")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        arrived = batch.select(*webhooks.DELIVERY_KEY, "type").distinct()
-        arrived.write.mode("overwrite").parquet(store.path(batch_name("deliveries", batch_id)))
-        known = earlier_batches(store, "deliveries", arrived.schema, batch_id + 1)
-        touched = known.join(arrived.select("event_id").distinct(), "event_id", "left_semi")
-        webhooks.accepted_deliveries(touched).write.mode("overwrite").parquet(store.path(batch_name("accepted", batch_id)))
+        batch.write.mode("overwrite").parquet(store.path(batch_name("decisions", batch_id)))
 
-    run_batches(stream_table(spark, data_dir, "webhook_feed", files_per_batch), store, "ttl_dedup", handle)
+    run_batches(decisions(stream_table(spark, data_dir, "webhook_feed", files_per_batch)), store, "ttl_dedup", handle)
     return store
 
 
-def current_decisions(accepted: DataFrame) -> DataFrame:
-    """Of each event id, the deliveries accepted when it was last judged."""
-    last = accepted.groupBy("event_id").agg(F.max("batch_id").alias("batch_id"))
-    return accepted.join(last, ["event_id", "batch_id"], "left_semi")
-
-
 def webhook_ttl_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliveries accepted by the 24-hour event-id dedup."""
-    return current_decisions(stream_ttl_dedup(spark, data_dir).read("accepted")).select(
-        "event_id", "received_at", "delivery_attempt", "type"
-    )
+    """Deliveries accepted by the 24-hour event-id dedup; of those received at one time, the first attempt."""
+    accepted = counting_deliveries(stream_ttl_dedup(spark, data_dir).read("decisions"))
+    once = tables(spark, data_dir)("webhook_feed").groupBy("event_id", "received_at").agg(F.min(F.struct("delivery_attempt", "type")).alias("d"))
+    return once.join(accepted, ["event_id", "received_at"], "left_semi").select("event_id", "received_at", "d.*")
 
 
 def stream_webhook_payments(spark: SparkSession, data_dir: str, store: TableStore | None = None,
                             files_per_batch: int | None = None) -> TableStore:
     """Merge the payments that webhook deliveries report, each event counted by the 24-hour rule.
 
-    A micro-batch judges every event id that it touches over all its deliveries so far,
-    and parses what it accepts (``records``). Of each event only the last judgement
-    counts, and of each payment the delivery received last, so neither the order nor the
-    split of the files changes the result. Writes the merged ``payments``, the rows
-    merged (``batch``) and the rejected deliveries with their reason (``dlq``).
+    One stream judges deliveries (:func:`stream_ttl_dedup`), another parses them (``records``);
+    neither reads what came before. Of each event the deliveries that count by now are merged, and
+    of each payment the one received last, so neither the order nor the split of the files
+    changes the result. Writes the merged ``payments``, the rows merged (``batch``) and the
+    rejected deliveries with their reason (``dlq``).
     """
     payments = tables(spark, data_dir)("payments")
-    store = store or run_store(spark, "webhook_payments")
+    store = stream_ttl_dedup(spark, data_dir, store or run_store(spark, "webhook_payments"), files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         payload = webhooks.webhook_payload(webhooks.webhook_kind(F.col("type"))).alias("raw_payload")
         arrived = batch.select(*webhooks.DELIVERY_KEY, "type", payload).distinct()
-        arrived.write.mode("overwrite").parquet(store.path(batch_name("deliveries", batch_id)))
-        known = earlier_batches(store, "deliveries", arrived.schema, batch_id + 1)
-        touched = known.join(arrived.select("event_id").distinct(), "event_id", "left_semi")
-        accepted = webhooks.accepted_deliveries(touched, ("raw_payload",))
-        accepted.write.mode("overwrite").parquet(store.path(batch_name("accepted", batch_id)))
-        judged = spark.read.schema(accepted.schema).parquet(store.path(batch_name("accepted", batch_id)))
-        records = normalize_outbox(webhooks.delivered_records(judged), DEFAULT_AS_OF)
+        records = normalize_outbox(webhooks.delivered_records(arrived), DEFAULT_AS_OF)
         records.write.mode("overwrite").parquet(store.path(batch_name("records", batch_id)))
 
     run_batches(stream_table(spark, data_dir, "webhook_feed", files_per_batch), store, "payments", handle)
-    last = store.read("accepted").groupBy(F.col("event_id").alias("run_id")).agg(F.max("batch_id").alias("batch_id"))
-    records = store.read("records").join(last, ["run_id", "batch_id"], "left_semi")
+    counts = counting_deliveries(store.read("decisions")).toDF("run_id", "created_at")
+    records = store.read("records").join(counts, ["run_id", "created_at"], "left_semi")
+    values = [c for c in records.columns if c not in ("run_id", "created_at", "seq", "batch_id")]
+    records = store.write(records.groupBy("run_id", "created_at").agg(F.min_by(F.struct(*values), F.struct("seq", "raw_payload")).alias("r"))
+                          .select("run_id", "created_at", "r.*"), "counted")
     store.write(records.where("error IS NOT NULL").select(
         F.col("run_id").alias("event_id"), F.col("created_at").alias("received_at"), F.col("raw_payload").alias("payload"), "error"
     ), "dlq")
