@@ -42,3 +42,16 @@ def with_known(rows: DataFrame, keys: list[str], bitmaps: DataFrame, pieces: int
     byte = F.conv(F.hex(F.substring(F.col("bits"), (F.floor(F.col("_bit") / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
     known = F.coalesce(byte.bitwiseAND(F.pow(F.lit(2), F.pmod("_bit", F.lit(8))).cast("int")) != 0, F.lit(False))
     return placed.join(merged_bitmaps(bitmaps), F.col("_piece") == F.col("piece"), "left").select(*rows.columns, known.alias("known"))
+
+
+def without_held(rows: DataFrame, keys: list[str], held: DataFrame) -> DataFrame:
+    """Rows (with ``known``, see :func:`with_known`) whose key ``held`` does not have.
+
+    Only the known ones are compared. They are the build side, so ``held`` is read but not
+    shuffled for them; if there are none it is not even read.
+    """
+    fresh, known = rows.where("NOT known").drop("known"), rows.where("known").drop("known")
+    if known.isEmpty():
+        return fresh
+    found = held.select(*keys).join(known.select(*keys), keys, "left_semi")
+    return fresh.unionByName(known.join(found, keys, "left_anti"))

@@ -15,6 +15,7 @@ produce it) and 'other' (an entity the jobs do not handle: consumed, nothing wri
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Collection
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,13 +81,14 @@ def _show(c: Column) -> Column:
     return F.coalesce(c, F.lit("null"))
 
 
-def normalize_outbox(outbox: DataFrame, as_of: dt.datetime) -> DataFrame:
+def normalize_outbox(outbox: DataFrame, as_of: dt.datetime, columns: Collection[str] | None = None) -> DataFrame:
     """Normalise every outbox row.
 
     Returns the outbox columns (``external_id`` renamed ``outbox_external_id`` and
     ``status`` renamed ``outbox_status``), ``kind``, ``error`` and the unified
     columns of :data:`UNIFIED_COLUMNS`. ``as_of`` is the instant used as the start
-    of a calendar event that has neither a start nor a creation time.
+    of a calendar event that has neither a start nor a creation time. With ``columns`` only
+    these, seq, kind and error are worked out.
     """
     raw = F.col("raw_payload")
     base = outbox.withColumnsRenamed({"external_id": "outbox_external_id", "status": "outbox_status"}).withColumn(
@@ -183,7 +185,7 @@ def normalize_outbox(outbox: DataFrame, as_of: dt.datetime) -> DataFrame:
 
     # Stage 3: the unified columns of accepted rows. They leave through a generator, which
     # filters do not pass: a filter on them would otherwise repeat the whole parse.
-    return out.select(F.inline(F.array(F.struct(
+    made = out.select(
         "seq", "source", "entity", "outbox_external_id", "raw_payload", "outbox_status", "attempts",
         "last_error", "run_id", "created_at", "consumed_at", "kind", "error",
         accepted(payload_id).alias("external_id"),
@@ -209,7 +211,9 @@ def normalize_outbox(outbox: DataFrame, as_of: dt.datetime) -> DataFrame:
         accepted(F.when(k == "event", e_start)).alias("start_at"),
         accepted(F.when(k == "event", e_end)).alias("end_at"),
         accepted(F.when(k == "event", F.coalesce(je["status"], F.lit("confirmed")))).alias("event_status"),
-    ))))
+    )
+    wanted = made.columns if columns is None else [c for c in made.columns if c in {"seq", "kind", "error", *columns}]
+    return made.select(F.inline(F.array(F.struct(*wanted))))
 
 
 def payment_rows(normalized: DataFrame) -> DataFrame:

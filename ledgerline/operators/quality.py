@@ -61,14 +61,29 @@ JSON_TOKEN = re.compile(
 )
 
 
+# A private member name, or an escape that may spell one.
+MAY_BE_PRIVATE = re.compile(r'"(?:' + "|".join(sorted(PII_KEYS)) + r')"|\\u')
+
+
+def _refuse(constant: str) -> None:
+    raise ValueError(f"{constant} is not JSON")
+
+
 def redact_json_text(text: str | None) -> str | None:
     """Redact one JSON document by member name; None when the text is not valid JSON.
 
     Reads the text token by token and replaces only the redacted values; all else stays
-    as written, whatever its depth, number format or escapes.
+    as written, whatever its depth, number format or escapes. A text that names no private member
+    only has to be valid, which the JSON parser of the standard library tells much faster.
     """
     if text is None:
         return None
+    if not MAY_BE_PRIVATE.search(text):
+        try:
+            json.loads(text, parse_int=str, parse_float=str, parse_constant=_refuse)
+            return text
+        except (ValueError, RecursionError):
+            pass  # Not valid, or nested too deeply for that parser: the walk below decides.
     out, copied, at, end = [], 0, 0, len(text.rstrip(" \t\n\r"))
     open_: list[str] = []
     expect, hide = "value", None  # hide: (depth, start) of the value being replaced

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from ledgerline import schemas
 from ledgerline.operators import drain, revenue, sync
 from ledgerline.operators.daily_totals import moved_revenue, updated_totals
-from ledgerline.operators.key_filter import key_bitmaps, merged_bitmaps, pieces_for, with_known
+from ledgerline.operators.key_filter import key_bitmaps, merged_bitmaps, pieces_for, with_known, without_held
 from ledgerline.operators.normalize import normalize_outbox
 from ledgerline.operators.numbering import with_next_seq
 from ledgerline.plans.common import DEFAULT_AS_OF, LANDING_ORDER, UTC, run_store, side_by_side, tables
@@ -51,14 +51,15 @@ class Warehouse:
         if name in self.unified:
             return self.shared.keyed(seen, self.unified[name])
         if name == "daily_revenue":
-            parts = seen.of(name)
-            return self.shared.read(parts, schemas.DAILY_REVENUE) if parts else in_layout(revenue.revenue_breakdown(self.stored("payments"), "day"), schemas.DAILY_REVENUE)
+            if parts := seen.of(name):
+                return self.shared.read(parts, schemas.DAILY_REVENUE)
+            return in_layout(revenue.revenue_breakdown(self.rows("payments", seen), "day"), schemas.DAILY_REVENUE)
         added = self.shared.read(seen.of(name), LOGS[name])
         if name != "outbox":
             return added
         # The first ingest settles all rows that were pending, and writes them as they then are.
         stored = self.stored("outbox")
-        return (stored.where("status <> 'pending'") if seen.number else stored).unionByName(added)
+        return (stored.where("status <> 'pending'") if begun(seen) else stored).unionByName(added)
 
     # ---------------------------------------------------------------- one ingest
 
@@ -94,8 +95,8 @@ class Warehouse:
                 positions[feed.table] = reached
                 new.append(found)
                 logs += parts
-        pending = None if seen.number else self.stored("outbox").where("status = 'pending'")
-        if seen.number and not new and not logs:
+        pending = None if begun(seen) else self.stored("outbox").where("status = 'pending'")
+        if begun(seen) and not new and not logs:
             return Ingested()
         appended = reduce(DataFrame.unionByName, new).withColumns({"created_at": F.current_timestamp()}) if new else None
         if appended is not None:
@@ -118,7 +119,7 @@ class Warehouse:
         if appended is not None:
             keys = key_bitmaps(work.read("numbered"), sync.OUTBOX_KEY, pieces)
             after = replace(after, parts=(*after.parts, *shared.write("outbox_keys", in_layout(keys, schemas.KEY_BITMAPS))))
-        if not seen.number:
+        if not begun(seen):
             after = replace(after, parts=(*after.parts, *shared.write("outbox_keys", bitmaps)))
         for table in self.unified.values():
             after = shared.folded(after, table)
@@ -127,7 +128,7 @@ class Warehouse:
 
     def _known_keys(self, seen: Snapshot, work: TableStore) -> tuple[int, DataFrame, int]:
         """Bitmaps of the keys that the outbox holds, their length in pieces, and the largest seq."""
-        if seen.number:
+        if begun(seen):
             return seen.values["key_pieces"], self.shared.read(seen.of("outbox_keys"), schemas.KEY_BITMAPS), seen.values["last_seq"]
         count, last = self.stored("outbox").agg(F.count(F.lit(1)), F.coalesce(F.max("seq"), F.lit(0))).first()
         pieces = pieces_for(count)
@@ -149,20 +150,11 @@ class Warehouse:
         candidates = work.write(with_known(sync.landed_records(feed, counted), sync.OUTBOX_KEY, bitmaps, pieces), f"candidates/{feed.table}")
         if not (rows := read.get.get("rows", 0)):
             return None, 0, position, []
-        new = work.write(self._unknown(candidates, seen), f"new/{feed.table}")
+        new = work.write(without_held(candidates, sync.OUTBOX_KEY, self.rows("outbox", seen)), f"new/{feed.table}")
         reports = self.shared.write("run_reports", sync.run_report_rows(feed, landed, new))
         rejects = self.shared.write("rejects", in_layout(sync.quarantine(feed, landed), schemas.REJECTS))
         return new, rows, read.get["reached"], reports + rejects
 
-    def _unknown(self, candidates: DataFrame, seen: Snapshot) -> DataFrame:
-        """Candidates whose key the outbox does not hold. Only those that the bitmaps know are compared with it."""
-        fresh, known = candidates.where("NOT known").drop("known"), candidates.where("known").drop("known")
-        if known.isEmpty():
-            return fresh
-        # The few known keys are the build side, so the outbox is read but not shuffled for them.
-        held = self.rows("outbox", seen).select(*sync.OUTBOX_KEY).join(known.select(*sync.OUTBOX_KEY), sync.OUTBOX_KEY, "left_semi")
-        return fresh.unionByName(known.join(held, sync.OUTBOX_KEY, "left_anti"))
-
     def _with_daily(self, seen: Snapshot, after: Snapshot, touched: set[int], changes: list) -> Snapshot:
         """Daily revenue after a merge, from the merged payments before and after it; no other payment is read."""
         payments = self.unified["payments"]
@@ -195,6 +187,11 @@ class Warehouse:
                 log.info("another run committed during the compaction; starting again")
 
 
+def begun(seen: Snapshot) -> bool:
+    """Whether an ingest has committed before; other jobs may have."""
+    return "last_seq" in seen.values
+
+
 def in_full_layout(records: DataFrame) -> DataFrame:
     """Records with a seq as outbox rows."""
     none = {"last_error": F.lit(None), "consumed_at": F.lit(None)}

@@ -22,12 +22,12 @@ EVENT_COLUMNS = ["external_id", "idempotency_key", "title", "description", "star
 
 
 def _normalized(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
-                source: str | None = None, entity: str | None = None) -> DataFrame:
-    """Normalised outbox rows; a source and entity are filtered before the parse, in the scan."""
+                source: str | None = None, entity: str | None = None, columns: list[str] | None = None) -> DataFrame:
+    """Normalised outbox rows; a source and entity are filtered before the parse, in the scan. ``columns`` are those wanted."""
     outbox = tables(spark, data_dir)("outbox")
     if source:
         outbox = outbox.where((F.col("source") == source) & (F.col("entity") == entity))
-    return normalize_outbox(outbox, as_of)
+    return normalize_outbox(outbox, as_of, columns)
 
 
 # ---------------------------------------------------------------- normalisation views
@@ -35,27 +35,27 @@ def _normalized(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT
 
 def normalize_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Charge payloads of the outbox as unified payment rows, or rejected with a reason."""
-    return normalized_kind(_normalized(spark, data_dir, source="stripe", entity="payments"), ("charge",), PAYMENT_COLUMNS)
+    return normalized_kind(_normalized(spark, data_dir, source="stripe", entity="payments", columns=PAYMENT_COLUMNS), ("charge",), PAYMENT_COLUMNS)
 
 
 def normalize_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refund payloads as separate unified payment rows with positive amounts, or rejected."""
-    return normalized_kind(_normalized(spark, data_dir, source="stripe", entity="payments"), ("refund",), PAYMENT_COLUMNS)
+    return normalized_kind(_normalized(spark, data_dir, source="stripe", entity="payments", columns=PAYMENT_COLUMNS), ("refund",), PAYMENT_COLUMNS)
 
 
 def normalize_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """CRM deal payloads as unified payment rows, or rejected."""
-    return normalized_kind(_normalized(spark, data_dir, source="hubspot", entity="payments"), ("deal",), PAYMENT_COLUMNS)
+    return normalized_kind(_normalized(spark, data_dir, source="hubspot", entity="payments", columns=PAYMENT_COLUMNS), ("deal",), PAYMENT_COLUMNS)
 
 
 def normalize_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """CRM contact payloads as unified contact rows, or rejected."""
-    return normalized_kind(_normalized(spark, data_dir, source="hubspot", entity="contacts"), ("contact",), CONTACT_COLUMNS)
+    return normalized_kind(_normalized(spark, data_dir, source="hubspot", entity="contacts", columns=CONTACT_COLUMNS), ("contact",), CONTACT_COLUMNS)
 
 
 def normalize_calendar_events(spark: SparkSession, data_dir: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Calendar event payloads as unified event rows, or rejected."""
-    df = normalized_kind(_normalized(spark, data_dir, as_of, "gcal", "events"), ("event",), EVENT_COLUMNS)
+    df = normalized_kind(_normalized(spark, data_dir, as_of, "gcal", "events", EVENT_COLUMNS), ("event",), EVENT_COLUMNS)
     return df.withColumnRenamed("event_status", "status").select(
         "seq", "external_id", "idempotency_key", "title", "description", "start_at", "end_at", "status",
         "occurred_at", "error",

@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.operators import upsert
 from ledgerline.operators.drain import CONSUMED
-from ledgerline.operators.unified import current_outbox, with_changes
+from ledgerline.operators.unified import current_outbox
 from ledgerline.plans.common import run_store, tables
 from ledgerline.plans.outbox_jobs import settle
-from ledgerline.plans.unified_tables import merge_accepted
+from ledgerline.plans.unified_tables import merge_accepted, unified_tables, without_daily
+from ledgerline.session import new_run_dir
+from ledgerline.shared_tables import SharedTables, in_layout
 
 KEYS = ["source", "external_id"]
 
@@ -21,16 +24,20 @@ def outbox_current_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_outbox(t("outbox"), t("outbox_changes"), "change_id")
 
 
-def compacted_payments(payments: DataFrame, changes: DataFrame) -> DataFrame:
-    """The payments snapshot with the log of merged changes folded in, in the layout of payments."""
-    return with_changes(payments, changes, upsert.PAYMENT_VALUE_COLUMNS)
-
+def payments_compaction(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Rebuild payments from the stored table and the log of merged changes; the new version with row counts before and after.
 
-def payments_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish payments rebuilt from snapshot and change log; the new version with row counts before and after."""
-    t = tables(spark, data_dir)
-    built = run_store(spark, "payments_compaction").publish(compacted_payments(t("payments"), t("payment_changes")), "payments")
-    return built.withColumns({"rows_before": F.lit(t("payments").count()), "rows_after": F.lit(built.count())})
+    The rebuilt table is written beside the old one, and a commit to the shared tables below
+    ``state_dir`` switches all their readers to it at once. Folding in the same changes again changes nothing.
+    """
+    t, payments = tables(spark, data_dir), unified_tables(spark, data_dir)["payments"]
+    shared = SharedTables(spark, state_dir or new_run_dir(spark, "payments_compaction"))
+    seen = shared.head()
+    changes = shared.write_keyed(seen, payments, in_layout(t("payment_changes"), payments.changes))
+    after = shared.folded(replace(seen, parts=(*seen.parts, *changes)), payments, everything=True)
+    after = shared.commit(seen, without_daily(after.parts), after.values)
+    rows = sum(p.rows for p in after.of("payments"))
+    return shared.keyed(after, payments).withColumns({"rows_before": F.lit(t("payments").count()), "rows_after": F.lit(rows).cast("long")})
 
 
 def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:

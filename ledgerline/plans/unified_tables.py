@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,12 +74,17 @@ def merge_parts(shared: SharedTables, seen: Snapshot, unified: dict[str, KeyedTa
     return out
 
 
+def without_daily(parts: Iterable[Part]) -> list[Part]:
+    """The parts of a commit that changes payments without following up their daily totals: the next ingest counts those anew."""
+    return [p for p in parts if p.table != "daily_revenue"]
+
+
 def merge_accepted(spark: SparkSession, data_dir: str, processed: DataFrame, root: str) -> None:
     """Merge the accepted rows of ``processed`` into the unified tables below ``root``, in one commit."""
     shared = SharedTables(spark, root)
     seen = shared.head()
     merged = merge_parts(shared, seen, unified_tables(spark, data_dir), processed)
-    shared.commit(seen, (*seen.parts, *[p for parts in merged.values() for p in parts]), seen.values)
+    shared.commit(seen, without_daily([*seen.parts, *[p for parts in merged.values() for p in parts]]), seen.values)
 
 
 def upgrade_tables(spark: SparkSession, data_dir: str, root: str) -> dict[str, DataFrame]:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from typing import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -47,3 +47,17 @@ def earlier_batches(store: TableStore, name: str, schema: T.StructType, batch_id
 
 def batch_name(name: str, batch_id: int) -> str:
     return f"{name}/batch_id={batch_id}"
+
+
+def last_seq(store: TableStore, stored: int, batch_id: int) -> int:
+    """The last outbox seq before a micro-batch: that of the one before it, or the largest ``stored`` one."""
+    ends = earlier_batches(store, "last_seq", T.StructType([T.StructField("seq", T.LongType())]), batch_id)
+    return max(stored, ends.agg(F.max("seq")).first()[0] or 0)
+
+
+def write_numbered(store: TableStore, rows: DataFrame, last: int, batch_id: int) -> None:
+    """Write the outbox rows of a micro-batch, numbered from ``last`` on, and the last seq that they use."""
+    written = Observation()
+    rows.observe(written, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(store.path(batch_name("outbox", batch_id)))
+    end = store.spark.createDataFrame([(last + written.get.get("rows", 0),)], "seq long")
+    end.write.mode("overwrite").parquet(store.path(batch_name("last_seq", batch_id)))

@@ -12,29 +12,27 @@ from ledgerline.plans.common import DEFAULT_AS_OF, max_seq, run_store, tables
 from ledgerline.sources.tables import stream_table
 from ledgerline.store import TableStore
 from ledgerline.streaming.event_dedup import counting_deliveries, decisions
-from ledgerline.streaming.runner import batch_name, earlier_batches, run_batches
+from ledgerline.streaming.runner import batch_name, last_seq, run_batches, write_numbered
 
 
 def stream_webhook_ingest(spark: SparkSession, data_dir: str, store: TableStore | None = None,
                           files_per_batch: int | None = None) -> TableStore:
     """Route webhook deliveries into outbox rows, each delivery its own single-record run.
 
-    Exact repeats are skipped within a micro-batch and against rows earlier
-    micro-batches appended (anti-join on the delivery identity). The seq of new rows
-    lies above every seq of the stored outbox and of earlier micro-batches.
+    Exact repeats are told by the state of the stream, so a micro-batch reads its own deliveries
+    only. The seq of new rows follows that of the stored outbox and of earlier micro-batches.
     """
     stored_max = max_seq(tables(spark, data_dir)("outbox"))
     store = store or run_store(spark, "webhook_ingest")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = webhooks.outbox_rows(webhooks.route(batch).dropDuplicates(list(webhooks.DELIVERY_KEY)))
-        earlier = earlier_batches(store, "outbox", rows.select(*webhooks.DELIVERY_KEY, F.lit(0).cast("long").alias("seq")).schema, batch_id)
-        rows = rows.join(earlier.drop("seq"), list(webhooks.DELIVERY_KEY), "left_anti")
-        last = max(stored_max, max_seq(earlier))
+        rows = webhooks.outbox_rows(webhooks.route(batch))
+        last = last_seq(store, stored_max, batch_id)
         rows = with_next_seq(rows, last, ["received_at", "event_id", "delivery_attempt"], store, f"numbered/{batch_id}")
-        rows.write.mode("overwrite").parquet(store.path(batch_name("outbox", batch_id)))
+        write_numbered(store, rows, last, batch_id)
 
-    run_batches(stream_table(spark, data_dir, "webhook_feed", files_per_batch), store, "ingest", handle)
+    deliveries = stream_table(spark, data_dir, "webhook_feed", files_per_batch).dropDuplicates(list(webhooks.DELIVERY_KEY))
+    run_batches(deliveries, store, "ingest", handle)
     return store
 
 

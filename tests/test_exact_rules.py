@@ -20,6 +20,7 @@ from ledgerline.operators.unified import current_outbox, state_changes
 from ledgerline.plans import outbox_jobs, recovery_jobs, revenue_jobs, run_jobs, sync_jobs, webhook_jobs
 from ledgerline.plans.common import run_store
 from ledgerline.schemas import OUTBOX, OUTBOX_CHANGES, PAYMENT_CHANGES, TABLES, WEBHOOK_FEED
+from ledgerline.shared_tables import SharedTables
 from ledgerline.streaming import event_dedup, feeds, webhook_stream
 from tests.helpers import T0, outbox_df, payments_df
 
@@ -185,10 +186,14 @@ def test_compaction_folds_changes_in_their_order(spark):
     change = lambda n, key, cents: (n, f"k{n}", "stripe", key, cents, "USD", "COLLECTED", "paid", "{}", T0, day(n))
     changes = spark.createDataFrame([change(2, "a", 2), change(1, "a", 1), change(4, "new", 4), change(3, "new", 3), change(3, "new", 3)], PAYMENT_CHANGES)
     stored = payments_df(spark, [("stripe", "a", 9, "COLLECTED", T0), ("stripe", "b", 8, "PENDING", T0)])
-    once = recovery_jobs.compacted_payments(stored, changes)
+    folder, state = data_dir(payments=stored, payment_changes=changes), tempfile.mkdtemp(prefix="ledgerline-state-")
+    once = recovery_jobs.payments_compaction(spark, folder, state)
     rows = {r.external_id: (r.idempotency_key, r.amount_cents, r.ingested_at.day, r.updated_at.day) for r in once.collect()}
     assert rows == {"a": ("k-stripe-a", 2, 1, 3), "b": ("k-stripe-b", 8, 1, 1), "new": ("k3", 4, 4, 5)}
-    assert sorted(recovery_jobs.compacted_payments(once, changes).collect()) == sorted(once.collect())
+    again = recovery_jobs.payments_compaction(spark, folder, state)
+    assert sorted(again.collect()) == sorted(once.collect()) and {(r.rows_before, r.rows_after) for r in once.collect()} == {(2, 3)}
+    # Ingests over the same folder read the rebuilt table.
+    assert SharedTables(spark, state).head().number == 2
 
 
 def test_status_reports(spark):

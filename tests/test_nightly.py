@@ -10,6 +10,7 @@ import pytest
 
 from ledgerline import schemas
 from ledgerline.operators import revenue
+from ledgerline.plans import recovery_jobs
 from ledgerline.plans.common import run_store
 from ledgerline.plans.nightly_jobs import Warehouse, nightly_ingest, successive_ingests
 from ledgerline.shared_tables import Overtaken, SharedTables
@@ -110,6 +111,17 @@ def test_of_two_overlapping_runs_one_starts_again(spark, data_dir, tmp_path, mon
         commit(first.shared.head().__class__(), [], {})
 
 
+def test_ingests_read_payments_that_were_compacted(spark, data_dir, tmp_path):
+    row = (1, "k", "stripe", "c0", 70, "USD", "COLLECTED", "paid", "{}", T0, T0)
+    spark.createDataFrame([row], schemas.PAYMENT_CHANGES).write.parquet(f"{data_dir}/payment_changes.parquet")
+    house = Warehouse(spark, data_dir, f"{tmp_path}/state")
+    assert recovery_jobs.payments_compaction(spark, data_dir, house.shared.root).count() == 2
+    assert house.ingest().appended == 4 and recounted(house)
+    assert {r.external_id: r.amount_cents for r in house.rows("payments").collect()} == {"c0": 70, "c1": 300, "c2": 40}
+    recovery_jobs.payments_compaction(spark, data_dir, house.shared.root)
+    assert recounted(house) and house.ingest().records_read == 0
+
+
 def test_later_runs_take_only_what_landed_since(spark, data_dir, tmp_path):
     root, hour = f"{tmp_path}/state", lambda h: T0 + dt.timedelta(hours=h)
     runs = [tuple(r) for r in successive_ingests(spark, data_dir, (hour(1), hour(3), None, None), root).collect()]
