@@ -18,6 +18,7 @@ SAMPLES = BANDS * BAND_ROWS
 BINS = 8192  # hash ranges whose least shingles the sketch folds
 SKETCH_BITS = 4096
 CHUNK_ROWS = 512
+STACK = 32
 MEMBER = np.dtype([("id", "<i8"), ("group", "<i8"), ("n", "<i8"), ("bands", "<i8", (BANDS,)), ("sketch", "<u8", (SKETCH_BITS // 64,))])
 
 
@@ -123,12 +124,16 @@ def agreeing_members(members: DataFrame, similarity: float) -> DataFrame:
 
     ``members`` has band, chunks (among how many chunks the band is dealt), id, group, n,
     bands and sketch. Chunks of a band are compared two by two inside tasks; only pairs
-    that pass come out, each from the first band it shares.
+    that pass come out, each from the first band it shares. Every two stacks of ``STACK`` chunks
+    meet in a piece of work of their own, so a crowded band is shared by many tasks.
     """
     body = F.struct("id", "group", "n", "bands", "sketch")
     slice_ = F.pmod(F.xxhash64("id"), "chunks").alias("slice")
-    packed = stored(members.groupBy("band", slice_).agg(F.collect_list(body).alias("rows")), "agreeing_members")
-    tiles = packed.join(packed.toDF("band", "b_slice", "b_rows"), "band").where("slice <= b_slice")
+    packed = stored(members.groupBy("band", "chunks", slice_).agg(F.collect_list(body).alias("rows")), "agreeing_members")
+    stack, last = F.floor(F.col("slice") / STACK), F.floor((F.col("chunks") - 1) / STACK)
+    low = packed.select("band", "slice", "rows", stack.alias("low"), F.explode(F.sequence(stack, last)).alias("high"))
+    high = packed.select("band", F.col("slice").alias("b_slice"), F.col("rows").alias("b_rows"), F.explode(F.sequence(F.lit(0).cast("long"), stack)).alias("low"), stack.alias("high"))
+    tiles = low.join(high, ["band", "low", "high"]).where("slice <= b_slice")
 
     def matrix(rows: list[dict]) -> np.ndarray:
         out = np.zeros(len(rows), MEMBER)

@@ -14,30 +14,46 @@ from pyspark.sql import functions as F
 from ledgerline.llm.common import running_totals, stored, table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
+# Shows whether a tokenizer treats the words of a text one by one.
+PROBE = "Boats  on\tthe\nriver, and 12 more. (It's LATE)"
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
 class WordIds(dict):
     """Token ids of white-space free words as little-endian 32-bit bytes, worked out once per word.
 
-    The tokenizer drops white space and never joins across it, so the ids of a text are
-    those of its words in a row. The cache is bounded; words beyond it are encoded anew.
+    A tokenizer that drops white space and never joins across it gives a text the ids of its
+    words in a row, and one that lower-cases gives capitals the ids of small letters. ``by_word``
+    and ``folds`` tell whether the tokenizer at hand does. The cache holds ``room`` bytes at most;
+    words beyond it are encoded anew.
     """
 
-    def __init__(self, tokenizer_json: str, room: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, room: int = 200 << 20):
         from tokenizers import Tokenizer
 
         self.encode, self.room = Tokenizer.from_str(tokenizer_json).encode, room
+        parts = lambda *texts: [i for t in texts for i in self.whole(t)]
+        self.by_word = self.whole(PROBE) == b"".join(self.whole(w) for w in PROBE.split()) and self.whole(" ") == b""
+        self.folds = self.whole("WORD Boat") == self.whole("word boat") and parts("boat", ".") == parts("boat.") and parts("boat", ",") == parts("boat,")
+
+    def whole(self, text: str) -> bytes:
+        return array("I", self.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def text_ids(self, text: str) -> bytes:
+        return b"".join(map(self.__getitem__, text.encode().split())) if self.by_word else self.whole(text)
 
     def __missing__(self, word: bytes) -> bytes:
         low = word.lower()
-        if word[-1:] in (b".", b",") and low[:-1].isalpha():
+        if self.folds and word[-1:] in (b".", b",") and low[:-1].isalpha():
             ids = self[low[:-1]] + self[word[-1:]]
-        elif low != word and low.isalpha():
+        elif self.folds and low != word and low.isalpha():
             ids = self[low]
         else:
-            ids = array("I", self.encode(word.decode(), add_special_tokens=False).ids).tobytes()
-        if len(self) < self.room:
+            ids = self.whole(word.decode())
+        # Two objects of some 40 bytes and a slot of the table come with every word.
+        size = len(word) + len(ids) + 200
+        if size <= self.room:
+            self.room -= size
             self[word] = ids
         return ids
 
@@ -59,7 +75,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_i
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = b"".join(map(words.__getitem__, (text.as_py() or "").encode().split())) + end
+                ids = words.text_ids(text.as_py() or "") + end
                 for at in range(0, len(ids), step):
                     piece = ids[at: at + step]
                     rows.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))

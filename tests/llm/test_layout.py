@@ -88,6 +88,20 @@ def test_packing_round_trip(docs, corpus, no_docs):
     assert pack_corpus(no_docs).count() == 0
 
 
+def test_a_tokenizer_that_keeps_case_and_blanks(spark, tmp_path):
+    """Its ids are those of whole texts."""
+    from tokenizers import Tokenizer, models, pre_tokenizers
+
+    letters = {c: i for i, c in enumerate(pre_tokenizers.ByteLevel.alphabet())}
+    tokenizer = Tokenizer(models.BPE(letters, []))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    tokenizer.save(f"{tmp_path}/bytes.json")
+    text = "One  TWO, three.\n"
+    ids = np.array([*tokenizer.encode(text).ids, 1], "<u4")
+    row = pack_corpus(spark.createDataFrame([(1, text)], "doc_id long, text string"), f"{tmp_path}/bytes.json").first()
+    assert (row.doc_tokens, row.ids_crc32) == (len(text) + 1, zlib.crc32(ids.tobytes()))
+
+
 def test_shards_are_even_and_gapless(docs, no_docs):
     rows = docs.select("doc_id", "shard", F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("bytes") + 8)
     rows = rows.toDF("doc_id", "shard", "bytes")

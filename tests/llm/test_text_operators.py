@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.llm import near_documents
 from ledgerline.llm.language import context_trees, code_lengths, known_language_documents, learn_languages, predict_languages
 from ledgerline.llm.main_text import extract_main_text
 from ledgerline.llm.near_documents import distinct_documents, near_duplicate_groups
@@ -166,8 +167,11 @@ def test_a_partition_may_hold_one_short_text(spark, text):
     assert [(r.id, r.n_shingles, r.component_id) for r in rows] == [(1, 1, 1)]
 
 
-def test_crowded_band_keeps_every_link(spark):
-    """A chain in which each text resembles only its neighbours stays one group."""
+@pytest.mark.parametrize("rows, stack", [(512, 32), (4, 1), (3, 2)])
+def test_crowded_band_keeps_every_link(spark, monkeypatch, rows, stack):
+    """A chain in which each text resembles only its neighbours stays one group, into however many pieces its bands are cut."""
+    monkeypatch.setattr(near_documents, "CHUNK_ROWS", rows)
+    monkeypatch.setattr(near_documents, "STACK", stack)
     words = [f"w{i}" for i in range(260)]
     chain = [(i, " ".join(words[4 * i: 4 * i + 60])) for i in range(50)]
     rows = near_duplicate_groups(spark.createDataFrame(chain, "id long, text string"), 2).collect()
