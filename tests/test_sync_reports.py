@@ -8,6 +8,8 @@ import json
 
 from ledgerline.operators import reports, sync
 from ledgerline.operators.quality import redact_json_text, redact_payloads
+from ledgerline.plans import sync_jobs
+from ledgerline.plans.common import run_store
 from ledgerline.schemas import CHARGE_FEED, OUTBOX, RUN_REPORTS, SYNC_CURSORS
 from tests.helpers import T0, UTC, outbox_df
 
@@ -125,3 +127,24 @@ def test_redaction_by_key_at_any_depth(spark):
     ob = outbox_df(spark, [{"seq": 1, "payload": doc}, {"seq": 2, "payload": "{oops"}])
     got = {r["seq"]: r["redacted"] for r in redact_payloads(ob).collect()}
     assert json.loads(got[1])["email"] == "[REDACTED]" and got[2] is None
+
+
+def test_cursors_of_new_feeds_and_of_failed_backfills(spark, small_dir, tmp_path, monkeypatch):
+    """A stale charge cursor whose backfill breaks off: the attempt counts, and the next run within the hour is refused."""
+    for name in ("charge_feed", "deal_feed", "contact_feed", "calendar_feed", "outbox"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").write.parquet(f"{tmp_path}/{name}.parquet")
+    spark.createDataFrame([("stripe", "payments", "ch_1", None, None, T0)], SYNC_CURSORS).write.parquet(f"{tmp_path}/sync_cursors.parquet")
+    store, at = run_store(spark, "test_cursors"), dt.datetime(2026, 7, 1, 1, tzinfo=UTC)
+
+    def modes(minutes: int) -> dict:
+        rows = sync_jobs.sync_from_stored_cursors(spark, str(tmp_path), at + dt.timedelta(minutes=minutes), store).collect()
+        return {(r.source, r.entity): (r.mode, r.status) for r in rows}
+
+    with monkeypatch.context() as patch:
+        patch.setattr(sync, "next_cursor", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        first = modes(0)
+    assert first["stripe", "payments"] == ("full", "failed") and first["hubspot", "payments"][1] != "failed"
+    assert modes(30)["stripe", "payments"] == ("refused", "failed")
+    assert modes(61)["stripe", "payments"][0] == "full"
+    assert modes(62)["stripe", "payments"][0] == "incremental"
+    assert store.read_current("sync_cursors", SYNC_CURSORS).count() == 4
