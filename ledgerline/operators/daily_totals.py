@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.revenue import COLLECTED_STATUSES, utc_day
+from ledgerline.operators.revenue import is_collected, utc_day
 
 KEYS = ["source", "external_id"]
 MOVES = ["removed_cents", "removed_count", "added_cents", "added_count"]
@@ -17,7 +17,7 @@ def moved_revenue(before: DataFrame, after: DataFrame) -> DataFrame:
     Both tables hold the same few payments, before and after a change. One that is collected on
     the same day with the same amount in both moves nothing.
     """
-    place = F.when(F.col("status").isin(*COLLECTED_STATUSES), F.struct(utc_day(F.col("occurred_at")).alias("day"), F.col("amount_cents").alias("cents")))
+    place = F.when(is_collected(F.col("status")), F.struct(utc_day(F.col("occurred_at")).alias("day"), F.col("amount_cents").alias("cents")))
     both = before.select(*KEYS, place.alias("old")).join(after.select(*KEYS, place.alias("new")), KEYS, "full_outer")
     none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
     row = lambda day, *values: F.struct(day.alias("day"), *[v.alias(n) for v, n in zip(values, MOVES, strict=True)])

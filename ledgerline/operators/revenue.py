@@ -30,9 +30,13 @@ class RangeError(ValueError):
     """An invalid metric argument (bad date, empty or too large range, unknown granularity)."""
 
 
+def is_collected(status: Column) -> Column:
+    return status.isin(*COLLECTED_STATUSES)
+
+
 def collected(payments: DataFrame) -> DataFrame:
     """The payments that count as revenue."""
-    return payments.where(F.col("status").isin(*COLLECTED_STATUSES))
+    return payments.where(is_collected(F.col("status")))
 
 
 def utc_day(ts: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.drain import error_class
-from ledgerline.operators.revenue import COLLECTED_STATUSES, month_start, utc_day
+from ledgerline.operators.revenue import is_collected, month_start, utc_day
 
 KEYS = ["source", "external_id"]
 RECORD = ["source", "entity", "external_id", "run_id"]
@@ -48,7 +48,7 @@ def revenue_as_known(records: DataFrame) -> DataFrame:
     value = F.struct("seq", "status", "amount_cents", "occurred_at")
     monthly = records.groupBy(*KEYS, month_start(F.col("created_at")).alias("known_month")).agg(F.max_by(value, "seq").alias("v"))
     so_far = Window.partitionBy(*KEYS).orderBy("known_month")
-    place = F.when(F.col("now.status").isin(*COLLECTED_STATUSES), F.struct(
+    place = F.when(is_collected(F.col("now.status")), F.struct(
         month_start(F.col("now.occurred_at")).alias("month"), F.col("now.amount_cents").alias("cents")
     ))
     states = monthly.withColumn("now", F.max("v").over(so_far)).withColumn("new", place)
