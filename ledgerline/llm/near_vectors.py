@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from statistics import NormalDist
 
 import numpy as np
@@ -17,47 +18,116 @@ from ledgerline.llm.components import connected_components
 from ledgerline.llm.vectors import cosines, matrices, units, usable
 
 STEP = 1 / 256  # projections are kept as 16-bit multiples of this
+FURTHEST = 16_000  # in steps; two of them still differ by a 16-bit number
+COUNTED = 64  # projections whose collisions are counted
+FIRST = 24  # those of them that are looked at for every pair within a window
+POOL = 512  # signs, of which every sort takes some to cut the table into groups
 CHUNK_ROWS = 1024
-PART = (
-    "table int, code long, low int, high int, first long, last long, body binary, id long, links long, root long"
-)
+PAIRS = 1 << 16  # candidate pairs looked at together
+TASK_ROWS = 500_000
+SKETCH = np.dtype([("id", "<i8"), ("at", "<i2", (COUNTED,)), ("signs", "<u8", (POOL // 64,))])
+MARK = "place int, a long, b long, side int, id long"
+SWEPT = f"{MARK}, code long, low int, high int, body binary"
+
+
+def enough_hits(counted: int, chance: float, miss: float) -> int:
+    """The largest count that at least 1 - ``miss`` of all pairs reach, each of ``counted`` hits having that chance."""
+    needed, below = 0, 0.0
+    while needed < counted:
+        below += math.comb(counted, needed) * chance**needed * (1 - chance) ** (counted - needed)
+        if below > miss:
+            break
+        needed += 1
+    return needed
 
 
 @dataclass(frozen=True)
 class Projections:
-    """How many sorted projections there are, how wide their windows are, and how many collisions a pair needs.
+    """How often the table is sorted, how wide the windows are, and how many collisions a pair needs.
 
     Two unit vectors whose cosine is ``cosine`` differ by a normal deviate of known spread
     on every random projection, and agree in each sign with known probability. From these
-    follow the smallest settings that miss a pair at the threshold with a chance of about
-    ``miss``; closer pairs are missed far less often.
+    follow the settings that miss a pair at the threshold with a chance of about ``miss``;
+    closer pairs are missed far less often. More rows need more sorts, but neither larger
+    sketches nor another count.
     """
 
     signs: int
     sorts: int
     window: int
-    counted: int
     near: int
+    needed_first: int
     needed: int
 
     @classmethod
-    def calibrated(cls, rows: int, cosine: float, miss: float, group: int = 512, counted: int = 24) -> Projections:
+    def calibrated(cls, rows: int, cosine: float, miss: float, group: int = 512) -> Projections:
         spread = math.sqrt(2 - 2 * cosine)
         signs = max(0, round(math.log2(max(rows, 1) / group)))
         within = 0.99
-        hit = within * (1 - math.acos(cosine) / math.pi) ** signs
-        sorts = max(2, math.ceil(math.log(miss / 2) / math.log(1 - hit)))
-        counted = max(counted, sorts)
-        window = NormalDist(0, spread).inv_cdf((1 + within) / 2)
+        # Of the pool's signs a pair differs in d, with a binomial chance; a sort meets it if it takes none of these.
+        differ, d = math.acos(cosine) / math.pi, np.arange(POOL + 1)
+        ways = np.array([math.comb(POOL, k) for k in range(POOL + 1)], float)
+        share = ways * differ**d * (1 - differ) ** (POOL - d)
+        met = within * np.prod([np.maximum(POOL - d - k, 0) / (POOL - k) for k in range(signs)], axis=0)
+        sorts = 2
+        while (share * (1 - met) ** sorts).sum() > miss / 3:
+            sorts += 1
         near = 1.5 * spread
         chance = 2 * NormalDist(0, spread).cdf(near) - 1
-        needed, below = 0, 0.0
-        while needed < counted:
-            below += math.comb(counted, needed) * chance**needed * (1 - chance) ** (counted - needed)
-            if below > miss / 2:
-                break
-            needed += 1
-        return cls(signs, sorts, math.ceil(window / STEP) + 1, counted, math.ceil(near / STEP) + 1, needed)
+        return cls(
+            signs, sorts, math.ceil(NormalDist(0, spread).inv_cdf((1 + within) / 2) / STEP) + 1, math.ceil(near / STEP) + 1,
+            enough_hits(FIRST, chance, miss / 3), enough_hits(COUNTED, chance, miss / 3),
+        )
+
+    def taken(self) -> np.ndarray:
+        """Which signs of the pool each sort takes."""
+        draw = np.random.default_rng(POOL)
+        return np.array([draw.permutation(POOL)[: self.signs] for _ in range(self.sorts)], np.int64).reshape(self.sorts, self.signs)
+
+    def masks(self) -> np.ndarray:
+        """The same as bits in the layout of a sketch."""
+        bits = np.zeros((self.sorts, POOL), bool)
+        np.put_along_axis(bits, self.taken(), True, axis=1)
+        return np.packbits(bits, axis=1, bitorder="little").view("<u8")
+
+
+def sketches(ids: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """Fixed-size sketches of vectors of one length: where they fall on random directions, and signs on others."""
+    draw = np.random.default_rng(matrix.shape[1])
+    unit = units(matrix)
+    made = np.zeros(len(matrix), SKETCH)
+    made["id"] = ids
+    made["at"] = np.clip(np.rint(unit @ draw.standard_normal((matrix.shape[1], COUNTED)) / STEP), -FURTHEST, FURTHEST)
+    made["signs"] = np.packbits(unit @ draw.standard_normal((matrix.shape[1], POOL)) > 0, axis=1, bitorder="little").view("<u8")
+    return made
+
+
+def colliding(plan: Projections, masks: np.ndarray, place: int, a: np.ndarray, b: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs between two sets of sketches of one group, or within one, that lie in a window and collide often enough.
+
+    ``place`` numbers the sort that brought them together. Pairs that an earlier sort brings together are left to it.
+    """
+    other = a if b is None else b
+    left, right = np.ascontiguousarray(a["at"].T), np.ascontiguousarray(other["at"].T)
+    close = np.abs(left[place % COUNTED][:, None] - right[place % COUNTED]) <= plan.window
+    if b is None:
+        close = np.triu(close, 1)
+    hits = np.zeros(close.shape, np.uint8)
+    for p in range(FIRST):
+        hits += np.abs(left[p][:, None] - right[p]) <= plan.near
+    i, j = np.nonzero(close & (hits >= plan.needed_first))
+    found = []
+    for s in range(0, len(i), PAIRS):
+        own = slice(s, s + PAIRS)
+        apart = np.abs(a["at"][i[own]] - other["at"][j[own]])
+        left_over = np.flatnonzero((apart <= plan.near).sum(axis=1) >= plan.needed)
+        apart, differ = apart[left_over], a["signs"][i[own][left_over]] ^ other["signs"][j[own][left_over]]
+        for earlier in range(place):
+            new = (apart[:, earlier % COUNTED] > plan.window) | (differ & masks[earlier]).any(axis=1)
+            left_over, apart, differ = left_over[new], apart[new], differ[new]
+        found.append(left_over + s)
+    found = np.concatenate(found) if found else np.empty(0, np.int64)
+    return i[found], j[found]
 
 
 def smallest_reachable(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -73,140 +143,144 @@ def smallest_reachable(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         label = new
 
 
+def runs(batches: Iterator[pa.RecordBatch], keys: int, most: int) -> Iterator[tuple[tuple[int, ...], pa.Table]]:
+    """Rows that follow each other and agree in the first ``keys`` columns, in pieces of at most ``most`` rows."""
+    held: list[pa.RecordBatch] = []
+    key, rows = None, 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        columns = [batch.column(c).to_numpy() for c in range(keys)]
+        changes = np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1
+        for start, end in pairwise([0, *changes.tolist(), batch.num_rows]):
+            own = tuple(int(c[start]) for c in columns)
+            if held and own != key:
+                yield key, pa.Table.from_batches(held)
+                held, rows = [], 0
+            key = own
+            while rows + end - start > most:
+                yield key, pa.Table.from_batches([*held, batch.slice(start, most - rows)])
+                start += most - rows
+                held, rows = [], 0
+            held.append(batch.slice(start, end - start))
+            rows += end - start
+    if held:
+        yield key, pa.Table.from_batches(held)
+
+
 def near_links(vectors: DataFrame, cosine: float, miss: float = 1e-3, name: str = "near_vectors") -> DataFrame:
     """Links between distinct vectors (id, vector, copies) with a cosine of at least ``cosine``.
 
-    Every vector is projected on many random directions. For each of several projections
-    the vectors are grouped by a few sign bits of their own and sorted by the projected
-    value; within a window around each vector, the collisions of all counted projections
-    are added up per pair, and pairs with enough of them are verified in double precision.
-    A pair met in several sorts counts in the first only. Groups are cut into chunks of
-    bounded size, and chunks with overlapping windows are joined, so a crowded group is
-    shared by many tasks. Returns partial results (id, links, root): the number of copies
-    linked, and a smaller or equal id of the same component.
+    Every vector is projected on many random directions, which gives a sketch of fixed size.
+    The sketches are sorted by one projection after another, each time within groups that share
+    a few signs; within a window around each vector, the collisions of all projections are
+    counted per pair. Groups are cut into chunks of bounded size, and chunks with overlapping
+    windows are joined, so a crowded group is shared by many tasks. Only the members of pairs
+    with enough collisions fetch their vectors, once per comparison of two chunks, which
+    verifies these pairs in double precision. Returns partial results (id, links, root): the
+    number of copies linked, and a smaller or equal id of the same component.
     """
-    vectors = stored(vectors, name)
-    rows = vectors.count()
-    plan = Projections.calibrated(rows, cosine, miss)
-    kind = np.dtype("<f8" if "double" in vectors.schema["vector"].dataType.simpleString() else "<f4")
-    head = [("id", "<i8"), ("copies", "<i8"), ("code", "<i8", (plan.sorts,)), ("at", "<i2", (plan.counted,))]
 
-    def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, copies = batch.column(0).to_numpy(), batch.column(2).to_numpy()
-            out: list[list] = [[], [], [], []]
+            ids = batch.column(0).to_numpy()
             for where, matrix in matrices(batch.column(1)):
-                dim = matrix.shape[1]
-                draw = np.random.default_rng(dim)
-                unit = units(matrix)
-                at = np.clip(np.rint(unit @ draw.standard_normal((dim, plan.counted)) / STEP), -32767, 32767)
-                sign = (unit @ draw.standard_normal((dim, plan.sorts * plan.signs)) > 0).reshape(len(unit), plan.sorts, plan.signs)
-                record = np.zeros(len(unit), np.dtype([*head, ("vector", kind, (dim,))]))
-                record["id"], record["copies"], record["at"], record["vector"] = ids[where], copies[where], at, matrix
-                record["code"] = sign @ (1 << np.arange(plan.signs)) + (dim << 32)
-                out[0] += ids[where].tolist()
-                out[1] += record["code"].tolist()
-                out[2] += record["at"][:, : plan.sorts].tolist()
-                out[3] += [r.tobytes() for r in record]
-            types = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, types, strict=True)], names=["id", "code", "at", "body"])
-
-    def compare(table: int, a: np.ndarray, b: np.ndarray | None) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """(id, links, root) of the links between two chunks, or within one."""
-        other = a if b is None else b
-        apart = lambda p: np.abs(a["at"][:, p, None].astype(np.int32) - other["at"][:, p])
-        close = apart(table) <= plan.window
-        if b is None:
-            close = np.triu(close, 1)
-        hits = np.zeros(close.shape, np.uint16)
-        for p in range(plan.counted):
-            hits += apart(p) <= plan.near
-        i, j = np.nonzero(close & (hits >= plan.needed))
-        for t in range(table):
-            met = (a["code"][i, t] == other["code"][j, t]) & (np.abs(a["at"][i, t].astype(np.int32) - other["at"][j, t]) <= plan.window)
-            i, j = i[~met], j[~met]
-        linked = [cosines(a["vector"][i[s: s + 65536]], other["vector"][j[s: s + 65536]]) >= cosine for s in range(0, len(i), 65536)]
-        if not linked or not (linked := np.concatenate(linked)).any():
-            return
-        i, j = i[linked], j[linked]
-        both = a if b is None else np.concatenate([a, b])
-        j = j if b is None else j + len(a)
-        order = np.argsort(both["id"], kind="stable")
-        place = np.empty(len(both), np.int64)
-        place[order] = np.arange(len(both))
-        copies = both["copies"][order]
-        i, j = place[i], place[j]
-        links = np.bincount(i, copies[j], len(both)) + np.bincount(j, copies[i], len(both))
-        found = np.flatnonzero(links)
-        ids = both["id"][order]
-        yield ids[found], links[found].astype(np.int64), ids[smallest_reachable(len(both), i, j)[found]]
-
-    def partial(table: int, code: int, found, chunk=None) -> pa.RecordBatch:
-        columns: list = [[], [], [], [], [], [], [], *(np.concatenate(x) if found else [] for x in (zip(*found) if found else ((), (), ())))]
-        if chunk is not None:
-            own = chunk["at"][:, table]
-            for column, value in zip(columns, (table, code, int(own[0]), int(own[-1]), int(chunk["id"][0]), int(chunk["id"][-1]), chunk.tobytes()), strict=False):
-                column.append(value)
-            columns[7:] = [[None]] * 3
-        elif found:
-            columns[:7] = [pa.nulls(len(columns[7]))] * 7
-        types = (pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
-        arrays = [c.cast(t) if isinstance(c, pa.Array) else pa.array(c, t) for c, t in zip(columns, types, strict=True)]
-        return pa.RecordBatch.from_arrays(arrays, names=[c.split()[0] for c in PART.split(", ")])
+                own = batch.take(pa.array(where))
+                extra = [pa.array([matrix.shape[1]] * len(where), pa.int32()), pa.array([r.tobytes() for r in sketches(ids[where], matrix)], pa.binary())]
+                yield pa.RecordBatch.from_arrays([*own.columns, *extra], names=["id", "vector", "copies", "dim", "sketch"])
 
-    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Cut sorted rows into chunks of one group, compare each within itself, and pass on those that may have neighbours."""
-        held: list[bytes] = []
-        key, alone = None, False
-
-        def done(more: bool) -> Iterator[pa.RecordBatch]:
-            chunk = np.frombuffer(b"".join(held), np.dtype([*head, ("vector", kind, (key[1] >> 32,))]))
-            yield partial(*key, list(compare(key[0], chunk, None)))
-            if more:
-                yield partial(*key, None, chunk)
+    kind = vectors.schema["vector"].dataType.simpleString()
+    sketched = stored(
+        vectors.select("id", "vector", "copies").mapInArrow(sketch, f"id long, vector {kind}, copies long, dim int, sketch binary"), name
+    )
+    rows = sketched.count()
+    plan = Projections.calibrated(rows, cosine, miss)
+    taken, masks = plan.taken(), plan.masks()
+    read = lambda bodies: np.frombuffer(b"".join(bodies.to_pylist()), SKETCH)
 
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Every sketch once per sort, with its group and its value there."""
         for batch in batches:
-            for group, code, body in zip(*(batch.column(c).to_pylist() for c in (0, 1, 2)), strict=True):
-                if key != (group, code) or len(held) == CHUNK_ROWS:
-                    if held:
-                        yield from done(not alone or key == (group, code))
-                    # A group that starts within this partition and ends there in one chunk has no other chunk.
-                    alone = key is not None and key != (group, code)
-                    key, held = (group, code), []
-                held.append(body)
-        if held:
-            yield from done(True)
+            own = read(batch.column(2))
+            bits = np.unpackbits(np.ascontiguousarray(own["signs"]).view(np.uint8).reshape(len(own), POOL // 8), axis=1, bitorder="little")
+            dim = batch.column(1).to_numpy().astype(np.int64) << 32
+            for place in range(plan.sorts):
+                code = dim + bits[:, taken[place]].astype(np.int64) @ (1 << np.arange(plan.signs))
+                columns = [pa.array(np.full(len(own), place, np.int32)), pa.array(code), pa.array(own["at"][:, place % COUNTED].astype(np.int32))]
+                yield pa.RecordBatch.from_arrays([*columns, batch.column(0), batch.column(2)], names=["place", "code", "at", "id", "body"])
+
+    def marks(place: int, a: np.ndarray, b: np.ndarray | None) -> list[np.ndarray]:
+        """The columns of MARK for all that take part in a colliding pair."""
+        i, j = colliding(plan, masks, place, a, b)
+        sides = [np.unique(np.concatenate([a["id"][i], a["id"][j]]))] if b is None else [np.unique(a["id"][i]), np.unique(b["id"][j])]
+        ids = np.concatenate(sides)
+        last = a if b is None else b
+        fixed = [np.full(len(ids), v, t) for v, t in ((place, np.int32), (a["id"][0], np.int64), (last["id"][0], np.int64))]
+        return [*fixed, np.repeat(np.arange(len(sides), dtype=np.int32), [len(s) for s in sides]), ids]
+
+    def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Compare each chunk of sorted sketches within itself, and pass on those that may have neighbours."""
+        names = [c.split()[0] for c in SWEPT.split(", ")]
+        types = (pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary())
+        chunks = runs(batches, 2, CHUNK_ROWS)
+        before, now = None, next(chunks, None)
+        while now:
+            after = next(chunks, None)
+            (place, code), own = now[0], read(now[1]["body"])
+            found = marks(place, own, None)
+            yield pa.RecordBatch.from_arrays([*map(pa.array, found), *(pa.nulls(len(found[0]), t) for t in types[5:])], names=names)
+            # A group that starts and ends within this partition in one chunk has no other chunk.
+            if before is None or after is None or now[0] in (before, after[0]):
+                at = own["at"][:, place % COUNTED]
+                chunk = (place, int(own["id"][0]), None, None, None, code, int(at[0]), int(at[-1]), own.tobytes())
+                yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(chunk, types, strict=True)], names=names)
+            before, now = now[0], after
 
     def across(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for group, code, a, b in zip(*(batch.column(c).to_pylist() for c in range(4)), strict=True):
-                kinds = np.dtype([*head, ("vector", kind, (code >> 32,))])
-                for ids, links, roots in compare(group, np.frombuffer(a, kinds), np.frombuffer(b, kinds)):
-                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (ids, links, roots)], names=["id", "links", "root"])
-
-    projected = vectors.mapInArrow(project, "id long, code array<long>, at array<int>, body binary")
-    spread = projected.select(F.posexplode(F.arrays_zip("code", "at")).alias("table", "x"), "id", "body").select(
-        "table", "x.code", "x.at", "id", "body"
-    )
-    tasks = max(8, math.ceil(rows * plan.sorts / 50_000))
-    order = ["table", "code", "at", "id"]
+            for place, a, b in zip(*(batch.column(c).to_pylist() for c in range(3)), strict=True):
+                found = marks(place, np.frombuffer(a, SKETCH), np.frombuffer(b, SKETCH))
+                yield pa.RecordBatch.from_arrays([*map(pa.array, found)], names=[c.split()[0] for c in MARK.split(", ")])
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """(id, links, root) of the links of each comparison."""
+        for (place, first, second), rows in runs(batches, 3, 2 * CHUNK_ROWS):
+            own, side, copies = read(rows["sketch"]), rows["side"].to_numpy(), rows["copies"].to_numpy()
+            order = np.argsort(own["id"], kind="stable")
+            own, side, copies = own[order], side[order], copies[order]
+            (_, matrix), = matrices(rows["vector"].combine_chunks())
+            matrix = matrix[order]
+            if first == second:
+                i, j = colliding(plan, masks, place, own, None)
+            else:
+                one, two = np.flatnonzero(side == 0), np.flatnonzero(side == 1)
+                i, j = colliding(plan, masks, place, own[one], own[two])
+                i, j = one[i], two[j]
+            near = [cosines(matrix[i[s: s + PAIRS]], matrix[j[s: s + PAIRS]]) >= cosine for s in range(0, len(i), PAIRS)]
+            near = np.concatenate(near) if near else np.empty(0, bool)
+            i, j = i[near], j[near]
+            links = np.bincount(i, copies[j], len(own)) + np.bincount(j, copies[i], len(own))
+            found = np.flatnonzero(links)
+            roots = own["id"][smallest_reachable(len(own), i, j)[found]]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (own["id"][found], links[found].astype(np.int64), roots)], names=["id", "links", "root"])
+
+    tasks = max(2 * vectors.sparkSession.sparkContext.defaultParallelism, math.ceil(rows * plan.sorts / TASK_ROWS))
+    order = ["place", "code", "at", "id"]
+    dealt = sketched.select("id", "dim", "sketch").mapInArrow(deal, "place int, code long, at int, id long, body binary")
     swept = stored(
-        spread.repartitionByRange(tasks, *order).sortWithinPartitions(*order).select("table", "code", "body").mapInArrow(sweep, PART),
-        name,
+        dealt.repartitionByRange(tasks, *order).sortWithinPartitions(*order).select("place", "code", "body").mapInArrow(sweep, SWEPT), name
     )
-    chunks = swept.where("body IS NOT NULL").select("table", "code", "low", "high", "first", "last", "body")
-    after = chunks.toDF("table", "code", "b_low", "b_high", "b_first", "b_last", "b_body")
+    chunks = swept.where("body IS NOT NULL").select("place", "code", "low", "high", F.col("a").alias("first"), "body")
+    after = chunks.toDF("place", "code", "b_low", "b_high", "b_first", "b_body")
     # Chunks of a group follow each other by (value, id); only those within a window of each other meet.
-    follows = (F.col("b_low") <= F.col("high") + plan.window) & (
-        F.struct("b_low", "b_first") > F.struct("low", "first")
-    )
-    pairs = chunks.join(after, ["table", "code"]).where(follows).select("table", "code", "body", "b_body")
-    return stored(
-        swept.where("id IS NOT NULL").select("id", "links", "root").union(
-            pairs.repartition(F.xxhash64("body", "b_body")).mapInArrow(across, "id long, links long, root long")
-        ),
-        name,
+    follows = (F.col("b_low") <= F.col("high") + plan.window) & (F.struct("b_low", "b_first") > F.struct("low", "first"))
+    pairs = chunks.join(after, ["place", "code"]).where(follows).select("place", "body", "b_body")
+    met = swept.where("id IS NOT NULL").select("place", "a", "b", "side", "id").union(
+        pairs.repartition(F.xxhash64("body", "b_body")).mapInArrow(across, MARK)
     )
+    compared = stored(met, name).join(sketched.drop("dim"), "id").select("place", "a", "b", "side", "sketch", "copies", "vector")
+    keys = ["place", "a", "b"]
+    return stored(compared.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(verify, "id long, links long, root long"), name)
 
 
 def near_duplicate_vectors(rows: DataFrame, cosine: float = 0.9, name: str = "near_vectors") -> DataFrame:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from ledgerline.llm.near_vectors import Projections, near_duplicate_vectors
+from ledgerline.llm.near_vectors import COUNTED, FIRST, Projections, near_duplicate_vectors, runs, sketches
 from ledgerline.llm.nearest import TASK_TILES, grid, nearest
 
 
@@ -75,11 +78,37 @@ def test_empty_table(frame):
 
 
 def test_more_rows_need_more_sorts_but_miss_no_more():
-    small, large = (Projections.calibrated(n, 0.9, 1e-3) for n in (10_000, 10_000_000))
-    assert small.signs < large.signs and small.sorts < large.sorts
-    # The count that is asked for follows the number of projections, which goes beyond 255 for the largest tables.
-    assert large.counted == large.sorts > small.counted and large.needed / large.counted > small.needed / small.counted
-    assert Projections.calibrated(10**10, 0.9, 1e-3).needed > 128
+    draw = np.random.default_rng(8)
+    base, noise = draw.standard_normal((2, 4000, 48))
+    base /= np.linalg.norm(base, axis=1, keepdims=True)
+    noise -= (noise * base).sum(axis=1, keepdims=True) * base
+    noise /= np.linalg.norm(noise, axis=1, keepdims=True)
+    one, two = sketches(np.arange(4000), base), sketches(np.arange(4000), 0.9 * base + math.sqrt(1 - 0.81) * noise)
+    sorts = []
+    for rows in (10_000, 10_000_000, 1_000_000_000):
+        plan = Projections.calibrated(rows, 0.9, 1e-3)
+        sorts.append(plan.sorts)
+
+        def passes(a, b, plan=plan):
+            apart = np.abs(a["at"] - b["at"])
+            hits = apart <= plan.near
+            counted = (hits[:, :FIRST].sum(axis=1) >= plan.needed_first) & (hits.sum(axis=1) >= plan.needed)
+            in_window = apart[:, np.arange(plan.sorts) % COUNTED] <= plan.window
+            same = [~((a["signs"] ^ b["signs"]) & m).any(axis=1) for m in plan.masks()]
+            return counted, (in_window & np.stack(same, axis=1)).any(axis=1)
+
+        # Pairs right at the threshold are found; hardly any unrelated pair would fetch its vectors.
+        counted, met = passes(one, two)
+        assert (counted & met).mean() > 0.995
+        assert passes(one, np.roll(two, 1))[0].mean() < 0.001
+    assert sorts[0] < sorts[1] < sorts[2]
+
+
+def test_runs_follow_keys_across_batches_and_stay_bounded():
+    keys = [1] * 3 + [2] * 9 + [3] + [1] * 4
+    batches = [pa.RecordBatch.from_pydict({"k": keys[a:b], "n": list(range(a, b))}) for a, b in ((0, 2), (2, 2), (2, 7), (7, 17))]
+    found = [(key, part["n"].to_pylist()) for key, part in runs(iter(batches), 1, 4)]
+    assert found == [((1,), [0, 1, 2]), ((2,), [3, 4, 5, 6]), ((2,), [7, 8, 9, 10]), ((2,), [11]), ((3,), [12]), ((1,), [13, 14, 15, 16])]
 
 
 def test_repeated_query_and_candidate_rows_count_once(spark):
