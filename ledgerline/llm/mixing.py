@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from math import log
+from string import ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +13,8 @@ from ledgerline.llm.common import running_totals, stored, table, uniform
 WORD = r"[^\x20\x09-\x0D]+"
 MAX_EPOCHS = 3
 SEED = 17
+LEVELS = 40  # of each trait that tells good texts from junk
+LABELLED_ROWS = 20_000
 PIECE = 100_000  # same rows that one task deals out at a time
 
 
@@ -34,21 +39,49 @@ def source_targets(sizes: dict[str | None, int], weights: tuple[int, ...] = (1,
     return targets
 
 
-def quality_weight(text: str = "text"):
-    """Share of letters among the characters of a text, between 0.01 and 1: prose outweighs markup and tables."""
-    plain = F.length(F.regexp_replace(F.coalesce(F.col(text), F.lit("")), r"[^\p{L}\s]+", ""))
-    return F.greatest(plain / F.greatest(F.length(text), F.lit(1)), F.lit(0.01))
+def trait_levels(text: str = "text") -> list[Column]:
+    """Shares of letters, capitals and blanks among the characters of a text, each as a level from 0 to LEVELS - 1."""
+    length = F.greatest(F.length(text), F.lit(1))
+    shares = (
+        F.length(F.regexp_replace(text, r"[^\p{L}\s]+", "")) / length,
+        1 - F.length(F.translate(text, ascii_uppercase, "")) / length,
+        1 - F.length(F.translate(text, " \t\r\n", "")) / length,
+    )
+    return [F.least(F.floor(F.coalesce(s, F.lit(0.0)) * LEVELS), F.lit(LEVELS - 1)).cast("int") for s in shares]
+
 
+def quality_weight(docs: DataFrame, labels: DataFrame, text: str = "text") -> Column:
+    """How likely a text is good rather than junk, between 0.01 and 1, learned from labelled documents.
 
-def with_draw(docs: DataFrame) -> DataFrame:
+    ``labels`` has doc_id and quality (1: good, 0: junk), of which at most about ``LABELLED_ROWS``
+    are used. The levels of the text's traits are taken as independent. Without labels all
+    texts weigh the same.
+    """
+    labels = labels.where("doc_id IS NOT NULL AND quality IN (0, 1)").select("doc_id", (F.col("quality") == 1).alias("_good")).distinct()
+    some = labels.where(uniform("doc_id", seed=SEED) < LABELLED_ROWS / max(1, labels.count()))
+    # The labels are bounded by LABELLED_ROWS, the counts by the number of levels.
+    seen = docs.select("doc_id", "text").join(F.broadcast(some), "doc_id").select("_good", F.posexplode(F.array(*trait_levels())))
+    traits = trait_levels(text)
+    counts = [[[0.5] * LEVELS for _ in traits] for _ in range(2)]
+    for good, trait, level, n in seen.groupBy("_good", "pos", "col").count().collect():
+        counts[good][trait][level] += n
+    odds = F.lit(0.0)
+    for trait, junk, good in zip(traits, *counts, strict=True):
+        ratio = [log(g / sum(good) * sum(junk) / j) for g, j in zip(good, junk, strict=True)]
+        odds = odds + F.get(F.array(*map(F.lit, ratio)), trait)
+    return F.greatest(1 / (1 + F.exp(-odds)), F.lit(0.01))
+
+
+def with_draw(docs: DataFrame, quality: Column | None = None) -> DataFrame:
     """Add what the draw needs: ``_size`` in words, ``_tie`` to tell rows apart, and the exponential key ``_key``.
 
-    The key is -ln(u) / quality weight, u being uniform and fixed by id and text, so a rerun draws the same rows.
+    The key is -ln(u) / quality, u being uniform and fixed by id and text, so a rerun draws the same rows.
+    Without ``quality`` all documents weigh the same.
     """
     tie = row_tie()
     return docs.select(
         *docs.columns, F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("_size"),
-        tie.alias("_tie"), (-F.log(uniform(tie, seed=SEED)) / quality_weight()).alias("_key"),
+        tie.alias("_tie"), (-F.log(uniform(tie, seed=SEED)) / (F.lit(1.0) if quality is None else quality)).alias("_key"),
     )
 
 
@@ -124,22 +157,26 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the mix takes of every document, repeats counted.
 
     A document's size is its number of white-space separated words (null text: 0). The
-    documents without a source are a source of their own.
+    documents without a source are a source of their own. What is taken only in part favours
+    documents that look like those labelled as good.
     """
     docs = table(spark, data_dir, "documents").select("doc_id", "source", "text")
-    drawn = stored(with_draw(docs).drop("text"), "mix_documents")
+    quality = quality_weight(docs, table(spark, data_dir, "labels"))
+    drawn = stored(with_draw(docs, quality).drop("text"), "mix_documents")
     return with_copies(drawn, mix_plan(drawn, name="mix_documents")).select(
         "doc_id", F.col("_size").alias("size"), "source_size", "target", (F.col("_size") * F.col("copies")).alias("taken")
     )
 
 
-def mixed_corpus(docs: DataFrame) -> DataFrame:
+def mixed_corpus(docs: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     """The documents in the proportions of the mix: each row as often as it is taken, with its own columns.
 
+    With ``labels`` (doc_id, quality) the draw favours documents that look like those labelled as good.
     Only the draw's narrow columns are sorted and stored; the texts stay where they are read.
     """
-    plan = mix_plan(with_draw(docs.select("doc_id", "source", "text")), name="mixed_corpus")
+    quality = None if labels is None else quality_weight(docs, labels)
+    plan = mix_plan(with_draw(docs.select("doc_id", "source", "text"), quality), name="mixed_corpus")
     rows = docs.select(F.struct("*").alias("_row"), "doc_id", "source", "text")
     split = rows.join(plan[1].select("_at._tie"), row_tie() == F.col("_tie"), "left_semi")
-    taken = with_copies(with_draw(rows), plan, with_draw(split)).where("copies > 0")
+    taken = with_copies(with_draw(rows, quality), plan, with_draw(split, quality)).where("copies > 0")
     return taken.select("_row", F.explode(F.sequence(F.lit(1), "copies"))).select("_row.*")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from ledgerline.llm.components import connected_components
-from ledgerline.llm.mixing import mix_plan, mixed_corpus, source_targets, with_copies, with_draw
+from ledgerline.llm.mixing import mix_plan, mixed_corpus, quality_weight, source_targets, with_copies, with_draw
 from ledgerline.llm.packing import TOKENIZER_FILE, pack_corpus, pack_lengths
 from ledgerline.llm.sharding import balanced_shards
 from ledgerline.llm.url_rules import judge_urls
@@ -165,3 +165,20 @@ def test_pipeline_runs_on_stored_tables(spark, small_dir):
     packed = corpus_pipeline.run(spark, small_dir)
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 2048").count() == 0
     assert packed.count() > 0
+
+
+def test_draw_favours_what_looks_like_good_documents(spark, no_docs):
+    # Made-up prose and junk; every second document is labelled.
+    texts = [f"The boat number {i} went slowly down the river to the sea." if i % 4 < 2 else f"BUY 50% {i} $$$ NOW!!! >> {i * 7}" for i in range(400)]
+    docs = spark.createDataFrame([(i, "s", t) for i, t in enumerate([*texts, None, ""])], "doc_id long, source string, text string")
+    labels = spark.createDataFrame([(i, int(i % 4 < 2)) for i in range(0, 400, 2)] + [(None, 1), (7, None)], "doc_id long, quality int")
+    weight = {r.doc_id: r.w for r in docs.select("doc_id", quality_weight(docs, labels).alias("w")).collect()}
+    assert min(weight[i] for i in range(1, 400, 4)) > 0.9 and max(weight[i] for i in range(3, 400, 4)) < 0.1
+    assert all(0.01 <= w <= 1 for w in weight.values())
+    # Half of the words are wanted: nearly all of them come from prose.
+    drawn = with_draw(docs, quality_weight(docs, labels))
+    first = [r.doc_id for r in drawn.orderBy("_key").limit(150).collect()]
+    assert sum(i % 4 < 2 for i in first) > 140
+    same = docs.select(quality_weight(docs, labels.where("quality > 1")).alias("w")).distinct().collect()
+    assert [r.w for r in same] == [0.5]
+    assert mixed_corpus(no_docs, labels).count() == 0
