@@ -33,7 +33,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take each source's documents less than once, once or up to three times, as its weight asks."""
-    return mixed_corpus(docs)
+    return mixed_corpus(docs, table(spark, data_dir, "labels"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
