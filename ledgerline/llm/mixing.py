@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from math import log
-from string import ascii_uppercase
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,8 +43,8 @@ def trait_levels(text: str = "text") -> list[Column]:
     length = F.greatest(F.length(text), F.lit(1))
     shares = (
         F.length(F.regexp_replace(text, r"[^\p{L}\s]+", "")) / length,
-        1 - F.length(F.translate(text, ascii_uppercase, "")) / length,
-        1 - F.length(F.translate(text, " \t\r\n", "")) / length,
+        F.regexp_count(text, F.lit("[A-Z]")) / length,
+        1 - F.length(F.replace(text, F.lit(" "))) / length,
     )
     return [F.least(F.floor(F.coalesce(s, F.lit(0.0)) * LEVELS), F.lit(LEVELS - 1)).cast("int") for s in shares]
 
