@@ -39,14 +39,11 @@ def source_targets(sizes: dict[str | None, int], weights: tuple[int, ...] = (1,
 
 
 def trait_levels(text: str = "text") -> list[Column]:
-    """Shares of letters, capitals and blanks among the characters of a text, each as a level from 0 to LEVELS - 1."""
+    """Shares of plain letters (no capitals A-Z) with white space, and of spaces, each as a level from 0 to LEVELS - 1."""
     length = F.greatest(F.length(text), F.lit(1))
-    shares = (
-        F.length(F.regexp_replace(text, r"[^\p{L}\s]+", "")) / length,
-        F.regexp_count(text, F.lit("[A-Z]")) / length,
-        1 - F.length(F.replace(text, F.lit(" "))) / length,
-    )
-    return [F.least(F.floor(F.coalesce(s, F.lit(0.0)) * LEVELS), F.lit(LEVELS - 1)).cast("int") for s in shares]
+    plain = F.length(F.regexp_replace(text, r"[[^\p{L}\s]A-Z]+", ""))
+    spaces = F.length(text) - F.length(F.replace(text, F.lit(" ")))
+    return [F.least(F.floor(F.coalesce(n / length, F.lit(0.0)) * LEVELS), F.lit(LEVELS - 1)).cast("int") for n in (plain, spaces)]
 
 
 def quality_weight(docs: DataFrame, labels: DataFrame, text: str = "text") -> Column:
