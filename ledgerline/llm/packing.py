@@ -69,6 +69,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_i
     step, end = 4 * length, array("I", [end_id]).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Spark reuses worker processes: buffers that earlier jobs left behind go back before the words take their place.
+        pa.default_memory_pool().release_unused()
         # A worker process keeps its copy of the broadcast, and with it the words that earlier tasks have met.
         held = shared.value
         words = held.get("words") or held.setdefault("words", WordIds(held["tokenizer"]))
