@@ -38,7 +38,8 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tokenise the documents and pack them into sequences of 2048 tokens."""
-    return pack_corpus(docs)
+    # Executors still hold memory of the stages before, so fewer words are remembered than when packing alone.
+    return pack_corpus(docs, word_room=48 << 20)
 
 
 STAGES = [

@@ -60,11 +60,12 @@ def uniform(*columns: Column | str, seed: int) -> Column:
     return (bits.cast("double") + 0.5) / float(1 << 53)
 
 
-def text_blocks(column: pa.Array, max_bytes: int = 1 << 20) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+def text_blocks(column: pa.Array, max_bytes: int = 1 << 18) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """Cut a string column into runs of whole texts of about ``max_bytes``.
 
     Yields (first row, rows, UTF-8 bytes, offsets into them); null texts are empty. A
-    longer text comes in a run of its own.
+    longer text comes in a run of its own. Work on a run takes some hundred times its size
+    in memory, which the worker process then keeps, so runs are short.
     """
     wide = np.int64 if pa.types.is_large_string(column.type) else np.int32
     if column.null_count:

@@ -16,6 +16,7 @@ from ledgerline.llm.common import running_totals, stored, table
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Shows whether a tokenizer treats the words of a text one by one.
 PROBE = "Boats  on\tthe\nriver, and 12 more. (It's LATE)"
+WORD_ROOM = 200 << 20  # bytes that a worker process may fill with the ids of words
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -28,7 +29,7 @@ class WordIds(dict):
     words beyond it are encoded anew.
     """
 
-    def __init__(self, tokenizer_json: str, room: int = 200 << 20):
+    def __init__(self, tokenizer_json: str, room: int = WORD_ROOM):
         from tokenizers import Tokenizer
 
         self.encode, self.room = Tokenizer.from_str(tokenizer_json).encode, room
@@ -58,7 +59,9 @@ class WordIds(dict):
         return ids
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int = 1) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int = 1, word_room: int = WORD_ROOM
+) -> DataFrame:
     """Tokenise whole texts, end each with ``end_id`` and cut them into pieces of at most ``length`` tokens.
 
     Needs doc_id and text (null: empty, so the end id alone). Returns doc_id, start, length,
@@ -73,7 +76,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_i
         pa.default_memory_pool().release_unused()
         # A worker process keeps its copy of the broadcast, and with it the words that earlier tasks have met.
         held = shared.value
-        words = held.get("words") or held.setdefault("words", WordIds(held["tokenizer"]))
+        words = held.get("words") or held.setdefault("words", WordIds(held["tokenizer"], word_room))
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
@@ -149,8 +152,13 @@ def pack_documents(
     return pack_corpus(table(spark, data_dir, "documents"), tokenizer_path, length)
 
 
-def pack_corpus(docs: DataFrame, tokenizer_path: str | None = None, length: int = 2048) -> DataFrame:
-    """As ``pack_documents``, for given documents. The tokenizer file defaults to the one in ``$TOKENIZER_DIR``."""
+def pack_corpus(
+    docs: DataFrame, tokenizer_path: str | None = None, length: int = 2048, word_room: int = WORD_ROOM
+) -> DataFrame:
+    """As ``pack_documents``, for given documents. The tokenizer file defaults to the one in ``$TOKENIZER_DIR``.
+
+    ``word_room`` bounds the memory for words already encoded; it changes the speed, never the result.
+    """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = stored(token_pieces(docs, path, length), "pack_documents")
+    pieces = stored(token_pieces(docs, path, length, word_room=word_room), "pack_documents")
     return pack_pieces(pieces, length, "pack_documents").select(*[c.split()[0] for c in PIECES.split(", ")], "sequence_id", "offset")

@@ -143,8 +143,11 @@ def importance_model(docs: DataFrame, target_ids: DataFrame) -> np.ndarray:
     return np.clip(np.concatenate([shapes, clear]), LEAST, MOST)
 
 
-def log_weights(docs: DataFrame, model: np.ndarray) -> DataFrame:
-    """(id, log_weight): how much likelier the target's model makes each whole text than the model of all text."""
+def log_weights(docs: DataFrame, model: np.ndarray, with_text: bool = False) -> DataFrame:
+    """(id, log_weight): how much likelier the target's model makes each whole text than the model of all text.
+
+    ``with_text`` adds the text, so that ``id`` need not carry a second copy of it.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,11 +161,13 @@ def log_weights(docs: DataFrame, model: np.ndarray) -> DataFrame:
                     total = np.concatenate([[0.0], np.cumsum(shared.value[grams])])
                     weight += total[firsts[1:]] - total[firsts[:-1]]
                 found.append(np.where(np.diff(kinds[0][1]) > 0, weight, WORDLESS))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.concatenate(found) if found else [], pa.float64())], names=["id", "log_weight"]
-            )
+            weights = pa.array(np.concatenate(found) if found else [], pa.float64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), weights, batch.column(1)][:len(names)], names=names)
 
     found = T.StructType([docs.schema["id"], T.StructField("log_weight", T.DoubleType())])
+    if with_text:
+        found = found.add(docs.schema["text"])
+    names = found.names
     return docs.select("id", "text").mapInArrow(weigh, found)
 
 
@@ -212,5 +217,7 @@ def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     tie = F.xxhash64("doc_id", "text").alias("tie")
     weighed = log_weights(docs.select(tie.alias("id"), "text"), model).withColumn("key", draw_key("id"))
     cut = least_key(stored(weighed.select("log_weight", "key"), "good_documents"), "good_documents")
-    rows = log_weights(docs.select(F.struct(F.struct("*").alias("row"), tie).alias("id"), "text"), model)
-    return rows.where(draw_key("id.tie") >= cut).select("id.row.*")
+    others = F.struct("*").dropFields("text").alias("row")
+    rows = log_weights(docs.select(F.struct(others, tie).alias("id"), "text"), model, with_text=True)
+    columns = [F.col("text") if c == "text" else F.col("id.row").getField(c).alias(c) for c in docs.columns]
+    return rows.where(draw_key("id.tie") >= cut).select(*columns)

@@ -29,7 +29,7 @@ class Powers:
 
     def to(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if n > len(self.up):
-            n = max(n, 1 << 21)
+            n = max(n + n // 4, 1 << 18)
             self.up, self.down = (
                 np.multiply.accumulate(np.concatenate([np.ones(1, np.uint64), np.full(n - 1, b)])) for b in (BASE, UNBASE)
             )

@@ -7,13 +7,15 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from ledgerline.llm.common import text_blocks
 from ledgerline.llm.components import connected_components
 from ledgerline.llm.mixing import mix_plan, mixed_corpus, quality_weight, source_targets, with_copies, with_draw
-from ledgerline.llm.packing import TOKENIZER_FILE, pack_corpus, pack_lengths
+from ledgerline.llm.packing import TOKENIZER_FILE, WordIds, pack_corpus, pack_lengths
 from ledgerline.llm.sharding import balanced_shards
 from ledgerline.llm.url_rules import judge_urls
 
@@ -182,3 +184,19 @@ def test_draw_favours_what_looks_like_good_documents(spark, no_docs):
     same = docs.select(quality_weight(docs, labels.where("quality > 1")).alias("w")).distinct().collect()
     assert [r.w for r in same] == [0.5]
     assert mixed_corpus(no_docs, labels).count() == 0
+
+
+def test_packing_with_little_room_for_words_keeps_to_it(docs):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE), encoding="utf-8") as f:
+        words = WordIds(f.read(), room=2000)
+    texts = [r.text or "" for r in docs.select("text").collect()]
+    assert [words.text_ids(t) for t in texts] == [words.whole(t) for t in texts]
+    assert 0 < sum(len(w) + len(ids) + 200 for w, ids in words.items()) <= 2000
+    assert set(pack_corpus(docs, word_room=2000).collect()) == set(pack_corpus(docs).collect())
+
+
+def test_runs_of_text_stay_short():
+    texts = pa.array(["word " * 2000] * 200)
+    runs = list(text_blocks(texts))
+    assert sum(n for _, n, _, _ in runs) == 200
+    assert max(len(raw) for _, _, raw, _ in runs) <= 1 << 18
