@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 STATE_COLUMNS = ("status", "attempts", "last_error", "consumed_at")
@@ -97,3 +97,28 @@ def with_changes(stored: DataFrame, changes: DataFrame, value_columns: Sequence[
         F.col("first.merged_at").alias("ingested_at"), F.col("new.merged_at").alias("updated_at"),
     )
     return kept.unionByName(added)
+
+
+def beside_changes(stored: DataFrame, changes: DataFrame, order: str = "change_id") -> DataFrame:
+    """Stored rows and the log of their changes as one table, for :func:`folded_in_place`; stored rows have no ``order``."""
+    times = {"ingested_at": F.col("merged_at"), "updated_at": F.col("merged_at")}
+    return stored.withColumn(order, F.lit(None).cast("long")).unionByName(changes.withColumns(times).drop("merged_at"))
+
+
+def folded_in_place(rows: DataFrame, place: list[str], value_columns: Sequence[str], order: str = "change_id") -> DataFrame:
+    """As :func:`with_changes`, for rows that were dealt out by the columns ``place``, which follow from the key.
+
+    Each task finds the rows of a key and their changes together, so a table that is
+    rewritten whole moves once. Changes without a full key match no stored row.
+    """
+    change = F.col(order).isNotNull()
+    nameless = F.col("source").isNull() | F.col("external_id").isNull()
+    # Stored rows come first, so a change leads only where there is none: it then becomes the row.
+    own = Window.partitionBy(*place, "source", "external_id", nameless & change).orderBy(F.col(order).asc_nulls_first())
+    whole = own.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    seen = rows.withColumns({
+        "_new": F.max_by(F.struct(*value_columns, "updated_at"), order).over(whole), "_place": F.row_number().over(own),
+    }).where(~change | (F.col("_place") == 1))
+    hit = F.col("_new").isNotNull()
+    values = {c: F.when(hit, F.col(f"_new.{c}")).otherwise(F.col(c)) for c in (*value_columns, "updated_at")}
+    return seen.withColumns(values).drop("_new", "_place", order)

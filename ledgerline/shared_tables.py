@@ -23,13 +23,15 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.operators.unified import with_changes
+from ledgerline.operators.unified import beside_changes, folded_in_place, with_changes
 
 KEYS = ["source", "external_id"]
 ROWS, CHANGES = "rows", "changes"
 # A bucket whose changes reach this share of its rows is rewritten.
 FOLD_SHARE = 0.1
 SMALL_PART = 10_000_000
+# Tasks among which the rows of a bucket are dealt; Spark joins small ones.
+PIECES = 8
 
 
 class Overtaken(RuntimeError):
@@ -162,9 +164,16 @@ class SharedTables:
 
     def write_keyed(self, seen: Snapshot, table: KeyedTable, rows: DataFrame, kind: str = CHANGES) -> list[Part]:
         """Write rows, or changes to them, into one folder per bucket that they touch."""
+        return self._write_placed(table, self._placed(seen, rows), kind)
+
+    def _placed(self, seen: Snapshot, rows: DataFrame) -> DataFrame:
+        """Rows dealt out by ``bucket`` and ``piece``, both worked out from the key."""
+        piece = F.pmod(F.shiftright(F.xxhash64(*KEYS), 32), F.lit(PIECES)).cast("int")
+        return rows.withColumns({"bucket": self.bucket(seen), "piece": piece}).repartition("bucket", "piece")
+
+    def _write_placed(self, table: KeyedTable, placed: DataFrame, kind: str) -> list[Part]:
         folder = f"{table.name}/{uuid.uuid4().hex}"
-        placed = rows.withColumn("bucket", self.bucket(seen))
-        placed.repartition("bucket").write.partitionBy("bucket").parquet(f"{self.root}/{folder}")
+        placed.drop("piece").write.partitionBy("bucket").parquet(f"{self.root}/{folder}")
         # Counted from the written files; one row per bucket.
         layout = T.StructType([T.StructField("bucket", T.IntegerType())])
         counts = self.spark.read.schema(layout).parquet(f"{self.root}/{folder}").groupBy("bucket").count().collect()
@@ -180,6 +189,10 @@ class SharedTables:
 
     def keyed(self, seen: Snapshot, table: KeyedTable, touched: set[int] | None = None) -> DataFrame:
         """A keyed table as of a commit, or only its rows in the buckets ``touched``."""
+        rows, changes = self._rows_and_changes(seen, table, touched)
+        return rows if changes is None else in_layout(with_changes(rows, changes, table.values), table.layout)
+
+    def _rows_and_changes(self, seen: Snapshot, table: KeyedTable, touched: set[int] | None) -> tuple[DataFrame, DataFrame | None]:
         here = lambda p: touched is None or p.bucket in touched
         if table.name in seen.values.get("bucketed", ()):
             rows = self._rows(table, [p for p in seen.of(table.name) if here(p)])
@@ -187,7 +200,7 @@ class SharedTables:
             rows = in_layout(table.begin(), table.layout)
             rows = rows if touched is None else rows.where(self.bucket(seen).isin(*sorted(touched)))
         changes = [p for p in seen.of(table.name, CHANGES) if here(p)]
-        return in_layout(with_changes(rows, self.read(changes, table.changes), table.values), table.layout) if changes else rows
+        return rows, self.read(changes, table.changes) if changes else None
 
     def folded(self, seen: Snapshot, table: KeyedTable, everything: bool = False) -> Snapshot:
         """Rewrite the buckets of a table that have many changes, or all that have any or an older layout; not committed yet.
@@ -204,14 +217,29 @@ class SharedTables:
         if first and not everything or not (first or full):
             return seen
         full = set(changes) if first else full
-        new = self.write_keyed(seen, table, self.keyed(seen, table, None if first else full), ROWS)
+        stored, log = self._rows_and_changes(seen, table, None if first else full)
+        if log is None:
+            new = self.write_keyed(seen, table, stored, ROWS)
+        else:
+            placed = folded_in_place(self._placed(seen, beside_changes(stored, log)), ["bucket", "piece"], table.values)
+            new = self._write_placed(table, placed, ROWS)
         kept = [p for p in seen.parts if p.table != table.name or p.bucket not in full]
         bucketed = sorted({*seen.values.get("bucketed", ()), table.name})
         return replace(seen, parts=(*kept, *new), values={**seen.values, "bucketed": bucketed})
 
     def merged_parts(self, seen: Snapshot, table: str, layout: T.StructType, small: int = SMALL_PART) -> Snapshot:
-        """Put the small folders of a table that only grows into one; not committed yet."""
-        few = [p for p in seen.of(table) if p.rows < small]
+        """Put the small folders of a table that only grows into one; not committed yet.
+
+        A folder larger than all smaller ones together stays as it is, and so do those above it. So a row
+        is written again only once its folder at least doubles, not in every compaction.
+        """
+        few: list[Part] = []
+        for part in sorted(seen.of(table), key=lambda p: p.rows):
+            if part.rows >= small:
+                break
+            few.append(part)
+        while len(few) > 1 and few[-1].rows > sum(p.rows for p in few[:-1]):
+            few.pop()
         if len(few) < 2:
             return seen
         return replace(seen, parts=(*[p for p in seen.parts if p not in few], *self.write(table, self.read(few, layout))))

@@ -7,13 +7,15 @@ import itertools
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline import schemas
 from ledgerline.operators import revenue
+from ledgerline.operators.unified import beside_changes, folded_in_place, with_changes
 from ledgerline.plans import recovery_jobs
 from ledgerline.plans.common import run_store
 from ledgerline.plans.nightly_jobs import Warehouse, nightly_ingest, successive_ingests
-from ledgerline.shared_tables import Overtaken, SharedTables
+from ledgerline.shared_tables import Overtaken, SharedTables, Snapshot
 from ledgerline.streaming.webhook_stream import stream_webhook_payments
 from tests.helpers import T0, outbox_df, payments_df
 
@@ -166,3 +168,29 @@ def test_webhook_payments_do_not_depend_on_arrival(spark, tmp_path, order):
     assert merged["c1"].action == "updated" and merged["c1"].ingested_at == T0.replace(tzinfo=None)
     assert merged["c3"].action == "inserted"
     assert [(r.event_id, r.error) for r in store.read("dlq").collect()] == [("e5", "invalid_amount: bad")]
+
+
+def test_rewriting_a_table_moves_it_once_and_keeps_every_row(spark):
+    """Rows dealt out by key take their changes as a join would, repeated and nameless rows included."""
+    stored = spark.createDataFrame(
+        [("k1", "s", "a", 1), ("k1", "s", "a", 1), ("k2", "s", "b", 2), ("k3", "s", None, 3)],
+        "idempotency_key string, source string, external_id string, amount int",
+    ).withColumns({c: F.lit("2026-01-01").cast("timestamp") for c in ("ingested_at", "updated_at")})
+    changes = spark.createDataFrame(
+        [("n1", "s", "a", 10, 1), ("n2", "s", "a", None, 2), ("n3", "s", "c", 30, 2), ("n3", "s", "c", 30, 2), ("n4", "s", "c", 40, 3), ("n5", "s", None, 50, 3)],
+        "idempotency_key string, source string, external_id string, amount int, change_id long",
+    ).withColumn("merged_at", F.timestamp_seconds(F.lit(1_770_000_000) + F.col("change_id")))
+    columns = stored.columns
+    dealt = beside_changes(stored, changes).withColumn("place", F.pmod(F.xxhash64("source", "external_id"), F.lit(3))).repartition("place")
+    got = folded_in_place(dealt, ["place"], ["amount"])
+    joined = with_changes(stored, changes, ["amount"]).select(columns)
+    assert sorted(map(str, got.select(columns).collect())) == sorted(map(str, joined.collect()))
+    assert got._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_compaction_leaves_large_folders_of_a_log(spark, tmp_path):
+    shared = SharedTables(spark, str(tmp_path))
+    parts = [p for n in (100, 3, 2, 2) for p in shared.write("log", spark.range(n))]
+    after = shared.merged_parts(Snapshot(parts=tuple(parts)), "log", spark.range(1).schema)
+    assert sorted(p.rows for p in after.parts) == [7, 100] and parts[0] in after.parts
+    assert shared.read(list(after.parts), spark.range(1).schema).count() == 107
