@@ -52,8 +52,10 @@ class EventDedup(StatefulProcessor):
         self.summary = handle.getValueState("summary", "hours array<long>, counting array<long>")
 
     def handleInputRows(self, key: Any, rows: Iterator[pd.DataFrame], timerValues: Any) -> Iterator[pd.DataFrame]:
-        hours, counting = (list(x) for x in self.summary.get()) if self.summary.exists() else ([], [])
+        hours, counting = (list(x) for x in self.summary.get() or ([], []))
         ends: list[int] = []
+        # Most events come within one hour: the last one written need not be fetched from the state again.
+        latest: tuple[int | None, list[int]] = None, []
         for chunk in rows:
             new = np.unique(chunk["at"].to_numpy())
             ends = [min([*ends, int(new[0])]), max([*ends, int(new[-1])])]
@@ -64,11 +66,12 @@ class EventDedup(StatefulProcessor):
                     own = np.union1d(own, np.array(self.times.getValue((hour,))[0], np.int64))
                 else:
                     hours.insert(place, hour)
-                self.times.updateValue((hour,), (own.tolist(),))
+                latest = hour, own.tolist()
+                self.times.updateValue((hour,), (latest[1],))
 
         def next_from(at: int) -> int | None:
             for hour in hours[bisect_left(hours, at // HOUR):][:2]:
-                own = self.times.getValue((hour,))[0]
+                own = latest[1] if hour == latest[0] else self.times.getValue((hour,))[0]
                 if own[-1] >= at:
                     return int(own[bisect_left(own, at)])
             return None

@@ -12,6 +12,7 @@ from ledgerline.operators import revenue
 from ledgerline.plans.common import run_store
 from ledgerline.sources.tables import read_table
 from ledgerline.streaming import feeds, outbox_stream, revenue_stream, webhook_stream
+from ledgerline.streaming.event_dedup import EventDedup
 from tests.sql_check import compare
 
 
@@ -99,3 +100,37 @@ def test_drain_stream_equals_settled_batch(spark, sf_dir):
 
     got = outbox_stream.drain_outbox_stream(spark, sf_dir)
     compare(got, outbox_jobs.DRAIN_UNTIL_SETTLED_SQL, sf_dir)
+
+
+def test_an_event_within_one_hour_reads_no_delivery_times_back():
+    """Each read of state is a round trip to the executor, and most events are over within an hour."""
+    calls, held = [], {}
+
+    class Times:
+        def getValue(self, key):
+            calls.append(key)
+            return held[key]
+
+        def updateValue(self, key, value):
+            held[key] = value
+
+    class Summary:
+        value = None
+
+        def get(self):
+            return self.value
+
+        def exists(self):
+            calls.append("exists")
+            return self.value is not None
+
+        def update(self, value):
+            self.value = value
+
+    dedup = EventDedup()
+    dedup.times, dedup.summary = Times(), Summary()
+    hour = 3_600_000_000
+    judge = lambda *at: pd.concat(dedup.handleInputRows(("e",), iter([pd.DataFrame({"at": at})]), None)).values.tolist()
+    assert judge(5, 3, 9) == [["e", 3, True]] and not calls
+    assert judge(24 * hour + 4) == [["e", 24 * hour + 4, True]]
+    assert judge(1) == [["e", 1, True], ["e", 3, False]]
